@@ -40,42 +40,60 @@ def _seconds_between(a: F.Column, b: F.Column) -> F.Column:
     return F.timestamp_diff("MICROSECOND", a, b) / F.lit(1_000_000.0)
 
 
-def sessions(messages: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS,
-             chunk: str = "1 hour") -> DataFrame:
-    """Per client, periods without a silence of ``gap_seconds`` or more.
+def session_segments(msgs: DataFrame, chunk: F.Column,
+                     gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
+    """Sessions of unique messages within (client, chunk) segments.
 
-    Returns client_id, session_start, last_seen, messages and last_kind (the
-    kind of the message with the greatest sent_at, then msg_id).
-
-    Two passes keep a very busy client from landing in one task: messages
-    are first sessionised within (client, time chunk) segments, then the
-    segments -- far fewer rows -- are stitched per client wherever the gap
-    across a chunk boundary is shorter than ``gap_seconds``.
+    ``msgs`` has msg_id, client_id, kind and sent_at.  Returns one row per
+    segment: client_id, chunk, first, last, n and tail (kind and msg_id of
+    the segment's last message).
     """
-    msgs = unique_messages(messages, ["client_id", "kind", "sent_at"]).withColumn(
-        "chunk", F.date_trunc("hour", "sent_at") if chunk == "1 hour"
-        else F.window("sent_at", chunk).start)
+    msgs = msgs.withColumn("chunk", chunk)
     w = Window.partitionBy("client_id", "chunk").orderBy("sent_at", "msg_id")
     gap = _seconds_between(F.lag("sent_at").over(w), F.col("sent_at"))
     starts = F.when(gap.isNull() | (gap >= gap_seconds), 1).otherwise(0)
-    seg = (msgs.withColumn("_new", starts)
-           .withColumn("_seg", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, 0)))
-           .groupBy("client_id", "chunk", "_seg")
-           .agg(F.min("sent_at").alias("first"), F.max("sent_at").alias("last"),
-                F.count(F.lit(1)).alias("n"),
-                F.max_by(F.struct("kind", "msg_id"), F.struct("sent_at", "msg_id")).alias("tail")))
-    w2 = Window.partitionBy("client_id").orderBy("first", "last")
-    gap2 = _seconds_between(F.lag("last").over(w2), F.col("first"))
-    starts2 = F.when(gap2.isNull() | (gap2 >= gap_seconds), 1).otherwise(0)
-    return (seg.withColumn("_new", starts2)
-            .withColumn("_sid", F.sum("_new").over(w2.rowsBetween(Window.unboundedPreceding, 0)))
+    return (msgs.withColumn("_new", starts)
+            .withColumn("_seg", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, 0)))
+            .groupBy("client_id", "chunk", "_seg")
+            .agg(F.min("sent_at").alias("first"), F.max("sent_at").alias("last"),
+                 F.count(F.lit(1)).alias("n"),
+                 F.max_by(F.struct("kind", "msg_id"), F.struct("sent_at", "msg_id")).alias("tail"))
+            .drop("_seg"))
+
+
+def stitch_sessions(segments: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
+    """Join consecutive segments of a client whose gap is below ``gap_seconds``.
+
+    Returns client_id, session_start, last_seen, messages and last_kind.
+    """
+    w = Window.partitionBy("client_id").orderBy("first", "last")
+    gap = _seconds_between(F.lag("last").over(w), F.col("first"))
+    starts = F.when(gap.isNull() | (gap >= gap_seconds), 1).otherwise(0)
+    return (segments.withColumn("_new", starts)
+            .withColumn("_sid", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, 0)))
             .groupBy("client_id", "_sid")
             .agg(F.min("first").alias("session_start"), F.max("last").alias("last_seen"),
-                 F.sum("n").alias("messages"),
+                 F.sum("n").cast("long").alias("messages"),
                  F.max_by(F.col("tail.kind"), F.struct("last", F.col("tail.msg_id"))).alias("last_kind"))
             .drop("_sid"))
 
 
+def sessions(messages: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
+    """Per client, periods without a silence of ``gap_seconds`` or more.
+
+    Returns client_id, session_start, last_seen, messages and last_kind (the
+    kind of the message with the greatest sent_at, then msg_id).
+
+    Two passes keep a very busy client from landing in one task: messages
+    are first sessionised within (client, hour) segments, then the segments
+    -- far fewer rows -- are stitched per client wherever the gap across an
+    hour boundary is shorter than ``gap_seconds``.
+    """
+    msgs = unique_messages(messages, ["client_id", "kind", "sent_at"])
+    segments = session_segments(msgs, F.date_trunc("hour", "sent_at"), gap_seconds)
+    return stitch_sessions(segments, gap_seconds)
+
+
 def heartbeat_sessions(messages: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
     return sessions(messages, gap_seconds).select("client_id", "session_start", "last_seen",
                                                   "messages")

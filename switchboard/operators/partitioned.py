@@ -1,0 +1,67 @@
+"""Tables kept current by rewriting only the partitions a batch touches.
+
+Incremental jobs (file drops, streaming micro-batches) keep their state in
+ordinary partitioned Parquet tables instead of in memory: a batch is merged
+with the rows already stored in the partitions it touches, the merged
+partitions are checkpointed, and then they replace the old ones through
+dynamic partition overwrite.  Re-applying a batch gives the same
+partitions, so replays after a failure or restart change nothing.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from switchboard.operators.legs import first_copies
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
+
+
+def partition_values(df: DataFrame, part: str) -> list:
+    """Distinct partition values of a batch; one value per touched partition,
+    so the list is bounded by the partitions a batch spans, not its rows."""
+    return [r[0] for r in df.select(part).distinct().collect()]
+
+
+def in_partitions(part: str, values: list):
+    known = [v for v in values if v is not None]
+    cond = F.col(part).isin(known) if known else F.lit(False)
+    return (cond | F.col(part).isNull()) if None in values else cond
+
+
+def overwrite_partitions(df: DataFrame, path: str, part: str, spread: str) -> None:
+    """Replace the partitions present in ``df``.  Range partitioning on
+    (part, spread) spreads a busy partition over several balanced files."""
+    (df.repartitionByRange(part, spread).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy(part).parquet(path))
+
+
+def merge_first_copies(spark: SparkSession, path: str, batch: DataFrame, key: str,
+                       order: str, part: str, columns: list[str]) -> tuple[DataFrame, list]:
+    """Merge ``batch`` into the table at ``path``, keeping per ``key`` the row
+    with the smallest ``order``, and rewrite the touched partitions.
+
+    Returns the merged rows of the touched partitions (checkpointed) and the
+    touched partition values.
+    """
+    cols = [c for c in columns if c not in (key, order)]
+    batch = first_copies(batch, cols, key=key, order=order)
+    values = partition_values(batch, part)
+    if not values:
+        return batch, values
+    merged = batch
+    if path_exists(spark, path):
+        # Read under the batch's schema so partition values keep their type
+        # (a digit-string partition must not come back as a number).
+        schema = batch.select(key, order, *cols).schema
+        old = spark.read.schema(schema).parquet(path).where(in_partitions(part, values))
+        merged = first_copies(old.select(key, order, *cols).unionByName(batch.select(key, order, *cols)),
+                              cols, key=key, order=order)
+    merged = merged.select(key, order, *cols).checkpoint()
+    overwrite_partitions(merged, path, part, key)
+    return merged, values

@@ -34,14 +34,18 @@ def voice_edges(cdr: DataFrame) -> DataFrame:
             .distinct())
 
 
-def collapsed_voice_legs(cdr: DataFrame) -> DataFrame:
+def collapsed_voice_legs(cdr: DataFrame, where: F.Column | None = None) -> DataFrame:
     """Voice legs collapsed on numbers, parsed duration, charge day text and
     hour value, whatever their type; only positive durations are kept.
 
     The originating and terminating legs of one call collapse into one row.
+    ``where`` restricts the legs (after de-duplication by id) and may use the
+    typed columns ``kind``, ``dur``, ``day`` and ``hour``.
     """
     legs = unique_legs(cdr, ["service_type", CALLER, CALLEE, "duration",
                              "date_start_charge", "hour_id"])
+    if where is not None:
+        legs = legs.where(where)
     return (legs.where(F.col("kind").isin(*VOICE_TYPES))
             .select(CALLER, CALLEE, "dur",
                     F.trim("date_start_charge").alias("day_text"), "day", "hour")
@@ -79,8 +83,14 @@ _CELL_COLUMNS = [CALLER, CALLEE, "dt_id", "hour_id", "service_type",
                  "called_number_lac_new", "called_number_ci_new"]
 
 
-def _same_cell(cdr: DataFrame, originating: str, terminating: str, name: str) -> DataFrame:
-    legs = unique_legs(cdr, _CELL_COLUMNS)
+def same_cell_counts(legs: DataFrame, originating: str, terminating: str, name: str,
+                     by: tuple[str, ...] = ()) -> DataFrame:
+    """Count originating legs that have a terminating leg with equal numbers,
+    dt_id and hour whose called cell is the originating leg's calling cell.
+
+    ``legs`` hold one row per id with ``kind`` and ``hour``; ``by`` adds
+    grouping columns (such as dt_id) in front of the cell columns.
+    """
     keys = [CALLER, CALLEE, "dt_id", "hour"]
     mo = (legs.where(F.col("kind") == originating)
           .select(*keys, F.col("calling_number_lac_new").alias("lac"),
@@ -93,11 +103,15 @@ def _same_cell(cdr: DataFrame, originating: str, terminating: str, name: str) ->
     # A semi-join keeps each originating leg at most once, however many
     # terminating legs match it.
     matched = mo.join(mt, [*keys, "lac", "ci"], "left_semi")
-    return (matched.groupBy("lac", "ci").agg(F.count(F.lit(1)).alias(name))
-            .select(F.col("lac").alias("calling_number_lac_new"),
+    return (matched.groupBy(*by, "lac", "ci").agg(F.count(F.lit(1)).alias(name))
+            .select(*by, F.col("lac").alias("calling_number_lac_new"),
                     F.col("ci").alias("calling_number_ci_new"), name))
 
 
+def _same_cell(cdr: DataFrame, originating: str, terminating: str, name: str) -> DataFrame:
+    return same_cell_counts(unique_legs(cdr, _CELL_COLUMNS), originating, terminating, name)
+
+
 def same_cell_calls(cdr: DataFrame) -> DataFrame:
     """Per calling cell, originating voice legs whose terminating leg ended in that cell."""
     return _same_cell(cdr, "MOC", "MTC", "call_isd_cnt")

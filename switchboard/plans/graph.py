@@ -6,11 +6,14 @@ beside it states the same result in DuckDB SQL for tests.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from switchboard.operators import network
-from switchboard.plans.sql_common import GRAPH_CTE
+from switchboard.operators import maintenance, network
+from switchboard.plans.sql_common import CALL_EDGES_CTE, GRAPH_CTE, LEGS_CTE, graph_cte
+from switchboard.session import work_path
 from switchboard.sources import read_table
 
 
@@ -260,3 +263,53 @@ SELECT * FROM (
                sum(cnt_duration)::DECIMAL(20,2) AS total_duration
         FROM voice_cnt GROUP BY 1))
 WHERE rank BETWEEN 101 AND 150"""
+
+
+def _profile_from_calls(spark: SparkSession, cdr: DataFrame, job: str,
+                        where=None) -> tuple[DataFrame, str]:
+    """Write the call records' edge table once, then profile it; returns the
+    written profile read back and the job folder."""
+    root = work_path(spark, job)
+    maintenance.edge_rows(cdr, where).write.parquet(f"{root}/edges")
+    edges = spark.read.parquet(f"{root}/edges")
+    network.network_profile(edges).write.parquet(f"{root}/profile")
+    return spark.read.parquet(f"{root}/profile"), root
+
+
+def network_profile_from_cdr(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """End to end: raw call legs to per-pair edges (written once) to the
+    contact profile of every caller (written)."""
+    profile, _ = _profile_from_calls(spark, read_table(spark, tables_dir, "cdr"),
+                                     "network_profile_from_cdr")
+    return profile
+
+
+NETWORK_PROFILE_FROM_CDR_SQL = (
+    "WITH" + LEGS_CTE + "," + CALL_EDGES_CTE.replace("__DAYS__", "true") + ","
+    + graph_cte("call_edges") + "\n" + """
+SELECT a AS calling_party_number, one AS cnt_one_hop, two AS cnt_two_hop_any,
+       strict AS cnt_two_hop_strict, one + strict AS cnt_hop, mutual AS cnt_double,
+       overlap AS cnt_1_2
+FROM measures""")
+
+
+def rolling_network_profile(spark: SparkSession, tables_dir: str,
+                            last_day: dt.date = dt.date(2026, 9, 30),
+                            days: int = 7) -> DataFrame:
+    """Contact profile over the charge days last_day - days + 1 to last_day,
+    rebuilt from raw call legs and written under its last day."""
+    first_day = last_day - dt.timedelta(days=days - 1)
+    window = F.col("day").between(F.lit(first_day), F.lit(last_day))
+    profile, _ = _profile_from_calls(spark, read_table(spark, tables_dir, "cdr"),
+                                     f"rolling_profile/last_day={last_day.isoformat()}", window)
+    return profile
+
+
+ROLLING_NETWORK_PROFILE_SQL = (
+    "WITH" + LEGS_CTE + ","
+    + CALL_EDGES_CTE.replace("__DAYS__", "day BETWEEN DATE '2026-09-24' AND DATE '2026-09-30'")
+    + "," + graph_cte("call_edges") + "\n" + """
+SELECT a AS calling_party_number, one AS cnt_one_hop, two AS cnt_two_hop_any,
+       strict AS cnt_two_hop_strict, one + strict AS cnt_hop, mutual AS cnt_double,
+       overlap AS cnt_1_2
+FROM measures""")

@@ -25,10 +25,10 @@ legs AS (
 
 # Unique pairs of the edge table and the five contact measures per caller,
 # each written straight from its definition.
-GRAPH_CTE = r"""
+GRAPH_CTE_TEMPLATE = r"""
 pairs AS (
   SELECT calling_party_number AS a, called_party_number AS b, count(*) AS m
-  FROM voice_cnt GROUP BY 1, 2
+  FROM __EDGES__ GROUP BY 1, 2
 ),
 walks AS (
   SELECT DISTINCT p.a, q.b AS c FROM pairs p JOIN pairs q ON p.b = q.a WHERE q.b <> p.a
@@ -62,6 +62,29 @@ measures AS (
 seed_match AS (
   SELECT i.number, c.a AS node
   FROM id_table i
-  JOIN (SELECT DISTINCT calling_party_number AS a FROM voice_cnt) c
+  JOIN (SELECT DISTINCT calling_party_number AS a FROM __EDGES__) c
     ON regexp_full_match(c.a, '[0-9]+') AND TRY_CAST(c.a AS BIGINT) = i.number
 )"""
+
+
+def graph_cte(edges: str) -> str:
+    """The graph measures over the edge relation named ``edges``."""
+    return GRAPH_CTE_TEMPLATE.replace("__EDGES__", edges)
+
+
+GRAPH_CTE = graph_cte("voice_cnt")
+
+# Unique voice calls of the call records, as edges (one row per non-NULL
+# pair with a positive-duration call), optionally restricted by charge day.
+CALL_EDGES_CTE = """
+calls AS (
+  SELECT DISTINCT calling_party_number, called_party_number, dur,
+                  trim(date_start_charge) AS day_text, hour, day
+  FROM legs WHERE kind IN ('MOC', 'MTC')
+),
+call_edges AS (
+  SELECT calling_party_number, called_party_number FROM calls
+  WHERE dur > 0 AND calling_party_number IS NOT NULL AND called_party_number IS NOT NULL
+    AND __DAYS__
+  GROUP BY 1, 2
+)"""
