@@ -18,11 +18,11 @@ from switchboard.operators.legs import unique_legs
 from switchboard.operators.records import same_cell_calls, same_cell_sms
 
 CALLER, CALLEE = "calling_party_number", "called_party_number"
-ONE = F.lit(1)
+
 
 
 def _count(name: str):
-    return F.count(ONE).alias(name)
+    return F.count(F.lit(1)).alias(name)
 
 
 def _positive_seconds(condition) -> F.Column:
@@ -201,7 +201,7 @@ def cdr_quality_report(cdr: DataFrame) -> DataFrame:
         F.count_if(day.isNull()).alias("bad_charge_date"),
         F.count_if(sf.hour_value("hour_id").isNull()).alias("bad_hour"),
         F.count_if(F.col("hour_id").rlike(r"^0[0-9]$")).alias("padded_hour"),
-        (F.count(ONE) - F.count_distinct("id")).alias("redelivered"),
+        (F.count(F.lit(1)) - F.count_distinct("id")).alias("redelivered"),
         F.count_if(day.isNotNull() & late).alias("late_arrival"))
     pairs = ", ".join(f"'{name}', {name}" for name in QUALITY_ISSUES)
     return counts.selectExpr(f"stack({len(QUALITY_ISSUES)}, {pairs}) AS (issue, rows)")
