@@ -88,9 +88,11 @@ def two_step_walks(first: DataFrame, second: DataFrame,
     def bucket_of(key: str):
         return F.pmod(F.xxhash64(F.col(key)), salts).cast("int")
 
-    everywhere = F.explode(F.sequence(F.lit(0), salts - 1))
-    f = f.select("a", "mid", F.when(split_first, bucket_of("a")).otherwise(everywhere).alias("salt"))
-    s = s.select("mid", "c", F.when(split_first, everywhere).otherwise(bucket_of("c")).alias("salt"))
+    everywhere = F.sequence(F.lit(0), salts - 1)
+    f = f.select("a", "mid", F.explode(F.when(split_first, F.array(bucket_of("a")))
+                                       .otherwise(everywhere)).alias("salt"))
+    s = s.select("mid", "c", F.explode(F.when(split_first, everywhere)
+                                       .otherwise(F.array(bucket_of("c")))).alias("salt"))
     return f.join(s, ["mid", "salt"]).drop("salt")
 
 
