@@ -370,18 +370,19 @@ def top_callers_page(edges: DataFrame, offset: int = 100, limit: int = 50) -> Da
     return ranked.where(F.col("rank") > offset).select("rank", A, "total_calls", "total_duration")
 
 
-def approx_two_hop_reach(edges: DataFrame, exact_below: int = 100, rsd: float = 0.01,
+def approx_two_hop_reach(edges: DataFrame, exact_below: int = 100, lg_k: int = 14,
                          walk_budget: int | None = WALK_BUDGET) -> DataFrame:
     """Estimated |R(a)| for every caller with R(a) non-empty.
 
-    Walk ends are folded into HyperLogLog++ sketches map-side, so the large
-    reach sets are never shuffled value by value.  Callers whose estimate is
+    Walk ends are folded into mergeable HyperLogLog sketches (2^lg_k
+    buckets, about 0.8% error at 14) map-side, so the large reach sets are
+    never shuffled value by value.  Callers whose estimate is
     at most twice ``exact_below`` are recounted exactly from walks that start
     at them only, which makes small reaches exact.
     """
     pairs = pair_counts(edges).select(A, B)
     est = (walk_ends(pairs, walk_budget=walk_budget)
-           .groupBy("a").agg(F.approx_count_distinct("c", rsd).alias("est")))
+           .groupBy("a").agg(F.hll_sketch_estimate(F.hll_sketch_agg("c", lg_k)).alias("est")))
     small = est.where(F.col("est") <= 2 * exact_below).select(F.col("a").alias(A))
     exact = (walk_ends(pairs, starts=small, walk_budget=walk_budget).distinct()
              .groupBy("a").agg(F.count(F.lit(1)).alias("exact")))

@@ -332,16 +332,23 @@ def _null_safe_join(left: DataFrame, right: DataFrame, keys: list[str], how: str
     return joined.drop(*[f"_r_{k}" for k in keys]) if how not in ("left_semi", "left_anti") else joined
 
 
+# HyperLogLog sketches with 2^14 buckets: about 0.8% relative standard error.
+# Small groups stay in the sketch's compact exact-coupon mode, so a sketch
+# per group costs bytes, not the full bucket array.
+SKETCH_LG_K = 14
+
+
 def estimated_distinct(df: DataFrame, keys: list[str], value: str, exact_below: int,
-                       rsd: float = 0.01) -> DataFrame:
-    """Distinct non-NULL ``value`` per group, estimated with HyperLogLog++ and
-    made exact where the estimate is small.
+                       lg_k: int = SKETCH_LG_K) -> DataFrame:
+    """Distinct non-NULL ``value`` per group, estimated with mergeable
+    HyperLogLog sketches and made exact where the estimate is small.
 
-    Groups whose estimate is at most twice ``exact_below`` are counted
-    exactly; only their rows take part in the exact distinct count, so the
-    large groups never shuffle their individual values.
+    Sketches are built map-side and merged, so large groups never shuffle
+    their individual values.  Groups whose estimate is at most twice
+    ``exact_below`` are recounted exactly from their own rows only.
     """
-    est = df.groupBy(*keys).agg(F.approx_count_distinct(value, rsd).alias("est"))
+    est = df.groupBy(*keys).agg(
+        F.hll_sketch_estimate(F.hll_sketch_agg(value, lg_k)).alias("est"))
     small = est.where(F.col("est") <= 2 * exact_below).select(*keys)
     exact = (_null_safe_join(df, small, keys, "left_semi")
              .groupBy(*keys).agg(F.count_distinct(value).alias("exact")))

@@ -118,3 +118,16 @@ def test_ticket_search_scores(spark):
     n = len(TICKETS)
     # Ticket 2: "dropped" twice, "signal" twice; each term occurs in one ticket.
     assert got == [(2, round(2 * math.log(1 + n / 1) * 2, 9))]
+
+
+def test_estimated_distinct_on_large_groups(spark):
+    sizes = {"a": 10, "b": 50, "c": 80, "d": 3000, "e": 40000}
+    df = spark.createDataFrame([(k, n) for k, n in sizes.items()], "g string, n int")
+    values = df.select("g", F.explode(F.sequence(F.lit(1), "n")).alias("v"))
+    # Every value appears twice, so only distinct values count.
+    values = values.unionByName(values).withColumn("v", F.concat(F.lit("x"), F.col("v").cast("string")))
+    got = {r.g: r.estimate for r in reports.estimated_distinct(values, ["g"], "v", 50).collect()}
+    for g, n in sizes.items():
+        assert abs(got[g] - n) <= 0.02 * n
+        if n <= 50:
+            assert got[g] == n
