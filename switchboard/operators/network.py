@@ -43,8 +43,15 @@ MAX_HOT_BROADCAST = 200_000
 
 
 def pair_counts(edges: DataFrame) -> DataFrame:
-    """Unique pairs with their multiplicity ``m`` (edge rows per pair)."""
-    return edges.groupBy(A, B).agg(F.count(F.lit(1)).alias("m"))
+    """Unique pairs with their multiplicity ``m`` (edge rows per pair).
+
+    Edge rows with a NULL endpoint are left out: a NULL number is never a
+    contact.  Every measure reads this one aggregate (forward, reversed and
+    both sides of the walk join); because all uses keep the same columns,
+    Spark shares a single scan and shuffle of the edge table among them.
+    """
+    known = edges.where(F.col(A).isNotNull() & F.col(B).isNotNull())
+    return known.groupBy(A, B).agg(F.count(F.lit(1)).alias("m"))
 
 
 def _hot_middles(first: DataFrame, second: DataFrame, walk_budget: int) -> DataFrame:
@@ -100,14 +107,17 @@ def walk_ends(pairs: DataFrame, starts: DataFrame | None = None,
               walk_budget: int | None = WALK_BUDGET) -> DataFrame:
     """``(a, c)`` for every two-step walk a -> b -> c with c != a.
 
-    ``pairs`` are unique pairs; the result is not de-duplicated.  With
-    ``starts`` (one column ``calling_party_number``) only walks starting
-    there are produced; the second step may use any pair.
+    ``pairs`` are unique pairs with their multiplicity ``m``; the result is
+    not de-duplicated.  With ``starts`` (one column ``calling_party_number``)
+    only walks starting there are produced; the second step may use any
+    pair.  Both sides keep ``m`` (every pair has m >= 1) so their input is
+    the very aggregate the other measures read, and its shuffle is reused.
     """
     first = pairs if starts is None else pairs.join(starts, A, "left_semi")
-    walks = two_step_walks(first.select(F.col(A).alias("a"), F.col(B).alias("mid")),
-                           pairs.select(F.col(A).alias("mid"), F.col(B).alias("c")),
-                           walk_budget)
+    walks = two_step_walks(
+        first.where(F.col("m") > 0).select(F.col(A).alias("a"), F.col(B).alias("mid")),
+        pairs.where(F.col("m") > 0).select(F.col(A).alias("mid"), F.col(B).alias("c")),
+        walk_budget)
     return walks.where(F.col("a") != F.col("c")).select("a", "c")
 
 
@@ -150,7 +160,7 @@ def one_hop_count(edges: DataFrame) -> DataFrame:
 
 def two_hop_pairs(edges: DataFrame, walk_budget: int | None = WALK_BUDGET) -> DataFrame:
     """One row per caller a and member c of R(a)."""
-    return (walk_ends(pair_counts(edges).select(A, B), walk_budget=walk_budget)
+    return (walk_ends(pair_counts(edges), walk_budget=walk_budget)
             .distinct()
             .select(F.col("a").alias(A), F.col("c").alias(B)))
 
@@ -380,7 +390,7 @@ def approx_two_hop_reach(edges: DataFrame, exact_below: int = 100, lg_k: int = 1
     at most twice ``exact_below`` are recounted exactly from walks that start
     at them only, which makes small reaches exact.
     """
-    pairs = pair_counts(edges).select(A, B)
+    pairs = pair_counts(edges)
     est = (walk_ends(pairs, walk_budget=walk_budget)
            .groupBy("a").agg(F.hll_sketch_estimate(F.hll_sketch_agg("c", lg_k)).alias("est")))
     small = est.where(F.col("est") <= 2 * exact_below).select(F.col("a").alias(A))
