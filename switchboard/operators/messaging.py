@@ -153,8 +153,13 @@ def matched_responses(requests: DataFrame, responses: DataFrame,
 
 
 def response_outcomes(requests: DataFrame, responses: DataFrame, earliest: float = 2,
-                      latest: float = 120, horizon: int = 300) -> DataFrame:
-    """Label each request ok, early, late, reset or omitted."""
+                      latest: float = 120, horizon: int = 300,
+                      keep: tuple[str, ...] = ()) -> DataFrame:
+    """Label each request ok, early, late, reset or omitted.
+
+    ``keep`` names request columns (``uri_path``, ``sent_at``) to carry
+    along after the three result columns.
+    """
     m = matched_responses(requests, responses, horizon)
     latency = _seconds_between(F.col("sent_at"), F.col("received_at"))
     outcome = (F.when(F.col("received_at").isNull(), "omitted")
@@ -162,7 +167,7 @@ def response_outcomes(requests: DataFrame, responses: DataFrame, earliest: float
                .when(latency < earliest, "early")
                .when(latency > latest, "late")
                .otherwise("ok"))
-    return m.select("request_id", outcome.alias("outcome"), latency.alias("latency_s"))
+    return m.select("request_id", outcome.alias("outcome"), latency.alias("latency_s"), *keep)
 
 
 def request_latency_quantiles(requests: DataFrame, responses: DataFrame,
