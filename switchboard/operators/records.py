@@ -120,3 +120,41 @@ def same_cell_calls(cdr: DataFrame) -> DataFrame:
 def same_cell_sms(cdr: DataFrame) -> DataFrame:
     """Per calling cell, originating SMS legs delivered in that same cell."""
     return _same_cell(cdr, "SMSMO", "SMSMT", "msg_isd_cnt")
+
+
+def sms_pairs(cdr: DataFrame) -> DataFrame:
+    """One row per non-NULL pair with at least one SMS leg, and its number of
+    SMS legs: the SMS network as an edge table."""
+    legs = unique_legs(cdr, ["service_type", CALLER, CALLEE])
+    return (legs.where(F.col("kind").isin(*SMS_TYPES))
+            .dropna(subset=[CALLER, CALLEE])
+            .groupBy(CALLER, CALLEE).agg(F.count(F.lit(1)).alias("cnt_sms")))
+
+
+def cell_reach(cdr: DataFrame) -> DataFrame:
+    """Per calling cell: the distinct callers with an originating voice leg
+    there, and how many unordered pairs of those callers call each other
+    (each has a positive-duration voice leg to the other, in any cell).
+
+    The mutual pairs are found once over the whole network and then joined
+    to cell membership at both ends, so the work grows with mutual pairs
+    times cells per number; a crowded cell never pairs up its callers.
+    """
+    legs = unique_legs(cdr, ["service_type", CALLER, CALLEE, "duration",
+                             "calling_number_lac_new", "calling_number_ci_new"])
+    members = (legs.where(F.col("kind") == "MOC")
+               .select(F.col("calling_number_lac_new").alias("lac"),
+                       F.col("calling_number_ci_new").alias("ci"), F.col(CALLER).alias("a"))
+               .dropna().distinct())
+    calls = (legs.where(F.col("kind").isin(*VOICE_TYPES) & (F.col("dur") > 0))
+             .select(F.col(CALLER).alias("a"), F.col(CALLEE).alias("b")).dropna().distinct())
+    called_back = calls.select(F.col("b").alias("a"), F.col("a").alias("b"))
+    mutual = calls.where(F.col("a") < F.col("b")).join(called_back, ["a", "b"], "left_semi")
+    in_cell = (mutual.join(members, "a")
+               .join(members.withColumnRenamed("a", "b"), ["lac", "ci", "b"], "left_semi")
+               .groupBy("lac", "ci").agg(F.count(F.lit(1)).alias("mutual_pairs")))
+    callers = members.groupBy("lac", "ci").agg(F.count(F.lit(1)).alias("callers"))
+    return (callers.join(in_cell, ["lac", "ci"], "left")
+            .select(F.col("lac").alias("calling_number_lac_new"),
+                    F.col("ci").alias("calling_number_ci_new"), "callers",
+                    F.coalesce("mutual_pairs", F.lit(0)).alias("mutual_pairs")))

@@ -11,7 +11,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from switchboard.operators import maintenance, network
+from switchboard.operators import maintenance, network, records
 from switchboard.plans.sql_common import CALL_EDGES_CTE, GRAPH_CTE, LEGS_CTE, graph_cte
 from switchboard.session import work_path
 from switchboard.sources import read_table
@@ -276,6 +276,30 @@ def _profile_from_calls(spark: SparkSession, cdr: DataFrame, job: str,
     return spark.read.parquet(f"{root}/profile"), root
 
 
+def sms_network_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The contact profile of the SMS network: one edge per pair with an SMS
+    leg (written once), profiled like the voice edge table."""
+    root = work_path(spark, "sms_network_profile")
+    records.sms_pairs(read_table(spark, tables_dir, "cdr")).write.parquet(f"{root}/edges")
+    edges = spark.read.parquet(f"{root}/edges")
+    network.network_profile(edges).write.parquet(f"{root}/profile")
+    return spark.read.parquet(f"{root}/profile")
+
+
+SMS_NETWORK_PROFILE_SQL = (
+    "WITH" + LEGS_CTE + """,
+sms_pairs AS (
+  SELECT calling_party_number, called_party_number FROM legs
+  WHERE kind IN ('SMSMO', 'SMSMT')
+    AND calling_party_number IS NOT NULL AND called_party_number IS NOT NULL
+  GROUP BY 1, 2
+),""" + graph_cte("sms_pairs") + "\n" + """
+SELECT a AS calling_party_number, one AS cnt_one_hop, two AS cnt_two_hop_any,
+       strict AS cnt_two_hop_strict, one + strict AS cnt_hop, mutual AS cnt_double,
+       overlap AS cnt_1_2
+FROM measures""")
+
+
 def network_profile_from_cdr(spark: SparkSession, tables_dir: str) -> DataFrame:
     """End to end: raw call legs to per-pair edges (written once) to the
     contact profile of every caller (written)."""

@@ -100,3 +100,34 @@ def same_cell_sms(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 SAME_CELL_SMS_SQL = _same_cell_sql("SMSMO", "SMSMT", "msg_isd_cnt")
+
+
+def cell_reach_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per calling cell, distinct voice callers and the pairs of them that call each other."""
+    return records.cell_reach(_cdr(spark, tables_dir))
+
+
+CELL_REACH_PROFILE_SQL = _with("""
+members AS (
+  SELECT DISTINCT calling_number_lac_new AS lac, calling_number_ci_new AS ci,
+                  calling_party_number AS a
+  FROM legs
+  WHERE kind = 'MOC' AND calling_number_lac_new IS NOT NULL
+    AND calling_number_ci_new IS NOT NULL AND calling_party_number IS NOT NULL
+),
+calls AS (
+  SELECT DISTINCT calling_party_number AS a, called_party_number AS b FROM legs
+  WHERE kind IN ('MOC', 'MTC') AND dur > 0
+    AND calling_party_number IS NOT NULL AND called_party_number IS NOT NULL
+),
+pairs AS (
+  SELECT x.lac, x.ci, count(*) AS n
+  FROM members x JOIN members y ON x.lac = y.lac AND x.ci = y.ci AND x.a < y.a
+  WHERE EXISTS (SELECT 1 FROM calls c WHERE c.a = x.a AND c.b = y.a)
+    AND EXISTS (SELECT 1 FROM calls c WHERE c.a = y.a AND c.b = x.a)
+  GROUP BY 1, 2
+)""", """
+SELECT m.lac AS calling_number_lac_new, m.ci AS calling_number_ci_new,
+       count(*)::BIGINT AS callers, coalesce(any_value(p.n), 0)::BIGINT AS mutual_pairs
+FROM members m LEFT JOIN pairs p ON p.lac = m.lac AND p.ci = m.ci
+GROUP BY 1, 2""")

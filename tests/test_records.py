@@ -98,6 +98,47 @@ def test_first_copy_wins(spark):
     assert [r[0] for r in got] == ["first"]
 
 
+def _cell_reach_model(rows):
+    """Brute force over first copies: members per cell, then every pair of them."""
+    first = {}
+    for r in sorted(rows, key=lambda r: r[-1]):
+        first.setdefault(r[0], r)
+    legs = [(sf_kind.strip().upper() if sf_kind else None, a, b, dur, lac, ci)
+            for (_, sf_kind, a, b, dur, _, _, _, _, _, lac, ci, _, _, _) in first.values()]
+    cells = {}
+    for kind, a, _, _, lac, ci in legs:
+        if kind == "MOC" and a is not None and lac is not None and ci is not None:
+            cells.setdefault((lac, ci), set()).add(a)
+    calls = {(a, b) for kind, a, b, dur, _, _ in legs
+             if kind in ("MOC", "MTC") and a is not None and b is not None
+             and float(dur.strip().rstrip("s")) > 0}
+    return sorted((lac, ci, len(m), sum(1 for x in m for y in m
+                                       if x < y and (x, y) in calls and (y, x) in calls))
+                  for (lac, ci), m in cells.items())
+
+
+def test_cell_reach_counts_mutual_pairs_within_cells(spark):
+    # Cell L/x holds a, b, c, d; a<->b and a<->c call both ways, c->d one way,
+    # b<->d only with a zero-length call back, e<->a are mutual but e is in
+    # another cell, f calls itself, and leg 1 is re-delivered from cell L/z.
+    rows = [leg(1, "MOC", "a", "b", lac_a="L", ci_a="x"),
+            leg(2, "MOC", "b", "a", lac_a="L", ci_a="x"),
+            leg(3, "MTC", "a", "c", lac_b="L", ci_b="x"),
+            leg(4, " moc", "c", "a", lac_a="L", ci_a="x"),
+            leg(5, "MOC", "c", "d", lac_a="L", ci_a="x"),
+            leg(6, "MOC", "d", "b", lac_a="L", ci_a="x"),
+            leg(7, "MOC", "b", "d", dur="0", lac_a="L", ci_a="y"),
+            leg(8, "MOC", "e", "a", lac_a="M", ci_a="y"),
+            leg(9, "MTC", "a", "e", lac_b="M", ci_b="y"),
+            leg(10, "MOC", "f", "f", lac_a="L", ci_a="x"),
+            leg(11, "SMSMO", "g", "a", lac_a="L", ci_a="x"),
+            leg(12, "MOC", "h", "a", lac_a=None, ci_a=None),
+            leg(1, "MOC", "a", "b", lac_a="L", ci_a="z", received=T0 + dt.timedelta(days=1))]
+    got = sorted(tuple(r) for r in records.cell_reach(frame(spark, rows)).collect())
+    assert got == _cell_reach_model(rows)
+    assert got == [("L", "x", 5, 2), ("L", "y", 1, 0), ("M", "y", 1, 0)]
+
+
 def test_plans_stay_on_the_jvm(spark, sf001):
     """No Python UDF, Cartesian product or nested-loop join in the record and
     graph jobs."""
