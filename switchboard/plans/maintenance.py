@@ -8,9 +8,13 @@ and return what they wrote, read back; inputs are never changed.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from switchboard.operators import maintenance as mt
+from switchboard.operators import records
 from switchboard.plans.sql_common import LEGS_CTE
 from switchboard.session import work_path
 from switchboard.sources import read_table, versioned
@@ -56,6 +60,44 @@ def edge_table_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
     return versioned.read_current(spark, root).select(*mt.EDGE_COLUMNS)
 
 
+# The edge table with SMS counts: every column but the keys and numbers has a default.
+EDGE_TABLE_DDL = """row_number BIGINT, calling_party_number STRING, called_party_number STRING,
+cnt_duration DECIMAL(10,2) DEFAULT 0, cnt_call INT DEFAULT 0, cnt_sms INT DEFAULT 0"""
+
+
+def insert_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Declare an edge table with defaults, insert the voice edges, then
+    append one row per SMS pair naming only the keys, numbers and
+    ``cnt_sms``; the call columns of those rows take their defaults.  SMS
+    rows are keyed after the largest voice key, in order of the pair."""
+    name = f"edges_{uuid.uuid4().hex[:12]}"
+    mt.create_table(spark, name, EDGE_TABLE_DDL, work_path(spark, "insert_rows"))
+    edges = _t(spark, tables_dir, "voice_cnt")
+    mt.insert_rows(spark, name, edges.select(*mt.EDGE_COLUMNS))
+    last = edges.agg(F.max("row_number")).first()[0] or 0
+    sms = records.sms_pairs(_t(spark, tables_dir, "cdr"))
+    keyed = mt.keyed_after(sms, "row_number", last + 1, [mt.CALLER, mt.CALLEE])
+    mt.insert_rows(spark, name, keyed.select("row_number", mt.CALLER, mt.CALLEE, "cnt_sms"))
+    return spark.table(name)
+
+
+INSERT_ROWS_SQL = "WITH" + LEGS_CTE + """,
+sms AS (
+  SELECT calling_party_number, called_party_number, count(*) AS n FROM legs
+  WHERE kind IN ('SMSMO', 'SMSMT')
+    AND calling_party_number IS NOT NULL AND called_party_number IS NOT NULL
+  GROUP BY 1, 2
+)
+SELECT row_number, calling_party_number, called_party_number, cnt_duration, cnt_call,
+       0 AS cnt_sms
+FROM voice_cnt
+UNION ALL
+SELECT (SELECT coalesce(max(row_number), 0) FROM voice_cnt)
+         + row_number() OVER (ORDER BY calling_party_number, called_party_number),
+       calling_party_number, called_party_number, 0::DECIMAL(10,2), 0, n
+FROM sms"""
+
+
 def update_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Normalise plan text, published as a new version of the accounts table."""
     root = work_path(spark, "accounts")

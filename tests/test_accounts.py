@@ -187,3 +187,20 @@ def test_edge_table_merge(spark, sf001):
     assert new_keys == list(range(top + 1, top + 1 + len(new_keys)))
     assert {(merged[k].calling_party_number, merged[k].called_party_number) for k in new_keys} == \
         set(batch) - set(first_key)
+
+
+def test_insert_by_name_takes_declared_defaults(spark, scratch_dir):
+    mt.create_table(spark, "insert_case", "k BIGINT, a STRING, n INT DEFAULT 7, "
+                    "d DECIMAL(10,2) DEFAULT 1.5, note STRING", os.path.join(scratch_dir, "t"))
+    mt.insert_rows(spark, "insert_case", spark.createDataFrame([("x", 1), ("y", 2)], "a string, k bigint"))
+    mt.insert_rows(spark, "insert_case",
+                   spark.createDataFrame([(3, None, 0, "z")], "k bigint, a string, n int, note string"))
+    got = sorted(tuple(r) for r in spark.table("insert_case").collect())
+    assert got == [(1, "x", 7, Decimal("1.50"), None), (2, "y", 7, Decimal("1.50"), None),
+                   (3, None, 0, Decimal("1.50"), "z")]
+
+
+def test_keys_after_follow_the_order(spark):
+    df = spark.createDataFrame([(f"n{i:03d}",) for i in range(200, 0, -1)], "a string").repartition(7)
+    got = [tuple(r) for r in mt.keyed_after(df, "k", 41, ["a"]).orderBy("k").collect()]
+    assert got == [(f"n{i:03d}", 40 + i) for i in range(1, 201)]
