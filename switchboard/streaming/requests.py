@@ -2,17 +2,22 @@
 
 Requests and responses arrive as two file streams.  They are read as one
 tagged stream, so each micro-batch holds new rows of either side, and the
-state lives in two tables partitioned by hour bucket: requests by the hour
-they were sent, responses by the hour they were received.
+state lives in two tables partitioned by time bucket: requests by the
+bucket they were sent in, responses by the bucket they were received in.
 
 A response can only decide a request sent at most ``horizon`` seconds
-before it was received, so a micro-batch touches the request hours of its
-own requests plus, for each response, the hours from ``received_at -
-horizon`` to ``received_at``.  The outcomes of exactly those hours are
+before it was received, so a micro-batch touches the request buckets of its
+own requests plus, for each response, the buckets from ``received_at -
+horizon`` to ``received_at``.  The outcomes of exactly those buckets are
 recomputed from the stores with the batch operator and replace their
 partitions.  Nothing is expired: a response that lands before its request
 waits in the response store and is found when the request arrives, and a
 replayed micro-batch rewrites the same partitions with the same rows.
+
+Buckets are one day wide by default, like the package's other per-day
+stores.  A high-rate stream should use hour buckets (``bucket_seconds=3600``)
+so a micro-batch recomputes an hour of traffic rather than a day; on sparse
+data that only multiplies small files.
 """
 
 from __future__ import annotations
@@ -30,7 +35,7 @@ REQUEST_COLUMNS = ["request_id", "uri_path", "sent_at"]
 RESPONSE_COLUMNS = ["response_id", "request_id", "code", "received_at"]
 OUTCOME_SCHEMA = "request_id bigint, outcome string, latency_s double"
 
-BUCKET_SECONDS = 3600
+BUCKET_SECONDS = 86_400
 
 
 def _bucket(ts: F.Column, shift_seconds: int = 0, bucket_seconds: int = BUCKET_SECONDS) -> F.Column:
@@ -62,14 +67,14 @@ def _merge_distinct(spark: SparkSession, path: str, rows: DataFrame, part: str,
     return values
 
 
-def response_hours_for(request_hours: list, horizon: int,
+def response_buckets_for(request_buckets: list, horizon: int,
                        bucket_seconds: int = BUCKET_SECONDS) -> list:
-    """Response hour buckets that can hold a response to a request sent in
-    one of ``request_hours``: from the hour itself to the hour of its last
+    """Response buckets that can hold a response to a request sent in one of
+    ``request_buckets``: from the bucket itself to the bucket of its last
     microsecond plus the horizon."""
     span = bucket_seconds * 1_000_000
     out = set()
-    for h in request_hours:
+    for h in request_buckets:
         if h is None:
             continue
         last = (h + 1) * span - 1 + horizon * 1_000_000
@@ -78,46 +83,54 @@ def response_hours_for(request_hours: list, horizon: int,
 
 
 def outcome_batch(spark: SparkSession, root: str, batch: DataFrame, earliest: float = 2,
-                  latest: float = 120, horizon: int = 300) -> None:
-    """Store one micro-batch and recompute the outcomes of the hours it touches."""
+                  latest: float = 120, horizon: int = 300,
+                  bucket_seconds: int = BUCKET_SECONDS) -> None:
+    """Store one micro-batch and recompute the outcomes of the buckets it touches."""
     reqs = (batch.where(F.col("side") == "request").select(*REQUEST_COLUMNS)
-            .withColumn("sent_hour", _bucket(F.col("sent_at"))))
+            .withColumn("sent_bucket", _bucket(F.col("sent_at"), 0, bucket_seconds)))
     rsps = (batch.where(F.col("side") == "response").select(*RESPONSE_COLUMNS)
-            .withColumn("received_hour", _bucket(F.col("received_at"))))
-    req_hours = _merge_distinct(spark, f"{root}/requests", reqs, "sent_hour", "request_id")
-    _merge_distinct(spark, f"{root}/responses", rsps, "received_hour", "request_id")
-    # Request hours a response can decide: from (received_at - horizon) to received_at.
+            .withColumn("received_bucket", _bucket(F.col("received_at"), 0, bucket_seconds)))
+    req_buckets = _merge_distinct(spark, f"{root}/requests", reqs, "sent_bucket", "request_id")
+    _merge_distinct(spark, f"{root}/responses", rsps, "received_bucket", "request_id")
+    # Request buckets a response can decide: from (received_at - horizon) to received_at.
     reached = (rsps.where(F.col("received_at").isNotNull())
-               .select(F.explode(F.sequence(_bucket(F.col("received_at"), horizon),
-                                            F.col("received_hour"))).alias("h"))
+               .select(F.explode(F.sequence(_bucket(F.col("received_at"), horizon, bucket_seconds),
+                                            F.col("received_bucket"))).alias("h"))
                .distinct())
-    touched = sorted(set(req_hours) | {r[0] for r in reached.collect()},
+    touched = sorted(set(req_buckets) | {r[0] for r in reached.collect()},
                      key=lambda v: (v is not None, v))
     if not touched or not path_exists(spark, f"{root}/requests"):
         return
-    # Stores are read under the batch's schema so the hour buckets keep their type.
+    # Stores are read under the batch's schema so the buckets keep their type.
     requests = (spark.read.schema(reqs.schema).parquet(f"{root}/requests")
-                .where(in_partitions("sent_hour", touched)).select(*REQUEST_COLUMNS))
-    resp_hours = response_hours_for(touched, horizon)
-    if resp_hours and path_exists(spark, f"{root}/responses"):
+                .where(in_partitions("sent_bucket", touched)).select(*REQUEST_COLUMNS))
+    resp_buckets = response_buckets_for(touched, horizon, bucket_seconds)
+    if resp_buckets and path_exists(spark, f"{root}/responses"):
         responses = (spark.read.schema(rsps.schema).parquet(f"{root}/responses")
-                     .where(in_partitions("received_hour", resp_hours))
+                     .where(in_partitions("received_bucket", resp_buckets))
                      .select(*RESPONSE_COLUMNS))
     else:
         responses = spark.createDataFrame([], RESPONSES).select(*RESPONSE_COLUMNS)
     outcomes = (mg.response_outcomes(requests, responses, earliest, latest, horizon,
                                      keep=("sent_at",))
-                .withColumn("sent_hour", _bucket(F.col("sent_at"))).drop("sent_at"))
-    overwrite_partitions(outcomes, f"{root}/outcomes", "sent_hour", "request_id")
+                .withColumn("sent_bucket", _bucket(F.col("sent_at"), 0, bucket_seconds))
+                .drop("sent_at"))
+    overwrite_partitions(outcomes, f"{root}/outcomes", "sent_bucket", "request_id")
 
 
 def stream_response_outcomes(spark: SparkSession, requests_dir: str, responses_dir: str,
                              root: str, checkpoint: str, earliest: float = 2,
                              latest: float = 120, horizon: int = 300,
+                             bucket_seconds: int = BUCKET_SECONDS,
                              available_now: bool = True) -> StreamingQuery:
-    """Keep the outcome of every request current as both streams arrive."""
+    """Keep the outcome of every request current as both streams arrive.
+
+    ``bucket_seconds`` is the width of the store partitions and stays fixed
+    for a state folder's life.
+    """
     writer = (exchange_stream(spark, requests_dir, responses_dir).writeStream
-              .foreachBatch(lambda df, _: outcome_batch(spark, root, df, earliest, latest, horizon))
+              .foreachBatch(lambda df, _: outcome_batch(spark, root, df, earliest, latest, horizon,
+                                                        bucket_seconds))
               .option("checkpointLocation", checkpoint))
     if available_now:
         writer = writer.trigger(availableNow=True)
@@ -128,5 +141,5 @@ def current_outcomes(spark: SparkSession, root: str) -> DataFrame:
     """The outcome of every request seen so far."""
     if not path_exists(spark, f"{root}/outcomes"):
         return spark.createDataFrame([], OUTCOME_SCHEMA)
-    return (spark.read.schema(OUTCOME_SCHEMA + ", sent_hour bigint").parquet(f"{root}/outcomes")
+    return (spark.read.schema(OUTCOME_SCHEMA + ", sent_bucket bigint").parquet(f"{root}/outcomes")
             .select("request_id", "outcome", "latency_s"))

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from switchboard.operators import daily, maintenance, messaging, records
@@ -115,7 +116,9 @@ def test_message_streams_equal_batch(spark, sf001, scratch_dir):
 
 
 def _at(text):
-    return dt.datetime.fromisoformat(f"2026-09-10 {text}") if text else None
+    if not text:
+        return None
+    return dt.datetime.fromisoformat(text if "-" in text else f"2026-09-10 {text}")
 
 
 def _req(i, sent):
@@ -129,33 +132,35 @@ def _rsp(i, req, code, received):
 # Made-up device traffic: hour-crossing replies, a reply exactly at the
 # horizon and one just past it, a reply before its request was sent, two
 # replies of one request, a tie on receive time, an unknown request, a NULL
-# send time, and a reply that lands two drops before its request.
+# send time, and replies that land two drops before their request, one of
+# them after midnight.
 EXCHANGE_DROPS = [
     ([_req(1, "09:58:00"), _req(2, "09:59:59")],
      [_rsp(109, 9, "2.05", "11:00:05"), _rsp(101, 1, "2.05", "10:01:30"),
-      _rsp(102, 2, "2.05", "10:00:00.500000")]),
+      _rsp(102, 2, "2.05", "10:00:00.500000"), _rsp(112, 12, "2.05", "2026-09-11 00:01:00")]),
     ([_req(3, "10:00:10"), _req(4, "10:10:00"), _req(5, "10:20:00"), _req(6, None),
       _req(7, "10:30:00"), _req(10, "10:40:00"), _req(11, "10:50:00")],
      [_rsp(103, 3, " 2.05", "10:00:40"), _rsp(104, 3, "RESET ", "10:00:20"),
       _rsp(105, 4, "5.03", "10:15:00"), _rsp(106, 5, "2.05", "10:25:00.000001"),
       _rsp(107, 99, "2.05", "10:30:00"), _rsp(108, 10, "2.05", "10:39:00"),
       _rsp(121, 11, "reset", "10:50:10"), _rsp(120, 11, "5.03", "10:50:10")]),
-    ([_req(9, "11:00:00")], []),
+    ([_req(9, "11:00:00"), _req(12, "23:58:00")], []),
 ]
 EXCHANGE_DROPS.append(EXCHANGE_DROPS[1])
 
 
-def test_response_outcome_stream_equals_batch(spark, scratch_dir):
+@pytest.mark.parametrize("bucket_seconds", [3600, 86_400])
+def test_response_outcome_stream_equals_batch(spark, scratch_dir, bucket_seconds):
     req_dir, rsp_dir, root = f"{scratch_dir}/req", f"{scratch_dir}/rsp", f"{scratch_dir}/state"
     for reqs, rsps in EXCHANGE_DROPS:
         spark.createDataFrame(reqs, REQUESTS).write.mode("append").parquet(req_dir)
         spark.createDataFrame(rsps, RESPONSES).write.mode("append").parquet(rsp_dir)
-        req_stream.stream_response_outcomes(spark, req_dir, rsp_dir, root,
-                                            f"{scratch_dir}/ck").awaitTermination()
+        req_stream.stream_response_outcomes(spark, req_dir, rsp_dir, root, f"{scratch_dir}/ck",
+                                            bucket_seconds=bucket_seconds).awaitTermination()
     all_reqs = spark.createDataFrame([r for d in EXCHANGE_DROPS for r in d[0]], REQUESTS)
     all_rsps = spark.createDataFrame([r for d in EXCHANGE_DROPS for r in d[1]], RESPONSES)
     got = rows_of(req_stream.current_outcomes(spark, root))
     assert got == rows_of(messaging.response_outcomes(all_reqs, all_rsps, 2, 120, 300))
     assert {r[0]: r[1] for r in got} == {
         1: "late", 2: "early", 3: "reset", 4: "late", 5: "omitted", 6: "omitted",
-        7: "omitted", 9: "ok", 10: "omitted", 11: "ok"}
+        7: "omitted", 9: "ok", 10: "omitted", 11: "ok", 12: "late"}
