@@ -85,7 +85,20 @@ def response_buckets_for(request_buckets: list, horizon: int,
 def outcome_batch(spark: SparkSession, root: str, batch: DataFrame, earliest: float = 2,
                   latest: float = 120, horizon: int = 300,
                   bucket_seconds: int = BUCKET_SECONDS) -> None:
-    """Store one micro-batch and recompute the outcomes of the buckets it touches."""
+    """Store one micro-batch and recompute the outcomes of the buckets it touches.
+
+    The batch is read several times (touched buckets, store merges), so it
+    is cached for the call; lost cache blocks are recomputed from its files.
+    """
+    batch.persist()
+    try:
+        _outcome_batch(spark, root, batch, earliest, latest, horizon, bucket_seconds)
+    finally:
+        batch.unpersist()
+
+
+def _outcome_batch(spark: SparkSession, root: str, batch: DataFrame, earliest: float,
+                   latest: float, horizon: int, bucket_seconds: int) -> None:
     reqs = (batch.where(F.col("side") == "request").select(*REQUEST_COLUMNS)
             .withColumn("sent_bucket", _bucket(F.col("sent_at"), 0, bucket_seconds)))
     rsps = (batch.where(F.col("side") == "response").select(*RESPONSE_COLUMNS)
