@@ -184,3 +184,20 @@ def request_latency_quantiles(requests: DataFrame, responses: DataFrame,
     return (m.groupBy("uri_path").agg(F.count(F.lit(1)).alias("answered"), q.alias("q"))
             .select("uri_path", "answered", F.col("q")[0].alias("p50"),
                     F.col("q")[1].alias("p95"), F.col("q")[2].alias("p99")))
+
+
+OUTCOMES = ("ok", "early", "late", "reset", "omitted")
+
+
+def outcome_rates(requests: DataFrame, responses: DataFrame, earliest: float = 2,
+                  latest: float = 120, horizon: int = 300) -> DataFrame:
+    """Per path and send day: requests and how many ended in each outcome.
+
+    The counts are plain conditional counts, combined map-side before the
+    shuffle, so a busy path never gathers its requests in one task.
+    """
+    o = response_outcomes(requests, responses, earliest, latest, horizon,
+                          keep=("uri_path", "sent_at"))
+    return (o.groupBy("uri_path", F.to_date("sent_at").alias("sent_day"))
+            .agg(F.count(F.lit(1)).alias("requests"),
+                 *[F.count_if(F.col("outcome") == k).alias(k) for k in OUTCOMES]))

@@ -143,3 +143,37 @@ def request_latency_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame
     """Approximate median and tail latency of answered requests per path."""
     return mg.request_latency_quantiles(_t(spark, tables_dir, "requests"),
                                         _t(spark, tables_dir, "responses"), 300)
+
+
+def outcome_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per path and send day, requests and their counts of each outcome."""
+    return mg.outcome_rates(_t(spark, tables_dir, "requests"),
+                            _t(spark, tables_dir, "responses"), 2, 120, 300)
+
+
+OUTCOME_RATES_SQL = """
+WITH c AS (
+  SELECT r.request_id, r.uri_path, r.sent_at, s.received_at, s.code,
+         row_number() OVER (PARTITION BY r.request_id, r.uri_path, r.sent_at
+                            ORDER BY s.received_at, s.response_id) AS rn
+  FROM requests r LEFT JOIN responses s
+    ON s.request_id = r.request_id AND s.received_at >= r.sent_at
+   AND s.received_at <= r.sent_at + INTERVAL 300 SECOND
+),
+f AS (
+  SELECT *, (epoch_us(received_at) - epoch_us(sent_at)) / 1e6 AS lat FROM c WHERE rn = 1
+),
+o AS (
+  SELECT uri_path, CAST(sent_at AS DATE) AS sent_day,
+         CASE WHEN received_at IS NULL THEN 'omitted'
+              WHEN lower(trim(code)) = 'reset' THEN 'reset'
+              WHEN lat < 2 THEN 'early' WHEN lat > 120 THEN 'late' ELSE 'ok' END AS outcome
+  FROM f
+)
+SELECT uri_path, sent_day, count(*)::BIGINT AS requests,
+       count(*) FILTER (WHERE outcome = 'ok')::BIGINT AS ok,
+       count(*) FILTER (WHERE outcome = 'early')::BIGINT AS early,
+       count(*) FILTER (WHERE outcome = 'late')::BIGINT AS late,
+       count(*) FILTER (WHERE outcome = 'reset')::BIGINT AS reset,
+       count(*) FILTER (WHERE outcome = 'omitted')::BIGINT AS omitted
+FROM o GROUP BY 1, 2"""

@@ -39,7 +39,8 @@ def test_sf001(spark, sf001, module, job, sql):
 ODD = ["voice_edges", "voice_edges_dedup", "sms_edges", "same_cell_calls", "network_profile",
        "profile_staged", "seed_coverage", "cdr_quality_report", "constraint_check",
        "subscriber_activity", "heartbeat_sessions", "ticket_postings", "response_outcomes",
-       "sms_network_profile", "cell_reach_profile", "insert_rows"]
+       "sms_network_profile", "cell_reach_profile", "insert_rows",
+       "outcome_rates"]
 
 
 @pytest.mark.parametrize("module,job,sql", [c for c in CASES if c.values[1] in ODD])
