@@ -6,6 +6,10 @@ All call records here are made up for the tests.
 from __future__ import annotations
 
 import datetime as dt
+import re
+
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
 
 from switchboard import functions as sf
 from switchboard.operators import records
@@ -109,9 +113,12 @@ def _cell_reach_model(rows):
     for kind, a, _, _, lac, ci in legs:
         if kind == "MOC" and a is not None and lac is not None and ci is not None:
             cells.setdefault((lac, ci), set()).add(a)
+    def seconds(text):
+        found = re.match(r"\s*([+-]?[0-9]+(\.[0-9]+)?)", text or "")
+        return float(found.group(1)) if found else 0.0
+
     calls = {(a, b) for kind, a, b, dur, _, _ in legs
-             if kind in ("MOC", "MTC") and a is not None and b is not None
-             and float(dur.strip().rstrip("s")) > 0}
+             if kind in ("MOC", "MTC") and a is not None and b is not None and seconds(dur) > 0}
     return sorted((lac, ci, len(m), sum(1 for x in m for y in m
                                        if x < y and (x, y) in calls and (y, x) in calls))
                   for (lac, ci), m in cells.items())
@@ -139,6 +146,24 @@ def test_cell_reach_counts_mutual_pairs_within_cells(spark):
     assert got == [("L", "x", 5, 2), ("L", "y", 1, 0), ("M", "y", 1, 0)]
 
 
+_people = st.sampled_from(["a", "b", "c", "d", None])
+_cells = st.sampled_from([("L", "x"), ("L", "y"), (None, "x"), (None, None)])
+_legs = st.lists(st.tuples(st.integers(1, 12), st.sampled_from(["MOC", "MTC", " moc", "SMSMO"]),
+                           _people, _people, st.sampled_from(["5", "0", "12s", "n/a"]), _cells),
+                 min_size=1, max_size=30)
+
+
+@settings(max_examples=20, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(_legs)
+def test_cell_reach_on_random_legs(spark, picks):
+    # Random made-up legs; repeated ids are re-deliveries received later.
+    rows = [leg(i, kind, a, b, dur=dur, lac_a=lac, ci_a=ci,
+                received=T0 + dt.timedelta(minutes=n))
+            for n, (i, kind, a, b, dur, (lac, ci)) in enumerate(picks)]
+    got = sorted(tuple(r) for r in records.cell_reach(frame(spark, rows)).collect())
+    assert got == _cell_reach_model(rows)
+
+
 def test_plans_stay_on_the_jvm(spark, sf001):
     """No Python UDF, Cartesian product or nested-loop join in the record and
     graph jobs."""
