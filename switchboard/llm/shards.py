@@ -152,11 +152,12 @@ def read_shards(docs: DataFrame, path: str) -> DataFrame:
     """Read written shards back as (shard, slot, doc); slots number the rows of a shard from 0 without gaps.
 
     ``docs`` only lends its schema.  A row's slot is its place in its file plus
-    the rows of the files before it, so nothing is sorted.
+    the rows of the files before it, so nothing is sorted; the table of these
+    counts has one row per file and is broadcast, so no text moves again.
     """
     schema = docs.select(F.struct("*").alias("doc"), F.lit(0).alias("shard")).schema
     rows = docs.sparkSession.read.schema(schema).parquet(path).select(
         "shard", "doc", F.col("_metadata.file_name").alias("file"), F.col("_metadata.row_index").alias("place"))
     before = (rows.groupBy("shard", "file").count()
               .select("shard", "file", (F.sum("count").over(W.partitionBy("shard").orderBy("file")) - F.col("count")).alias("before")))
-    return rows.join(before, ["shard", "file"]).select("shard", (F.col("before") + F.col("place")).alias("slot"), "doc")
+    return rows.join(F.broadcast(before), ["shard", "file"]).select("shard", (F.col("before") + F.col("place")).alias("slot"), "doc")
