@@ -93,7 +93,7 @@ def _settle(rows: DataFrame, last: bool) -> DataFrame:
 
 
 def draw_mixture(docs: DataFrame, weights: list[float], total_share: float = 1.5, most: int = 2, id_col: str = "doc_id",
-                 text_col: str = "text", source_col: str = "source", block_rows: int = 20_000) -> DataFrame:
+                 text_col: str = "text", source_col: str = "source", block_rows: int = 5_000) -> DataFrame:
     """Decide how often each document enters the mixture.
 
     Returns (id, size, source, source_size, target, copies).  A source whose
