@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 from switchboard.llm.components import connected_components
 from switchboard.llm.storage import materialize
 
-#: Neighbours kept for each vector in a shard, and the slack of the pruning rule.
-DEGREE, ALPHA = 24, 1.2
+#: Neighbours kept for each vector in a shard, and the slack of the pruning rule.  The rule compares squared lengths,
+#: and members of a cluster of copies are about twice as far, by these, from each other as from its centre; so 2 keeps them linked.
+DEGREE, ALPHA = 24, 2.0
 #: Vectors kept in view while walking towards a query.
 BEAM = 32
 #: Rows compared at a time.
