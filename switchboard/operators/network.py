@@ -22,24 +22,16 @@ whose hot middle numbers are split across tasks by :func:`two_step_walks`.
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from switchboard.functions import numeric_key
 
-log = logging.getLogger(__name__)
-
 A, B = "calling_party_number", "called_party_number"
 
-# A middle number whose in-degree times out-degree exceeds this many walks is
-# split over several tasks.  The hot-number table is broadcast only while it
-# has at most MAX_HOT_BROADCAST rows; beyond that the join relies on adaptive
-# skew handling alone.
+# A join task produces about this many two-step walks through one number at
+# most.
 WALK_BUDGET = 20_000_000
-MAX_SALTS = 4096
-MAX_HOT_BROADCAST = 200_000
 
 
 def pair_counts(edges: DataFrame) -> DataFrame:
@@ -54,57 +46,39 @@ def pair_counts(edges: DataFrame) -> DataFrame:
     return known.groupBy(A, B).agg(F.count(F.lit(1)).alias("m"))
 
 
-def _hot_middles(first: DataFrame, second: DataFrame, walk_budget: int) -> DataFrame:
-    fan_in = first.groupBy("mid").agg(F.count(F.lit(1)).alias("n_in"))
-    fan_out = second.groupBy("mid").agg(F.count(F.lit(1)).alias("n_out"))
-    walks = F.col("n_in") * F.col("n_out")
-    return (fan_in.join(fan_out, "mid")
-            .where(walks > walk_budget)
-            .select("mid",
-                    F.least(F.ceil(walks / walk_budget), F.lit(MAX_SALTS)).cast("int").alias("salts"),
-                    (F.col("n_in") >= F.col("n_out")).alias("split_first")))
+def _grids(first: DataFrame, second: DataFrame, side: int) -> DataFrame:
+    """For each middle number with more than ``side`` rows on a side, into how
+    many parts either side is cut.  Other numbers have no row."""
+    fan_in = first.groupBy("mid").agg(F.ceil(F.count(F.lit(1)) / side).cast("int").alias("rows"))
+    fan_out = second.groupBy("mid").agg(F.ceil(F.count(F.lit(1)) / side).cast("int").alias("cols"))
+    return fan_in.join(fan_out, "mid").where("rows > 1 OR cols > 1")
 
 
 def two_step_walks(first: DataFrame, second: DataFrame,
-                   walk_budget: int | None = WALK_BUDGET) -> DataFrame:
+                   walk_budget: int = WALK_BUDGET) -> DataFrame:
     """Join ``first(a, mid)`` with ``second(mid, c)`` on ``mid``.
 
-    A middle number with many walks through it (in-degree times out-degree
-    above ``walk_budget``) is salted: the larger side's rows for it are spread
-    over ``salts`` buckets and the smaller side is replicated into each, so
-    the walks through one hub are produced by many tasks.  Adaptive skew-join
-    handling only sees input sizes; salting also covers hubs whose inputs are
-    small but whose output is huge.
+    Adaptive skew handling only sees the sizes of a join's inputs, while a hub
+    with modest inputs can have a huge output.  So both sides of each middle
+    number are cut into parts of about sqrt(``walk_budget``) rows, and every
+    pair of parts is a join key of its own.  A row is copied once per part of
+    the other side; numbers with few rows have one part and are not copied.
     """
-    if walk_budget is None:
-        return first.join(second, "mid")
-    hot = _hot_middles(first, second, walk_budget)
-    n_hot = hot.count()
-    if n_hot == 0:
-        return first.join(second, "mid")
-    if n_hot > MAX_HOT_BROADCAST:
-        log.warning("%d hot middle numbers exceed the broadcast bound; "
-                    "relying on adaptive skew joins", n_hot)
-        return first.join(second, "mid")
-    hot = F.broadcast(hot)
-    f = first.join(hot, "mid", "left")
-    s = second.join(hot, "mid", "left")
-    salts = F.coalesce(F.col("salts"), F.lit(1))
-    split_first = F.coalesce(F.col("split_first"), F.lit(True))
-
-    def bucket_of(key: str):
-        return F.pmod(F.xxhash64(F.col(key)), salts).cast("int")
-
-    everywhere = F.sequence(F.lit(0), salts - 1)
-    f = f.select("a", "mid", F.explode(F.when(split_first, F.array(bucket_of("a")))
-                                       .otherwise(everywhere)).alias("salt"))
-    s = s.select("mid", "c", F.explode(F.when(split_first, everywhere)
-                                       .otherwise(F.array(bucket_of("c")))).alias("salt"))
-    return f.join(s, ["mid", "salt"]).drop("salt")
+    grids = _grids(first, second, max(1, int(walk_budget ** 0.5)))
+
+    def cut(side: DataFrame, key: str, own: str, other: str) -> DataFrame:
+        parts = lambda name: F.coalesce(F.col(name), F.lit(1))
+        return (side.join(grids, "mid", "left")
+                .withColumn(f"{own}_part", F.pmod(F.xxhash64(key), parts(own)).cast("int"))
+                .withColumn(f"{other}_part", F.explode(F.sequence(F.lit(0), parts(other) - 1)))
+                .select("mid", "rows_part", "cols_part", key))
+
+    return (cut(first, "a", "rows", "cols").join(cut(second, "c", "cols", "rows"), ["mid", "rows_part", "cols_part"])
+            .select("a", "mid", "c"))
 
 
 def walk_ends(pairs: DataFrame, starts: DataFrame | None = None,
-              walk_budget: int | None = WALK_BUDGET) -> DataFrame:
+              walk_budget: int = WALK_BUDGET) -> DataFrame:
     """``(a, c)`` for every two-step walk a -> b -> c with c != a.
 
     ``pairs`` are unique pairs with their multiplicity ``m``; the result is
@@ -122,7 +96,7 @@ def walk_ends(pairs: DataFrame, starts: DataFrame | None = None,
 
 
 def contact_measures(edges: DataFrame, starts: DataFrame | None = None,
-                     walk_budget: int | None = WALK_BUDGET) -> DataFrame:
+                     walk_budget: int = WALK_BUDGET) -> DataFrame:
     """Per number ``x``: one, two, strict, mutual and overlap (all bigint).
 
     Numbers that only receive calls appear with ``one`` = 0.  With ``starts``
@@ -158,7 +132,7 @@ def one_hop_count(edges: DataFrame) -> DataFrame:
     return edges.groupBy(A).agg(F.count(F.lit(1)).alias("cnt_one_hop"))
 
 
-def two_hop_pairs(edges: DataFrame, walk_budget: int | None = WALK_BUDGET) -> DataFrame:
+def two_hop_pairs(edges: DataFrame, walk_budget: int = WALK_BUDGET) -> DataFrame:
     """One row per caller a and member c of R(a)."""
     return (walk_ends(pair_counts(edges), walk_budget=walk_budget)
             .distinct()
@@ -216,7 +190,7 @@ def _positive(c: str):
     return F.col(c) > 0
 
 
-def network_profile(edges: DataFrame, walk_budget: int | None = WALK_BUDGET) -> DataFrame:
+def network_profile(edges: DataFrame, walk_budget: int = WALK_BUDGET) -> DataFrame:
     """Every caller with all five measures; absent quantities are 0."""
     m = contact_measures(edges, walk_budget=walk_budget).where(_positive("one"))
     return m.select(A,
@@ -317,7 +291,7 @@ def silent_seeds(edges: DataFrame, seeds: DataFrame) -> DataFrame:
 
 
 def seed_reach_levels(edges: DataFrame, seeds: DataFrame, depth: int = 3,
-                      checkpoint: bool = True) -> DataFrame:
+                      checkpoint: bool = True, walk_budget: int = WALK_BUDGET) -> DataFrame:
     """Breadth-first reach from each seed's caller texts: every number within
     ``depth`` calls with its hop distance.
 
@@ -330,8 +304,9 @@ def seed_reach_levels(edges: DataFrame, seeds: DataFrame, depth: int = 3,
                .select("number", F.col(A).alias("reached"), F.lit(0).alias("hops")))
     frontier = visited.select("number", "reached")
     for hop in range(1, depth + 1):
-        step = (frontier.join(pairs, frontier["reached"] == pairs[A])
-                .select("number", F.col(B).alias("reached")).distinct()
+        step = (two_step_walks(frontier.select(F.col("number").alias("a"), F.col("reached").alias("mid")),
+                               pairs.select(F.col(A).alias("mid"), F.col(B).alias("c")), walk_budget)
+                .select(F.col("a").alias("number"), F.col("c").alias("reached")).distinct()
                 .join(visited.select("number", "reached"), ["number", "reached"], "left_anti"))
         visited = visited.unionByName(step.withColumn("hops", F.lit(hop)))
         if checkpoint:
@@ -342,12 +317,12 @@ def seed_reach_levels(edges: DataFrame, seeds: DataFrame, depth: int = 3,
 
 # --- other edge-table reports -------------------------------------------------
 
-def split_two_hop(part1: DataFrame, part2: DataFrame) -> DataFrame:
+def split_two_hop(part1: DataFrame, part2: DataFrame, walk_budget: int = WALK_BUDGET) -> DataFrame:
     """Every walk whose first step is in ``part1`` and second in ``part2``;
     repeats and walks back to the start are kept."""
-    first = part1.select(F.col(A), F.col(B).alias("mid"))
-    second = part2.select(F.col(A).alias("mid"), F.col(B).alias("_end"))
-    return first.join(second, "mid").select(A, F.col("_end").alias(B))
+    first = part1.select(F.col(A).alias("a"), F.col(B).alias("mid"))
+    second = part2.select(F.col(A).alias("mid"), F.col(B).alias("c"))
+    return two_step_walks(first, second, walk_budget).select(F.col("a").alias(A), F.col("c").alias(B))
 
 
 def high_indegree_numbers(edges: DataFrame, k: int = 100) -> DataFrame:
@@ -381,7 +356,7 @@ def top_callers_page(edges: DataFrame, offset: int = 100, limit: int = 50) -> Da
 
 
 def approx_two_hop_reach(edges: DataFrame, exact_below: int = 100, lg_k: int = 14,
-                         walk_budget: int | None = WALK_BUDGET) -> DataFrame:
+                         walk_budget: int = WALK_BUDGET) -> DataFrame:
     """Estimated |R(a)| for every caller with R(a) non-empty.
 
     Walk ends are folded into mergeable HyperLogLog sketches (2^lg_k

@@ -40,51 +40,38 @@ def profile(spark, edges, **kw):
             for r in df.collect()}
 
 
-# The sample call graph: caller -> {callee: number of calls}.
-SAMPLE = {
-    "1": {"2": 3, "3": 3, "4": 2, "6": 1, "7": 5},
-    "2": {"1": 5, "4": 7, "5": 11, "6": 8},
-    "3": {"1": 3, "2": 4, "6": 4},
-    "4": {"1": 3, "2": 2, "5": 1},
-    "5": {"1": 3},
-    "6": {"2": 4, "3": 30, "5": 1},
-}
-SAMPLE_EDGES = [(a, b) for a, callees in SAMPLE.items() for b in callees]
-
-# Hand-derived (one, two, strict, mutual, overlap) for the sample.
-SAMPLE_MEASURES = {
-    "1": (5, 5, 1, 3, 4), "2": (4, 6, 2, 3, 4), "3": (3, 6, 3, 2, 3),
-    "4": (3, 6, 3, 2, 3), "5": (1, 5, 5, 0, 0), "6": (3, 4, 2, 2, 2),
-}
+# A made-up graph with one caller for each case: "p" and "q" call each other, "p" reaches "r" directly and through
+# "q", "s" calls itself, "t" calls "p" twice, "end" never calls, and everyone who calls "hub" reaches all it calls.
+CASE_EDGES = [("p", "q"), ("q", "p"), ("p", "r"), ("q", "r"), ("r", "end"), ("s", "s"), ("s", "end"), ("t", "p"), ("t", "p"),
+              *((f"in{i}", "hub") for i in range(6)), *(("hub", f"out{i}") for i in range(5)), ("hub", "in0"), ("out0", "hub")]
 
 
-def test_sample_graph(spark):
-    assert model(SAMPLE_EDGES) == SAMPLE_MEASURES
-    assert profile(spark, SAMPLE_EDGES) == SAMPLE_MEASURES
+def test_case_graph(spark):
+    expected = model(CASE_EDGES)
+    assert profile(spark, CASE_EDGES) == expected
+    assert expected["p"] == (2, 2, 1, 1, 1) and expected["t"] == (2, 2, 2, 0, 0) and expected["in3"] == (1, 6, 6, 0, 0)
 
 
-def test_sample_variants(spark):
-    edges = edge_frame(spark, SAMPLE_EDGES)
-    inner = {r[A]: tuple(r)[1:] for r in network.profile_inner(edges).collect()}
+def test_report_variants(spark):
+    edges = edge_frame(spark, CASE_EDGES)
     chained = {r[A]: tuple(r)[1:] for r in network.profile_chained(edges).collect()}
     staged = {r[A]: tuple(r)[1:] for r in network.profile_staged(edges).collect()}
-    assert inner["5"] == (1, 6, 0, 0)
-    assert chained["5"] == (1, 6, None, None)
-    assert staged["5"] == (1, 5, None, None, None)
-    assert network.two_hop_pairs(edges).count() == 32
-    assert network.split_two_hop(edges, edges).count() == 60
-    assert {r[A] for r in network.mutual_count(edges).collect()} == {"1", "2", "3", "4", "6"}
-    assert {r[A]: r.cnt_double for r in network.mutual_count_zero(edges).collect()}["5"] == 0
+    inner = {r[A]: tuple(r)[1:] for r in network.profile_inner(edges).collect()}
+    for a, (one, two, strict, mutual, overlap) in model(CASE_EDGES).items():
+        assert inner.get(a) == ((one, one + strict, mutual, overlap) if strict else None)
+        assert chained[a] == (one, one + strict if strict else None, mutual if strict and mutual else None,
+                              overlap if strict and mutual and overlap else None)
+        full = two and mutual and overlap
+        assert staged[a] == (one, two or None, one + two - overlap if full else None, mutual if two and mutual else None, overlap if full else None)
 
 
-def test_sample_seeds(spark):
-    edges = edge_frame(spark, SAMPLE_EDGES)
-    seeds = spark.createDataFrame([(2,), (4,)], "number bigint")
-    got = {tuple(r) for r in network.seed_profile(edges, seeds).collect()}
-    assert got == {("2", 4, 2, 6), ("4", 3, 3, 6)}
+def test_seed_report(spark):
+    seeds = spark.createDataFrame([(7,), (8,)], "number bigint")
+    edges = [("7", "1"), ("1", "2"), ("07", "1"), ("8", "2"), ("7\n", "1")]
+    assert {tuple(r) for r in network.seed_profile(edge_frame(spark, edges), seeds).collect()} == {("7", 1, 1, 2), ("07", 1, 1, 2)}
 
 
-# Small cases the sample misses: caller "a"'s (one, two, strict, mutual, overlap).
+# Smaller cases: caller "a"'s (one, two, strict, mutual, overlap).
 CASES = {
     "dead end": ([("a", "b")], (1, 0, 0, 0, 0)),
     "isolated pair": ([("a", "b"), ("b", "a")], (1, 0, 0, 1, 0)),
@@ -110,12 +97,13 @@ def test_leading_zero_numbers_stay_distinct(spark):
     assert sorted(r[A] for r in got) == ["0555", "555"]
 
 
-def test_hub_salting_gives_the_same_answer(spark):
-    hub_edges = ([(f"c{i}", "hub") for i in range(30)] + [("hub", f"d{j}") for j in range(20)]
-                 + [("c1", "d1"), ("d1", "c1"), ("c2", "c2")])
-    expected = model(hub_edges)
-    assert profile(spark, hub_edges, walk_budget=10) == expected
-    assert profile(spark, hub_edges, walk_budget=None) == expected
+def test_splitting_hubs_changes_no_answer(spark):
+    hubs = [e for h in range(3) for e in [*((f"c{i}", f"hub{h}") for i in range(30)), *((f"hub{h}", f"d{j}") for j in range(20 + h))]]
+    edges = hubs + [("c1", "d1"), ("d1", "c1"), ("c2", "c2")]
+    assert profile(spark, edges, walk_budget=10) == profile(spark, edges) == model(edges)
+    frame = edge_frame(spark, edges)
+    walks = lambda **kw: Counter(map(tuple, network.split_two_hop(frame, frame, **kw).collect()))
+    assert walks(walk_budget=10) == walks() == Counter((a, d) for a, b in edges for c, d in edges if b == c)
 
 
 numbers = st.sampled_from(["1", "2", "3", "4", "5", "01", "6"])
