@@ -16,12 +16,15 @@ ORIGINATING_TYPES = ("MOC", "SMSMO")
 
 # Durations are summed as exact decimals and turned into doubles once, so a
 # total does not depend on the order in which partial sums are combined.
-DURATION_DECIMAL = "decimal(38,6)"
+DURATION_DECIMAL = "decimal(38,12)"
+# What a number outside that range counts as: one of over 26 digits is this
+# many seconds, so that sums still fit, and a smaller one is the least step.
+LONGEST, SHORTEST = "100000000000000000000", "0.000000000001"
 
 # Leading white space, then an optionally signed run of digits with an
 # optional fraction: the longest leading decimal number of the text.
 _LEADING_NUMBER = r"^\s*([+-]?[0-9]+(\.[0-9]+)?)"
-_DECIMAL_TEXT = r"^[+-]?[0-9]+(\.[0-9]+)?$"
+_DECIMAL_TEXT = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
 
 
 def _col(c: str | Column) -> Column:
@@ -42,9 +45,13 @@ def duration_decimal(c: str | Column = "duration") -> Column:
     """Parsed duration as an exact decimal: 0 without a number, NULL for NULL."""
     raw = _col(c)
     number = duration_text_number(raw)
+    exact = number.try_cast(DURATION_DECIMAL)
+    signed = lambda text: F.when(number.startswith("-"), F.lit("-" + text)).otherwise(F.lit(text)).cast(DURATION_DECIMAL)
     return (F.when(raw.isNull(), F.lit(None).cast(DURATION_DECIMAL))
-            .otherwise(F.coalesce(number.try_cast(DURATION_DECIMAL),
-                                  F.lit(0).cast(DURATION_DECIMAL))))
+            .when(number == "", F.lit(0).cast(DURATION_DECIMAL))
+            .when(exact.isNull(), signed(LONGEST))
+            .when((exact == 0) & number.rlike("[1-9]"), signed(SHORTEST))
+            .otherwise(exact))
 
 
 def duration_seconds(c: str | Column = "duration") -> Column:
@@ -60,7 +67,7 @@ def duration_is_decimal(c: str | Column = "duration") -> Column:
 def charge_date(c: str | Column = "date_start_charge") -> Column:
     """Charge day: the trimmed text read as yyyyMMdd, NULL when unreadable."""
     text = F.trim(_col(c))
-    return F.when(text.rlike(r"^[0-9]{8}$"),
+    return F.when(text.rlike(r"^[0-9]{8}\z"),
                   F.try_to_date(text, "yyyyMMdd"))
 
 
@@ -73,7 +80,7 @@ def hour_value(c: str | Column = "hour_id") -> Column:
     """Hour of day from text of one or two digits, 0-23; NULL otherwise."""
     raw = _col(c)
     value = raw.try_cast("int")
-    return F.when(raw.rlike(r"^[0-9]{1,2}$") & (value <= 23), value)
+    return F.when(raw.rlike(r"^[0-9]{1,2}\z") & (value <= 23), value)
 
 
 def numeric_key(c: str | Column) -> Column:
@@ -83,7 +90,7 @@ def numeric_key(c: str | Column) -> Column:
     number against an integer seed list, so '0555' matches 555.
     """
     raw = _col(c)
-    return F.when(raw.rlike(r"^[0-9]+$"), raw.try_cast("long"))
+    return F.when(raw.rlike(r"^[0-9]+\z"), raw.try_cast("long"))
 
 
 def own_side(kind: Column, calling: Column, called: Column) -> Column:

@@ -24,7 +24,7 @@ TOKEN_PATTERN = r"[\p{L}\p{Nd}]+"
 def tokens(c: str | Column) -> Column:
     """Array of lower-cased tokens of a text; empty for NULL text."""
     col = F.col(c) if isinstance(c, str) else c
-    found = F.regexp_extract_all(F.lower(col), F.lit(TOKEN_PATTERN), F.lit(0))
+    found = F.transform(F.regexp_extract_all(col, F.lit(TOKEN_PATTERN), F.lit(0)), F.lower)
     return F.coalesce(found, F.array().cast("array<string>"))
 
 

@@ -66,9 +66,10 @@ def station_cell_mismatch(cdr: DataFrame) -> DataFrame:
 
 def number_pattern_search(cdr: DataFrame, pattern: str) -> DataFrame:
     """Called numbers matching a LIKE pattern ('%' any run, '_' one
-    character), with their leg counts over all service types."""
+    character, anything else itself), with their leg counts over all service
+    types."""
     legs = unique_legs(cdr, [CALLEE])
-    return (legs.where(F.col(CALLEE).like(pattern))
+    return (legs.where(F.col(CALLEE).like(pattern.replace("\\", "\\\\")))
             .groupBy(CALLEE).agg(_count("legs")))
 
 
@@ -197,7 +198,7 @@ def cdr_quality_report(cdr: DataFrame) -> DataFrame:
         F.count_if(~F.coalesce(kind.isin(*KNOWN_TYPES), F.lit(False))).alias("unknown_service_type"),
         F.count_if(F.col(CALLER).isNull() | F.col(CALLEE).isNull()).alias("null_number"),
         F.count_if(F.col("duration").isNotNull() & ~is_number).alias("unparsed_duration"),
-        F.count_if(is_number & (dur_text.try_cast("decimal(38,6)") < 0)).alias("negative_duration"),
+        F.count_if(is_number & (sf.duration_decimal("duration") < 0)).alias("negative_duration"),
         F.count_if(day.isNull()).alias("bad_charge_date"),
         F.count_if(sf.hour_value("hour_id").isNull()).alias("bad_hour"),
         F.count_if(F.col("hour_id").rlike(r"^0[0-9]$")).alias("padded_hour"),

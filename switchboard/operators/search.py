@@ -76,8 +76,9 @@ def ticket_search(tickets: DataFrame, query: str, k: int) -> DataFrame:
     n_docs = tickets.select("ticket_id").distinct().count()
     scored = (tf.join(F.broadcast(df), "term")
               .groupBy("ticket_id")
-              .agg(F.sum(F.col("tf") * F.log(1 + F.lit(float(n_docs)) / F.col("df"))).alias("raw")))
-    ranked = scored.select("ticket_id", F.round("raw", 9).alias("score")).where(F.col("score") > 0)
+              .agg(F.sort_array(F.collect_list(F.col("tf") * F.log(1 + F.lit(float(n_docs)) / F.col("df")))).alias("parts")))
+    # One part per query term, added in a fixed order, so equal tickets tie exactly.
+    ranked = scored.select("ticket_id", F.aggregate("parts", F.lit(0.0), lambda total, part: total + part).alias("score"))
     return ranked.orderBy(F.col("score").desc(), F.col("ticket_id").asc()).limit(k)
 
 

@@ -207,7 +207,7 @@ c AS (
     count(*) FILTER (WHERE kind IS NULL OR kind NOT IN ('MOC', 'MTC', 'SMSMO', 'SMSMT')) AS unknown_service_type,
     count(*) FILTER (WHERE calling_party_number IS NULL OR called_party_number IS NULL) AS null_number,
     count(*) FILTER (WHERE duration IS NOT NULL AND NOT is_number) AS unparsed_duration,
-    count(*) FILTER (WHERE is_number AND TRY_CAST(trim(duration) AS DECIMAL(38,6)) < 0) AS negative_duration,
+    count(*) FILTER (WHERE is_number AND TRY_CAST(trim(duration) AS DOUBLE) < 0) AS negative_duration,
     count(*) FILTER (WHERE day IS NULL) AS bad_charge_date,
     count(*) FILTER (WHERE NOT coalesce(regexp_full_match(hour_id, '[0-9]{1,2}')
                                         AND TRY_CAST(hour_id AS INT) <= 23, false)) AS bad_hour,

@@ -17,9 +17,9 @@ from switchboard.sources import read_table
 OCCURRENCES_CTE = r"""
 cols AS (
   SELECT ticket_id, 'subject' AS column_name,
-         regexp_extract_all(lower(subject), '[\p{L}\p{Nd}]+') AS toks FROM tickets
+         [lower(x) FOR x IN regexp_extract_all(subject, '[\p{L}\p{Nd}]+')] AS toks FROM tickets
   UNION ALL
-  SELECT ticket_id, 'body', regexp_extract_all(lower(body), '[\p{L}\p{Nd}]+') FROM tickets
+  SELECT ticket_id, 'body', [lower(x) FOR x IN regexp_extract_all(body, '[\p{L}\p{Nd}]+')] FROM tickets
 ),
 occ AS (
   SELECT ticket_id, column_name, unnest(toks) AS term, unnest(range(len(toks))) AS pos FROM cols
@@ -54,7 +54,7 @@ def ticket_search(spark: SparkSession, tables_dir: str, query: str = "dropped si
 
 
 TICKET_SEARCH_SQL = "WITH" + OCCURRENCES_CTE + r""",
-q AS (SELECT DISTINCT unnest(regexp_extract_all(lower('dropped signal'), '[\p{L}\p{Nd}]+')) AS term),
+q AS (SELECT DISTINCT unnest([lower(x) FOR x IN regexp_extract_all('dropped signal', '[\p{L}\p{Nd}]+')]) AS term),
 n AS (SELECT count(*) AS n FROM tickets),
 tf AS (SELECT term, ticket_id, count(*) AS tf FROM occ JOIN q USING (term) GROUP BY 1, 2),
 df AS (SELECT term, count(*) AS df FROM tf GROUP BY 1),
@@ -72,7 +72,7 @@ def ticket_phrase_search(spark: SparkSession, tables_dir: str,
 
 
 TICKET_PHRASE_SEARCH_SQL = "WITH" + OCCURRENCES_CTE + r""",
-ptoks AS (SELECT regexp_extract_all(lower('no service'), '[\p{L}\p{Nd}]+') AS toks),
+ptoks AS (SELECT [lower(x) FOR x IN regexp_extract_all('no service', '[\p{L}\p{Nd}]+')] AS toks),
 p AS (SELECT unnest(toks) AS term, unnest(range(len(toks))) AS off FROM ptoks),
 hits AS (
   SELECT o.ticket_id, o.column_name, o.pos

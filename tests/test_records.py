@@ -12,7 +12,7 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
 from switchboard import functions as sf
-from switchboard.operators import records
+from switchboard.operators import records, reports
 from switchboard.sources.tables import CDR
 
 T0 = dt.datetime(2026, 9, 1, 3, 0, 0)
@@ -177,3 +177,22 @@ def test_plans_stay_on_the_jvm(spark, sf001):
             assert bad not in plan, (job.__name__, bad)
     scan = graph.network_profile(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     assert "cnt_duration" not in scan.split("ReadSchema")[1].split("\n")[0]
+
+
+def test_raw_text_rules(spark):
+    number = "1" * 33
+    rows = [("0.0000004",), (number,), ("-" + number,), ("0.0",), ("n/a",), (None,), ("555\n",)]
+    df = spark.createDataFrame(rows, "duration string").select("duration", sf.duration_decimal("duration").alias("dur"), sf.numeric_key("duration").alias("key"))
+    got = {r.duration: r for r in df.collect()}
+    assert got["0.0000004"].dur > 0 and got[number].dur > 0 > got["-" + number].dur
+    assert got["0.0"].dur == got["n/a"].dur == 0 and got[None].dur is None
+    assert got["555\n"].key is None
+    words = spark.createDataFrame([("\u0130stanbul ABC-d1",)], "t string").select(sf.tokens("t").alias("w")).first().w
+    assert words == ["i\u0307stanbul", "abc", "d1"]
+
+
+def test_a_pattern_takes_backslashes_as_they_are(spark):
+    rows = [dict(zip(COLS, [None] * len(COLS))) | {"id": i, "called_party_number": n} for i, n in enumerate(["a\\b", "a\\bc", "ab", "axb"])]
+    legs = spark.createDataFrame([tuple(r.values()) for r in rows], CDR)
+    assert [r.called_party_number for r in reports.number_pattern_search(legs, "a\\b").collect()] == ["a\\b"]
+    assert reports.number_pattern_search(legs, "a_b").count() == 2
