@@ -1,33 +1,22 @@
-"""Streaming ingest of call legs and the tables kept current from them.
-
-Each job reads raw legs as a file stream under the declared schema and
-handles every micro-batch with ``foreachBatch``.  The state lives in
-partitioned Parquet tables, not in operator memory: a micro-batch is merged
-into the partitions (charge days) it touches, and those partitions are
-rewritten.  Together with the stream checkpoint this makes a restart
-neither lose nor repeat legs: a replayed micro-batch produces the same
-partitions.  Because stored legs never expire, a late leg -- days after its
-charge day, or after its partner leg -- still joins its day, and a
-re-delivered copy of a stored id is always recognised.
+"""Streaming ingest of call legs and the results kept current from them.
+
+Raw legs arrive as files and every micro-batch is added to an append-only store
+(:mod:`switchboard.operators.arrivals`).  The readers below state the results
+over all legs so far: a leg that comes days late joins its day and its partner
+leg, and a re-delivered copy is recognised whatever else has changed in it.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from switchboard.functions import hour_value, service_type
-from switchboard.operators import daily
+from switchboard.operators import records
+from switchboard.operators.arrivals import add_batch, arrived, store_stream
 from switchboard.operators.legs import RAW_COLUMNS, first_copies
 from switchboard.operators.maintenance import INGEST_COLUMNS, typed_legs
-from switchboard.operators.partitioned import (
-    in_partitions, merge_first_copies, overwrite_partitions, partition_values, path_exists)
-from switchboard.operators.records import same_cell_counts
 from switchboard.sources.tables import CDR
 
-CALLER, CALLEE = "calling_party_number", "called_party_number"
-
 
 def leg_stream(spark: SparkSession, source_dir: str, files_per_batch: int | None = None) -> DataFrame:
     """Raw legs arriving as Parquet files in ``source_dir``."""
@@ -37,105 +26,29 @@ def leg_stream(spark: SparkSession, source_dir: str, files_per_batch: int | None
     return reader.parquet(source_dir)
 
 
-def _start(stream: DataFrame, handler, checkpoint: str, available_now: bool,
-           name: str | None = None) -> StreamingQuery:
-    writer = (stream.writeStream.foreachBatch(handler)
-              .option("checkpointLocation", checkpoint))
-    if name:
-        writer = writer.queryName(name)
-    writer = writer.trigger(availableNow=True) if available_now else writer
-    return writer.start()
-
-
-# --- typed ingest -------------------------------------------------------------------
-
-def ingest_batch(spark: SparkSession, batch: DataFrame, table_path: str,
-                 quarantine_path: str) -> None:
-    """Append the batch's new ids to the typed table (partitioned by charge
-    day) or the quarantine.  Ids already stored in the touched days are
-    dropped, so a re-delivered copy or a replayed batch adds nothing."""
-    raw = first_copies(batch, RAW_COLUMNS)
-    accepted, quarantined = typed_legs(raw)
-    accepted = accepted.checkpoint()
-    days = partition_values(accepted, "charge_date")
-    if days:
-        if path_exists(spark, table_path):
-            seen = (spark.read.schema(accepted.schema).parquet(table_path)
-                    .where(in_partitions("charge_date", days)).select("id"))
-            accepted = accepted.join(seen, "id", "left_anti")
-        (accepted.repartitionByRange("charge_date", "id").write.mode("append")
-         .partitionBy("charge_date").parquet(table_path))
-    if path_exists(spark, quarantine_path):
-        quarantined = quarantined.join(spark.read.parquet(quarantine_path).select("id"),
-                                       "id", "left_anti")
-    quarantined.write.mode("append").parquet(quarantine_path)
-
-
-def cdr_stream_ingest(spark: SparkSession, source_dir: str, table_path: str,
-                      quarantine_path: str, checkpoint: str,
-                      available_now: bool = True) -> StreamingQuery:
-    """Continuously ingest legs into the typed table; equals the batch load."""
-    return _start(leg_stream(spark, source_dir),
-                  lambda df, _: ingest_batch(spark, df, table_path, quarantine_path),
-                  checkpoint, available_now)
-
-
-def read_ingested(spark: SparkSession, table_path: str) -> DataFrame:
-    return spark.read.parquet(table_path).select(*INGEST_COLUMNS)
-
-
-# --- per-pair call totals -------------------------------------------------------------
-
-def stream_voice_edges(spark: SparkSession, source_dir: str, root: str, checkpoint: str,
-                       available_now: bool = True) -> StreamingQuery:
-    """Keep per-day pair totals current; :func:`voice_edge_totals` reads the
-    whole-history totals."""
-    return _start(leg_stream(spark, source_dir),
-                  lambda df, _: daily.upsert_batch(spark, root, df),
-                  checkpoint, available_now)
-
-
-def voice_edge_totals(spark: SparkSession, root: str) -> DataFrame:
-    return daily.pair_totals(spark, root)
+def stream_legs(spark: SparkSession, source_dir: str, root: str, checkpoint: str,
+                available_now: bool = True) -> StreamingQuery:
+    """Keep the leg store under ``root`` current; all readers below share it."""
+    return store_stream(leg_stream(spark, source_dir), lambda batch: add_batch(spark, root, batch),
+                        checkpoint, available_now)
 
 
-# --- same-cell counts -------------------------------------------------------------------
+def read_ingested(spark: SparkSession, root: str) -> DataFrame:
+    """Typed legs of known service types, one row per id; equals the batch load."""
+    accepted, _ = typed_legs(first_copies(arrived(spark, root, CDR), RAW_COLUMNS))
+    return accepted.select(*INGEST_COLUMNS)
 
-CELL_LEG_COLUMNS = ["id", "received_at", "kind", CALLER, CALLEE, "dt_id", "hour",
-                    "calling_number_lac_new", "calling_number_ci_new",
-                    "called_number_lac_new", "called_number_ci_new"]
 
+def read_quarantine(spark: SparkSession, root: str) -> DataFrame:
+    """Raw legs of unknown service types with the reason; equals the batch quarantine."""
+    return typed_legs(first_copies(arrived(spark, root, CDR), RAW_COLUMNS))[1]
 
-def _cell_legs(batch: DataFrame) -> DataFrame:
-    return batch.select("id", "received_at", service_type("service_type").alias("kind"),
-                        CALLER, CALLEE, "dt_id", hour_value("hour_id").alias("hour"),
-                        "calling_number_lac_new", "calling_number_ci_new",
-                        "called_number_lac_new", "called_number_ci_new")
 
-
-def same_cell_batch(spark: SparkSession, root: str, batch: DataFrame) -> None:
-    """Merge a batch into the leg store (partitioned by dt_id) and recount
-    the touched dt_ids.  Matching legs share their dt_id, so a dt_id's count
-    depends on that partition only."""
-    merged, touched = merge_first_copies(spark, f"{root}/legs", _cell_legs(batch),
-                                         "id", "received_at", "dt_id", CELL_LEG_COLUMNS)
-    if touched:
-        counts = same_cell_counts(merged, "MOC", "MTC", "call_isd_cnt", by=("dt_id",))
-        overwrite_partitions(counts, f"{root}/counts", "dt_id", "calling_number_lac_new")
-
-
-def stream_same_cell_calls(spark: SparkSession, source_dir: str, root: str, checkpoint: str,
-                           available_now: bool = True) -> StreamingQuery:
-    return _start(leg_stream(spark, source_dir),
-                  lambda df, _: same_cell_batch(spark, root, df),
-                  checkpoint, available_now)
+def voice_edge_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Call totals of each pair over all legs so far."""
+    return records.voice_edges_dedup(arrived(spark, root, CDR))
 
 
 def same_cell_totals(spark: SparkSession, root: str) -> DataFrame:
     """Current same-cell call counts per calling cell."""
-    if not path_exists(spark, f"{root}/counts"):
-        return spark.createDataFrame(
-            [], "calling_number_lac_new string, calling_number_ci_new string, call_isd_cnt bigint")
-    return (spark.read.parquet(f"{root}/counts")
-            .groupBy("calling_number_lac_new", "calling_number_ci_new")
-            .agg(F.sum("call_isd_cnt").cast("long").alias("call_isd_cnt")))
+    return records.same_cell_calls(arrived(spark, root, CDR))

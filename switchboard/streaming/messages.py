@@ -1,113 +1,27 @@
-"""Streaming forms of the message-log jobs.
+"""Streaming form of the message-log jobs.
 
-The at-least-once log arrives as a file stream.  Every micro-batch is merged
-into a de-duplicated message store partitioned by sent day (the copy
-received first wins, as in batch), and the per-day results derived from it
--- session segments, retained messages, per-minute counts and deliveries --
-are recomputed for the touched days only.  Readers combine the days: a
-message arriving hours late still lands in its day and its session, and a
-restart replays at most one micro-batch, which rewrites the same partitions.
+The at-least-once log arrives as a file stream and every micro-batch is added
+to an append-only store (:mod:`switchboard.operators.arrivals`).  Any batch job
+over messages can read the store; a message that comes hours late, or again
+with another send time, has the same effect as in the batch job.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from switchboard.operators import messaging as mg
-from switchboard.operators.partitioned import merge_first_copies, overwrite_partitions, path_exists
+from switchboard.operators.arrivals import add_batch, arrived, store_stream
 from switchboard.sources.tables import MESSAGES
 
-STORE_COLUMNS = [*mg.MESSAGE_COLUMNS, "sent_day"]
 
+def stream_messages(spark: SparkSession, source_dir: str, root: str, checkpoint: str,
+                    available_now: bool = True) -> StreamingQuery:
+    """Keep the message store under ``root`` current."""
+    return store_stream(spark.readStream.schema(MESSAGES).parquet(source_dir),
+                        lambda batch: add_batch(spark, root, batch), checkpoint, available_now)
 
-def message_stream(spark: SparkSession, source_dir: str) -> DataFrame:
-    return spark.readStream.schema(MESSAGES).parquet(source_dir)
 
-
-def _per_day(merged: DataFrame, subscriptions: DataFrame | None) -> dict[str, tuple[DataFrame, str]]:
-    pubs = merged.where(F.col("kind") == "publish")
-    out = {
-        "segments": (mg.session_segments(merged.select("msg_id", "client_id", "kind", "sent_at",
-                                                       "sent_day"),
-                                         F.col("sent_day")).withColumnRenamed("chunk", "sent_day"),
-                     "client_id"),
-        "retained": (pubs.where(F.col("retain")).groupBy("sent_day", "topic")
-                     .agg(F.max_by(F.struct("msg_id", "payload", "sent_at"),
-                                   F.struct("sent_at", "msg_id")).alias("m")),
-                     "topic"),
-        "minutes": (pubs.groupBy("sent_day",
-                                 F.split_part("topic", F.lit("/"), F.lit(2)).alias("site"),
-                                 F.window("sent_at", "1 minute").start.alias("window_start"))
-                    .agg(F.count(F.lit(1)).alias("messages")),
-                    "site"),
-    }
-    if subscriptions is not None:
-        keys = pubs.select("sent_day", "msg_id",
-                           F.explode(mg.topic_prefixes(F.col("topic"))).alias("topic_filter"))
-        out["deliveries"] = (keys.join(subscriptions.select("sub_id", "subscriber", "topic_filter"),
-                                       "topic_filter")
-                             .select("sent_day", "msg_id", "sub_id", "subscriber"), "msg_id")
-    return out
-
-
-def message_batch(spark: SparkSession, root: str, batch: DataFrame,
-                  subscriptions: DataFrame | None = None) -> None:
-    """Merge one micro-batch into the store and refresh the touched days."""
-    batch = batch.withColumn("sent_day", F.to_date("sent_at"))
-    merged, days = merge_first_copies(spark, f"{root}/messages", batch, "msg_id", "received_at",
-                                      "sent_day", STORE_COLUMNS)
-    if not days:
-        return
-    for name, (df, spread) in _per_day(merged, subscriptions).items():
-        overwrite_partitions(df, f"{root}/{name}", "sent_day", spread)
-
-
-def run_message_stream(spark: SparkSession, source_dir: str, root: str, checkpoint: str,
-                       subscriptions: DataFrame | None = None,
-                       available_now: bool = True) -> StreamingQuery:
-    writer = (message_stream(spark, source_dir).writeStream
-              .foreachBatch(lambda df, _: message_batch(spark, root, df, subscriptions))
-              .option("checkpointLocation", checkpoint))
-    if available_now:
-        writer = writer.trigger(availableNow=True)
-    return writer.start()
-
-
-def _read(spark: SparkSession, root: str, name: str) -> DataFrame:
-    return spark.read.parquet(f"{root}/{name}")
-
-
-def deduplicated(spark: SparkSession, root: str) -> DataFrame:
-    return _read(spark, root, "messages").select(*mg.MESSAGE_COLUMNS)
-
-
-def sessions(spark: SparkSession, root: str) -> DataFrame:
-    return mg.stitch_sessions(_read(spark, root, "segments"))
-
-
-def heartbeat_sessions(spark: SparkSession, root: str) -> DataFrame:
-    return sessions(spark, root).select("client_id", "session_start", "last_seen", "messages")
-
-
-def abnormal_disconnects(spark: SparkSession, root: str) -> DataFrame:
-    return (sessions(spark, root)
-            .where(~F.coalesce(F.col("last_kind") == "disconnect", F.lit(False)))
-            .select("client_id", "session_start", "last_seen", "last_kind"))
-
-
-def latest_per_topic(spark: SparkSession, root: str) -> DataFrame:
-    return (_read(spark, root, "retained").groupBy("topic")
-            .agg(F.max_by("m", F.struct("m.sent_at", "m.msg_id")).alias("m"))
-            .select("topic", "m.msg_id", "m.payload", "m.sent_at"))
-
-
-def topic_minute_counts(spark: SparkSession, root: str) -> DataFrame:
-    return _read(spark, root, "minutes").select("site", "window_start", "messages")
-
-
-def topic_fanout(spark: SparkSession, root: str) -> DataFrame:
-    if not path_exists(spark, f"{root}/deliveries"):
-        return spark.createDataFrame([], "msg_id bigint, sub_id bigint, subscriber string")
-    return _read(spark, root, "deliveries").select("msg_id", "sub_id", "subscriber")
+def arrived_messages(spark: SparkSession, root: str) -> DataFrame:
+    """All messages so far, copies included: the input of the jobs in ``operators.messaging``."""
+    return arrived(spark, root, MESSAGES)

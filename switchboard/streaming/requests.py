@@ -1,23 +1,9 @@
 """Streaming form of the request outcomes.
 
-Requests and responses arrive as two file streams.  They are read as one
-tagged stream, so each micro-batch holds new rows of either side, and the
-state lives in two tables partitioned by time bucket: requests by the
-bucket they were sent in, responses by the bucket they were received in.
-
-A response can only decide a request sent at most ``horizon`` seconds
-before it was received, so a micro-batch touches the request buckets of its
-own requests plus, for each response, the buckets from ``received_at -
-horizon`` to ``received_at``.  The outcomes of exactly those buckets are
-recomputed from the stores with the batch operator and replace their
-partitions.  Nothing is expired: a response that lands before its request
-waits in the response store and is found when the request arrives, and a
-replayed micro-batch rewrites the same partitions with the same rows.
-
-Buckets are one day wide by default, like the package's other per-day
-stores.  A high-rate stream should use hour buckets (``bucket_seconds=3600``)
-so a micro-batch recomputes an hour of traffic rather than a day; on sparse
-data that only multiplies small files.
+Requests and responses arrive as two file streams, read as one stream whose
+rows name their side, and each side is added to an append-only store
+(:mod:`switchboard.operators.arrivals`).  A response that lands before its
+request waits in its store and is found when the request is there.
 """
 
 from __future__ import annotations
@@ -27,132 +13,37 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from switchboard.operators import messaging as mg
-from switchboard.operators.partitioned import (
-    in_partitions, overwrite_partitions, partition_values, path_exists)
+from switchboard.operators.arrivals import add_batch, arrived, store_stream
 from switchboard.sources.tables import REQUESTS, RESPONSES
 
-REQUEST_COLUMNS = ["request_id", "uri_path", "sent_at"]
-RESPONSE_COLUMNS = ["response_id", "request_id", "code", "received_at"]
-OUTCOME_SCHEMA = "request_id bigint, outcome string, latency_s double"
-
-BUCKET_SECONDS = 86_400
-
-
-def _bucket(ts: F.Column, shift_seconds: int = 0, bucket_seconds: int = BUCKET_SECONDS) -> F.Column:
-    micros = F.unix_micros(ts.cast("timestamp")) - F.lit(shift_seconds * 1_000_000)
-    return F.floor(micros / F.lit(bucket_seconds * 1_000_000)).cast("long")
-
 
 def exchange_stream(spark: SparkSession, requests_dir: str, responses_dir: str) -> DataFrame:
-    """Both sides as one stream with a ``side`` tag and the union of columns."""
+    """Both sides as one stream; a row holds either a request or a response."""
     req = spark.readStream.schema(REQUESTS).parquet(requests_dir)
     rsp = spark.readStream.schema(RESPONSES).parquet(responses_dir)
-    return (req.select(F.lit("request").alias("side"), *REQUEST_COLUMNS)
-            .unionByName(rsp.select(F.lit("response").alias("side"), *RESPONSE_COLUMNS),
-                         allowMissingColumns=True))
-
+    return req.select(F.struct("*").alias("request")).unionByName(
+        rsp.select(F.struct("*").alias("response")), allowMissingColumns=True)
 
-def _merge_distinct(spark: SparkSession, path: str, rows: DataFrame, part: str,
-                    spread: str) -> list:
-    """Add ``rows`` to the partitions they touch, keeping distinct rows, so
-    a replayed batch changes nothing.  Returns the touched partition values."""
-    values = partition_values(rows, part)
-    if not values:
-        return values
-    merged = rows
-    if path_exists(spark, path):
-        old = spark.read.schema(rows.schema).parquet(path).where(in_partitions(part, values))
-        merged = old.unionByName(rows)
-    overwrite_partitions(merged.distinct().checkpoint(), path, part, spread)
-    return values
 
+def add_exchanges(spark: SparkSession, root: str, batch: DataFrame) -> None:
+    for side in ("request", "response"):
+        add_batch(spark, f"{root}/{side}s", batch.where(F.col(side).isNotNull()).select(f"{side}.*"))
 
-def response_buckets_for(request_buckets: list, horizon: int,
-                         bucket_seconds: int = BUCKET_SECONDS) -> list:
-    """Response buckets that can hold a response to a request sent in one of
-    ``request_buckets``: from the bucket itself to the bucket of its last
-    microsecond plus the horizon."""
-    span = bucket_seconds * 1_000_000
-    out = set()
-    for h in request_buckets:
-        if h is None:
-            continue
-        last = (h + 1) * span - 1 + horizon * 1_000_000
-        out.update(range(h, last // span + 1))
-    return sorted(out)
 
+def stream_exchanges(spark: SparkSession, requests_dir: str, responses_dir: str, root: str, checkpoint: str,
+                     available_now: bool = True) -> StreamingQuery:
+    """Keep the stores of requests and responses under ``root`` current."""
+    return store_stream(exchange_stream(spark, requests_dir, responses_dir),
+                        lambda batch: add_exchanges(spark, root, batch), checkpoint, available_now)
 
-def outcome_batch(spark: SparkSession, root: str, batch: DataFrame, earliest: float = 2,
-                  latest: float = 120, horizon: int = 300,
-                  bucket_seconds: int = BUCKET_SECONDS) -> None:
-    """Store one micro-batch and recompute the outcomes of the buckets it touches.
 
-    The batch is read several times (touched buckets, store merges), so it
-    is cached for the call; lost cache blocks are recomputed from its files.
-    """
-    batch.persist()
-    try:
-        _outcome_batch(spark, root, batch, earliest, latest, horizon, bucket_seconds)
-    finally:
-        batch.unpersist()
-
-
-def _outcome_batch(spark: SparkSession, root: str, batch: DataFrame, earliest: float,
-                   latest: float, horizon: int, bucket_seconds: int) -> None:
-    reqs = (batch.where(F.col("side") == "request").select(*REQUEST_COLUMNS)
-            .withColumn("sent_bucket", _bucket(F.col("sent_at"), 0, bucket_seconds)))
-    rsps = (batch.where(F.col("side") == "response").select(*RESPONSE_COLUMNS)
-            .withColumn("received_bucket", _bucket(F.col("received_at"), 0, bucket_seconds)))
-    req_buckets = _merge_distinct(spark, f"{root}/requests", reqs, "sent_bucket", "request_id")
-    _merge_distinct(spark, f"{root}/responses", rsps, "received_bucket", "request_id")
-    # Request buckets a response can decide: from (received_at - horizon) to received_at.
-    reached = (rsps.where(F.col("received_at").isNotNull())
-               .select(F.explode(F.sequence(_bucket(F.col("received_at"), horizon, bucket_seconds),
-                                            F.col("received_bucket"))).alias("h"))
-               .distinct())
-    touched = sorted(set(req_buckets) | {r[0] for r in reached.collect()},
-                     key=lambda v: (v is not None, v))
-    if not touched or not path_exists(spark, f"{root}/requests"):
-        return
-    # Stores are read under the batch's schema so the buckets keep their type.
-    requests = (spark.read.schema(reqs.schema).parquet(f"{root}/requests")
-                .where(in_partitions("sent_bucket", touched)).select(*REQUEST_COLUMNS))
-    resp_buckets = response_buckets_for(touched, horizon, bucket_seconds)
-    if resp_buckets and path_exists(spark, f"{root}/responses"):
-        responses = (spark.read.schema(rsps.schema).parquet(f"{root}/responses")
-                     .where(in_partitions("received_bucket", resp_buckets))
-                     .select(*RESPONSE_COLUMNS))
-    else:
-        responses = spark.createDataFrame([], RESPONSES).select(*RESPONSE_COLUMNS)
-    outcomes = (mg.response_outcomes(requests, responses, earliest, latest, horizon,
-                                     keep=("sent_at",))
-                .withColumn("sent_bucket", _bucket(F.col("sent_at"), 0, bucket_seconds))
-                .drop("sent_at"))
-    overwrite_partitions(outcomes, f"{root}/outcomes", "sent_bucket", "request_id")
-
-
-def stream_response_outcomes(spark: SparkSession, requests_dir: str, responses_dir: str,
-                             root: str, checkpoint: str, earliest: float = 2,
-                             latest: float = 120, horizon: int = 300,
-                             bucket_seconds: int = BUCKET_SECONDS,
-                             available_now: bool = True) -> StreamingQuery:
-    """Keep the outcome of every request current as both streams arrive.
-
-    ``bucket_seconds`` is the width of the store partitions and stays fixed
-    for a state folder's life.
-    """
-    writer = (exchange_stream(spark, requests_dir, responses_dir).writeStream
-              .foreachBatch(lambda df, _: outcome_batch(spark, root, df, earliest, latest, horizon,
-                                                        bucket_seconds))
-              .option("checkpointLocation", checkpoint))
-    if available_now:
-        writer = writer.trigger(availableNow=True)
-    return writer.start()
+def current_outcomes(spark: SparkSession, root: str, earliest: float = 2, latest: float = 120,
+                     horizon: int = 300) -> DataFrame:
+    """The outcome of every request seen so far."""
+    return mg.response_outcomes(arrived(spark, f"{root}/requests", REQUESTS), arrived(spark, f"{root}/responses", RESPONSES),
+                                earliest, latest, horizon)
 
 
-def current_outcomes(spark: SparkSession, root: str) -> DataFrame:
-    """The outcome of every request seen so far."""
-    if not path_exists(spark, f"{root}/outcomes"):
-        return spark.createDataFrame([], OUTCOME_SCHEMA)
-    return (spark.read.schema(OUTCOME_SCHEMA + ", sent_bucket bigint").parquet(f"{root}/outcomes")
-            .select("request_id", "outcome", "latency_s"))
+def current_rates(spark: SparkSession, root: str, **limits) -> DataFrame:
+    """Per path and send day, requests so far and how many ended in each outcome."""
+    return mg.outcome_rates(arrived(spark, f"{root}/requests", REQUESTS), arrived(spark, f"{root}/responses", RESPONSES), **limits)

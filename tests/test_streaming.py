@@ -5,7 +5,6 @@ from __future__ import annotations
 import datetime as dt
 import os
 
-import pytest
 from pyspark.sql import functions as F
 
 from switchboard.operators import daily, maintenance, messaging, records
@@ -50,33 +49,21 @@ def rows_of(df):
 
 
 def test_call_leg_streams_equal_batch(spark, scratch_dir):
-    landing = os.path.join(scratch_dir, "landing")
+    landing, root = os.path.join(scratch_dir, "landing"), f"{scratch_dir}/legs"
     all_rows = spark.createDataFrame([r for drop in DROPS for r in drop], CDR)
 
-    def start_all():
-        class Both:
-            def awaitTermination(self):
-                for q in queries:
-                    q.awaitTermination()
-        queries = [
-            cdr_stream.cdr_stream_ingest(spark, landing, f"{scratch_dir}/legs",
-                                         f"{scratch_dir}/quarantine", f"{scratch_dir}/ck1"),
-            cdr_stream.stream_voice_edges(spark, landing, f"{scratch_dir}/edges",
-                                          f"{scratch_dir}/ck2"),
-            cdr_stream.stream_same_cell_calls(spark, landing, f"{scratch_dir}/cells",
-                                              f"{scratch_dir}/ck3"),
-        ]
-        return Both()
-
-    run_drops(spark, landing, start_all, DROPS)
+    def start():
+        return cdr_stream.stream_legs(spark, landing, root, f"{scratch_dir}/ck")
+
+    run_drops(spark, landing, start, DROPS)
     batch_path = os.path.join(scratch_dir, "batch")
     expected = maintenance.cdr_ingest(all_rows, f"{batch_path}/legs", f"{batch_path}/q")
-    got = cdr_stream.read_ingested(spark, f"{scratch_dir}/legs")
+    got = cdr_stream.read_ingested(spark, root)
     assert rows_of(got) == rows_of(expected)
-    assert sorted(r.id for r in spark.read.parquet(f"{scratch_dir}/quarantine").collect()) == [3, 7]
-    assert rows_of(cdr_stream.voice_edge_totals(spark, f"{scratch_dir}/edges")) == \
+    assert sorted(r.id for r in cdr_stream.read_quarantine(spark, root).collect()) == [3, 7]
+    assert rows_of(cdr_stream.voice_edge_totals(spark, root)) == \
         rows_of(records.voice_edges_dedup(all_rows)) == [("a", "b", 30.0, 1), ("a", "d", 12.0, 1)]
-    assert rows_of(cdr_stream.same_cell_totals(spark, f"{scratch_dir}/cells")) == \
+    assert rows_of(cdr_stream.same_cell_totals(spark, root)) == \
         rows_of(records.same_cell_calls(all_rows)) == [("L", "x", 2)]
 
 
@@ -101,18 +88,37 @@ def test_message_streams_equal_batch(spark, sf001, scratch_dir):
              messages.where(F.col("received_at") >= cuts[1])]
     for part in parts:
         part.write.mode("append").parquet(landing)
-        msg_stream.run_message_stream(spark, landing, root, f"{scratch_dir}/ck", subs).awaitTermination()
-    assert rows_of(msg_stream.deduplicated(spark, root)) == rows_of(messaging.dedup_messages(messages))
-    assert rows_of(msg_stream.heartbeat_sessions(spark, root)) == \
-        rows_of(messaging.heartbeat_sessions(messages))
-    assert rows_of(msg_stream.abnormal_disconnects(spark, root)) == \
-        rows_of(messaging.abnormal_disconnects(messages))
-    assert rows_of(msg_stream.latest_per_topic(spark, root)) == \
-        rows_of(messaging.latest_per_topic(messages))
-    assert rows_of(msg_stream.topic_minute_counts(spark, root)) == \
-        rows_of(messaging.topic_minute_counts(messages))
-    assert rows_of(msg_stream.topic_fanout(spark, root)) == \
-        rows_of(messaging.topic_fanout(messages, subs))
+        msg_stream.stream_messages(spark, landing, root, f"{scratch_dir}/ck").awaitTermination()
+    stored = msg_stream.arrived_messages(spark, root)
+    for job in (messaging.dedup_messages, messaging.heartbeat_sessions, messaging.abnormal_disconnects,
+                messaging.latest_per_topic, messaging.topic_minute_counts):
+        assert rows_of(job(stored)) == rows_of(job(messages)), job.__name__
+    assert rows_of(messaging.topic_fanout(stored, subs)) == rows_of(messaging.topic_fanout(messages, subs))
+
+
+# Made-up copies whose charge day, type or cell day changed on the way, each row in a batch of its own.
+CHANGED_COPIES = [
+    leg(1, "MOC", "a", "b"), leg(1, "MOC", "a", "b", day=None, received=T0 + dt.timedelta(days=2)),
+    leg(2, "MTC", "a", "b", day=""), leg(2, None, "a", "b", received=T0 + dt.timedelta(days=1)),
+    leg(3, "MOC", "a", "b", day=""), leg(4, "GPRS", "a", "b"),
+    leg(5, "MOC", "c", "d", received=T0 + dt.timedelta(days=1)), leg(5, "MOC", "c", "d", day="20260909 "),
+]
+
+
+def test_rows_arriving_one_by_one_equal_the_batch_jobs(spark, scratch_dir):
+    root = f"{scratch_dir}/legs"
+    assert cdr_stream.same_cell_totals(spark, root).count() == 0
+    for row in CHANGED_COPIES:
+        daily.upsert_batch(spark, root, spark.createDataFrame([row], CDR))
+    # A batch that was written but not published, as when a job dies in between, does not count.
+    spark.createDataFrame([leg(9, "MOC", "x", "y")], CDR).write.parquet(f"{root}/batch-unpublished")
+    together = spark.createDataFrame(CHANGED_COPIES, CDR)
+    path = f"{scratch_dir}/batch"
+    assert rows_of(cdr_stream.read_ingested(spark, root).selectExpr("id", "service_type", "string(charge_date) d").fillna("")) == \
+        rows_of(maintenance.cdr_ingest(together, f"{path}/legs", f"{path}/q").selectExpr("id", "service_type", "string(charge_date) d").fillna(""))
+    assert [r.id for r in cdr_stream.read_quarantine(spark, root).collect()] == [r.id for r in spark.read.parquet(f"{path}/q").collect()] == [4]
+    assert rows_of(cdr_stream.voice_edge_totals(spark, root)) == rows_of(records.voice_edges_dedup(together))
+    assert rows_of(cdr_stream.same_cell_totals(spark, root)) == rows_of(records.same_cell_calls(together))
 
 
 def _at(text):
@@ -149,14 +155,12 @@ EXCHANGE_DROPS = [
 EXCHANGE_DROPS.append(EXCHANGE_DROPS[1])
 
 
-@pytest.mark.parametrize("bucket_seconds", [3600, 86_400])
-def test_response_outcome_stream_equals_batch(spark, scratch_dir, bucket_seconds):
+def test_response_outcome_stream_equals_batch(spark, scratch_dir):
     req_dir, rsp_dir, root = f"{scratch_dir}/req", f"{scratch_dir}/rsp", f"{scratch_dir}/state"
     for reqs, rsps in EXCHANGE_DROPS:
         spark.createDataFrame(reqs, REQUESTS).write.mode("append").parquet(req_dir)
         spark.createDataFrame(rsps, RESPONSES).write.mode("append").parquet(rsp_dir)
-        req_stream.stream_response_outcomes(spark, req_dir, rsp_dir, root, f"{scratch_dir}/ck",
-                                            bucket_seconds=bucket_seconds).awaitTermination()
+        req_stream.stream_exchanges(spark, req_dir, rsp_dir, root, f"{scratch_dir}/ck").awaitTermination()
     all_reqs = spark.createDataFrame([r for d in EXCHANGE_DROPS for r in d[0]], REQUESTS)
     all_rsps = spark.createDataFrame([r for d in EXCHANGE_DROPS for r in d[1]], RESPONSES)
     got = rows_of(req_stream.current_outcomes(spark, root))
