@@ -277,7 +277,10 @@ def account_name_lookup(accounts: DataFrame, name: str) -> DataFrame:
     """Accounts whose holder name equals ``name`` ignoring case, accents and
     trailing spaces."""
     target = sf.fold_name_text(name)
-    return (accounts.where(sf.fold_name(F.col("holder_name")) == F.lit(target))
+    # Plain ASCII names fold by lower-casing alone; only the others and the matches go through Python.
+    plain = F.lower(F.rtrim("holder_name"))
+    return (accounts.where(F.col("holder_name").rlike(r"[^\x00-\x7F]") | (plain == F.lit(target)))
+            .where(sf.fold_name(F.col("holder_name")) == F.lit(target))
             .select("account_id", "holder_name"))
 
 

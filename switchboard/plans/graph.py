@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from switchboard.operators import maintenance, network, records
 from switchboard.plans.sql_common import CALL_EDGES_CTE, GRAPH_CTE, LEGS_CTE, graph_cte
 from switchboard.session import work_path
-from switchboard.sources import read_table
+from switchboard.sources import read_table, versioned
 
 
 def _edges(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -265,15 +265,12 @@ SELECT * FROM (
 WHERE rank BETWEEN 101 AND 150"""
 
 
-def _profile_from_calls(spark: SparkSession, cdr: DataFrame, job: str,
-                        where=None) -> tuple[DataFrame, str]:
-    """Write the call records' edge table once, then profile it; returns the
-    written profile read back and the job folder."""
-    root = work_path(spark, job)
-    maintenance.edge_rows(cdr, where).write.parquet(f"{root}/edges")
-    edges = spark.read.parquet(f"{root}/edges")
-    network.network_profile(edges).write.parquet(f"{root}/profile")
-    return spark.read.parquet(f"{root}/profile"), root
+def _profile_from_calls(spark: SparkSession, cdr: DataFrame, root: str, where=None) -> DataFrame:
+    """Publish the call records' edge table under ``root``, then its contact
+    profile; returns the profile read back."""
+    versioned.publish(spark, maintenance.edge_rows(cdr, where), f"{root}/edges")
+    versioned.publish(spark, network.network_profile(versioned.read_current(spark, f"{root}/edges")), f"{root}/profile")
+    return versioned.read_current(spark, f"{root}/profile")
 
 
 def sms_network_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -300,12 +297,10 @@ SELECT a AS calling_party_number, one AS cnt_one_hop, two AS cnt_two_hop_any,
 FROM measures""")
 
 
-def network_profile_from_cdr(spark: SparkSession, tables_dir: str) -> DataFrame:
+def network_profile_from_cdr(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """End to end: raw call legs to per-pair edges (written once) to the
     contact profile of every caller (written)."""
-    profile, _ = _profile_from_calls(spark, read_table(spark, tables_dir, "cdr"),
-                                     "network_profile_from_cdr")
-    return profile
+    return _profile_from_calls(spark, read_table(spark, tables_dir, "cdr"), out or work_path(spark, "network_profile_from_cdr"))
 
 
 NETWORK_PROFILE_FROM_CDR_SQL = (
@@ -319,14 +314,13 @@ FROM measures""")
 
 def rolling_network_profile(spark: SparkSession, tables_dir: str,
                             last_day: dt.date = dt.date(2026, 9, 30),
-                            days: int = 7) -> DataFrame:
+                            days: int = 7, out: str | None = None) -> DataFrame:
     """Contact profile over the charge days last_day - days + 1 to last_day,
-    rebuilt from raw call legs and written under its last day."""
+    rebuilt from call legs and published as the table of its last day."""
     first_day = last_day - dt.timedelta(days=days - 1)
     window = F.col("day").between(F.lit(first_day), F.lit(last_day))
-    profile, _ = _profile_from_calls(spark, read_table(spark, tables_dir, "cdr"),
-                                     f"rolling_profile/last_day={last_day.isoformat()}", window)
-    return profile
+    root = f"{out or work_path(spark, 'rolling_profile')}/last_day={last_day.isoformat()}"
+    return _profile_from_calls(spark, read_table(spark, tables_dir, "cdr"), root, window)
 
 
 ROLLING_NETWORK_PROFILE_SQL = (

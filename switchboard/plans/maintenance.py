@@ -24,11 +24,11 @@ def _t(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return read_table(spark, tables_dir, name)
 
 
-def cdr_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+def cdr_ingest(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """Raw call legs to a typed table partitioned by charge day, one row per
     id, unknown service types quarantined."""
-    root = work_path(spark, "cdr_ingest")
-    return mt.cdr_ingest(_t(spark, tables_dir, "cdr"), f"{root}/legs", f"{root}/quarantine")
+    root = out or work_path(spark, "cdr_ingest")
+    return mt.cdr_ingest(_t(spark, tables_dir, "cdr"), root)
 
 
 CDR_INGEST_SQL = "WITH" + LEGS_CTE + """
@@ -39,21 +39,22 @@ SELECT id, kind AS service_type, calling_party_number, called_party_number,
 FROM legs WHERE kind IN ('MOC', 'MTC', 'SMSMO', 'SMSMT')"""
 
 
-def edge_table_build(spark: SparkSession, tables_dir: str) -> DataFrame:
+def edge_table_build(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """Build, publish and read back the edge table with keys 1..n."""
-    root = work_path(spark, "edge_table")
+    root = out or work_path(spark, "edge_table")
     versioned.publish(spark, mt.edge_table_build(_t(spark, tables_dir, "cdr")), root)
     return versioned.read_current(spark, root).select(*mt.EDGE_COLUMNS)
 
 
-def edge_table_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
+def edge_table_merge(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """Upsert the call records into the current edge table as a new version.
 
-    The current table is published first (a copy of ``voice_cnt``); the
+    A table that does not exist yet starts as a copy of ``voice_cnt``; the
     merged table becomes the next version only after it is fully written,
     and the previous version stays readable."""
-    root = work_path(spark, "edge_table")
-    versioned.publish(spark, _t(spark, tables_dir, "voice_cnt"), root)
+    root = out or work_path(spark, "edge_table")
+    if versioned.current_version(spark, root) is None:
+        versioned.publish(spark, _t(spark, tables_dir, "voice_cnt"), root)
     current = versioned.read_current(spark, root)
     merged = mt.edge_table_merge(current, _t(spark, tables_dir, "cdr"))
     versioned.publish(spark, merged, root)
@@ -98,9 +99,9 @@ SELECT (SELECT coalesce(max(row_number), 0) FROM voice_cnt)
 FROM sms"""
 
 
-def update_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+def update_rows(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """Normalise plan text, published as a new version of the accounts table."""
-    root = work_path(spark, "accounts")
+    root = out or work_path(spark, "accounts")
     versioned.publish(spark, mt.normalise_plan(_t(spark, tables_dir, "accounts")), root)
     return versioned.read_current(spark, root).select(*mt.ACCOUNT_COLUMNS)
 
@@ -123,10 +124,10 @@ DELETE_ROWS_SQL = """
 SELECT * FROM accounts WHERE NOT coalesce(balance < 0 AND city = 'Arvel', false)"""
 
 
-def alter_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+def alter_table(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """Publish the accounts table under its new schema, keeping the old
     version (schema and data) readable as the backup."""
-    root = work_path(spark, "accounts")
+    root = out or work_path(spark, "accounts")
     accounts = _t(spark, tables_dir, "accounts")
     backup = versioned.publish(spark, accounts, root, label="schema1")
     versioned.publish(spark, mt.altered_accounts(spark.read.parquet(backup)), root, label="schema2")
@@ -142,15 +143,15 @@ SELECT account_id, msisdn AS number, holder_name, city, plan, balance,
 FROM accounts"""
 
 
-def apply_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+def apply_changes(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """Apply the normalised edit log to accounts; write the change log and
-    the new accounts table to a new location."""
-    root = work_path(spark, "apply_changes")
+    the new accounts table as new versions."""
+    root = out or work_path(spark, "apply_changes")
     table, log = mt.apply_changes(_t(spark, tables_dir, "accounts"),
                                   _t(spark, tables_dir, "account_edits"))
-    log.write.parquet(f"{root}/change_log")
-    table.write.parquet(f"{root}/accounts")
-    return spark.read.parquet(f"{root}/accounts").select(*mt.ACCOUNT_COLUMNS)
+    versioned.publish(spark, log, f"{root}/change_log")
+    versioned.publish(spark, table, f"{root}/accounts")
+    return versioned.read_current(spark, f"{root}/accounts").select(*mt.ACCOUNT_COLUMNS)
 
 
 def three_way_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -159,12 +160,12 @@ def three_way_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
                               _t(spark, tables_dir, "account_edits"))
 
 
-def versioned_update(spark: SparkSession, tables_dir: str) -> DataFrame:
+def versioned_update(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """Compare-and-set updates; the updated accounts are written and the
     outcome per update edit is returned."""
     outcome, updated = mt.versioned_update(_t(spark, tables_dir, "accounts"),
                                            _t(spark, tables_dir, "account_edits"))
-    root = work_path(spark, "accounts")
+    root = out or work_path(spark, "accounts")
     versioned.publish(spark, updated, root)
     return outcome
 

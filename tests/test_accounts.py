@@ -4,13 +4,17 @@ Python replay of the edit log."""
 from __future__ import annotations
 
 import datetime as dt
+import glob
 import os
 from decimal import Decimal
 
 import pandas as pd
+import pyarrow.parquet as pq
 
 from switchboard.operators import maintenance as mt
-from switchboard.sources import read_table
+from switchboard.plans import graph
+from switchboard.plans import maintenance as jobs
+from switchboard.sources import read_table, versioned
 
 FIELDS = ["holder_name", "city", "plan", "balance"]
 
@@ -204,3 +208,31 @@ def test_keys_after_follow_the_order(spark):
     df = spark.createDataFrame([(f"n{i:03d}",) for i in range(200, 0, -1)], "a string").repartition(7)
     got = [tuple(r) for r in mt.keyed_after(df, "k", 41, ["a"]).orderBy("k").collect()]
     assert got == [(f"n{i:03d}", 40 + i) for i in range(1, 201)]
+
+
+def test_outputs_are_found_by_name(spark, sf0001, scratch_dir):
+    first = jobs.edge_table_build(spark, sf0001, f"{scratch_dir}/edges").count()
+    jobs.apply_changes(spark, sf0001, f"{scratch_dir}/accounts")
+    jobs.apply_changes(spark, sf0001, f"{scratch_dir}/accounts")
+    profile = graph.rolling_network_profile(spark, sf0001, out=f"{scratch_dir}/rolling")
+    assert versioned.read_current(spark, f"{scratch_dir}/edges").count() == first
+    assert "edit_id" in versioned.read_current(spark, f"{scratch_dir}/accounts/change_log").columns
+    assert versioned.read_current(spark, f"{scratch_dir}/rolling/last_day=2026-09-30/profile").count() == profile.count()
+
+
+def test_altering_a_table_keeps_its_backup(spark, sf0001, scratch_dir):
+    jobs.alter_table(spark, sf0001, scratch_dir)
+    backup, current = (spark.read.parquet(p) for p in versioned.versions(spark, scratch_dir))
+    before = read_table(spark, sf0001, "accounts")
+    assert backup.columns == before.columns != current.columns
+    assert sorted(map(repr, backup.collect())) == sorted(map(repr, before.collect()))
+
+
+def test_clustered_files_are_sorted_and_apart(spark, sf001, scratch_dir):
+    keys = ["dt_id", "calling_party_number", "id"]
+    mt.cluster_table(read_table(spark, sf001, "cdr"), f"{scratch_dir}/clustered", keys)
+    rank = lambda row: tuple((v is not None, v or 0 if i == 2 else v or "") for i, v in enumerate(row))
+    files = [[rank(r.values()) for r in pq.read_table(f, columns=keys).to_pylist()] for f in glob.glob(f"{scratch_dir}/clustered/*.parquet")]
+    assert files and all(rows == sorted(rows) for rows in files)
+    spans = sorted((rows[0], rows[-1]) for rows in files if rows)
+    assert all(a[1] <= b[0] for a, b in zip(spans, spans[1:]))

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import math
+
+import pytest
 import os
 import re
 import unicodedata
@@ -117,7 +119,7 @@ def test_ticket_search_scores(spark):
     got = [(r.ticket_id, r.score) for r in search.ticket_search(df, "signal dropped", 10).collect()]
     n = len(TICKETS)
     # Ticket 2: "dropped" twice, "signal" twice; each term occurs in one ticket.
-    assert got == [(2, round(2 * math.log(1 + n / 1) * 2, 9))]
+    assert got == [(2, pytest.approx(2 * math.log(1 + n / 1) * 2, rel=1e-12))]
 
 
 def test_estimated_distinct_on_large_groups(spark):

@@ -7,7 +7,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from switchboard.operators import daily, maintenance, messaging, records
+from switchboard.operators import daily, maintenance, messaging, records, reports
 from switchboard.sources import read_table
 from switchboard.sources.tables import CDR, REQUESTS, RESPONSES
 from switchboard.streaming import cdr as cdr_stream
@@ -57,7 +57,7 @@ def test_call_leg_streams_equal_batch(spark, scratch_dir):
 
     run_drops(spark, landing, start, DROPS)
     batch_path = os.path.join(scratch_dir, "batch")
-    expected = maintenance.cdr_ingest(all_rows, f"{batch_path}/legs", f"{batch_path}/q")
+    expected = maintenance.cdr_ingest(all_rows, batch_path)
     got = cdr_stream.read_ingested(spark, root)
     assert rows_of(got) == rows_of(expected)
     assert sorted(r.id for r in cdr_stream.read_quarantine(spark, root).collect()) == [3, 7]
@@ -115,8 +115,8 @@ def test_rows_arriving_one_by_one_equal_the_batch_jobs(spark, scratch_dir):
     together = spark.createDataFrame(CHANGED_COPIES, CDR)
     path = f"{scratch_dir}/batch"
     assert rows_of(cdr_stream.read_ingested(spark, root).selectExpr("id", "service_type", "string(charge_date) d").fillna("")) == \
-        rows_of(maintenance.cdr_ingest(together, f"{path}/legs", f"{path}/q").selectExpr("id", "service_type", "string(charge_date) d").fillna(""))
-    assert [r.id for r in cdr_stream.read_quarantine(spark, root).collect()] == [r.id for r in spark.read.parquet(f"{path}/q").collect()] == [4]
+        rows_of(maintenance.cdr_ingest(together, path).selectExpr("id", "service_type", "string(charge_date) d").fillna(""))
+    assert [r.id for r in cdr_stream.read_quarantine(spark, root).collect()] == [r.id for r in maintenance.quarantined_legs(spark, path).collect()] == [4]
     assert rows_of(cdr_stream.voice_edge_totals(spark, root)) == rows_of(records.voice_edges_dedup(together))
     assert rows_of(cdr_stream.same_cell_totals(spark, root)) == rows_of(records.same_cell_calls(together))
 
@@ -168,3 +168,20 @@ def test_response_outcome_stream_equals_batch(spark, scratch_dir):
     assert {r[0]: r[1] for r in got} == {
         1: "late", 2: "early", 3: "reset", 4: "late", 5: "omitted", 6: "omitted",
         7: "omitted", 9: "ok", 10: "omitted", 11: "ok", 12: "late"}
+
+
+def test_reloading_a_day_leaves_the_others(spark, scratch_dir):
+    day, other = dt.date(2026, 9, 10), dt.date(2026, 9, 4)
+    legs = [leg(1, "MOC", "a", "b"), leg(2, "MTC", "a", "b"), leg(3, "MOC", "a", "b", day="20260904"), leg(4, "MOC", "a", "b", day=None)]
+    maintenance.cdr_ingest(spark.createDataFrame(legs, CDR), scratch_dir)
+    corrected = spark.createDataFrame([leg(1, "MOC", "a", "z", dur="5"), leg(3, "MOC", "wrong", "day", day="20260904")], CDR)
+    for _ in range(2):
+        table = maintenance.reload_day(corrected, scratch_dir, day)
+        assert sorted((r.id, r.called_party_number, r.charge_date) for r in table.collect() if r.charge_date) == [(1, "z", day), (3, "b", other)]
+        assert [r.id for r in table.collect() if r.charge_date is None] == [4]
+    usage = reports.monthly_usage(table, 2026, 9)
+    assert [tuple(r) for r in usage.collect()] == [("a", 2, 35.0, 0)]
+    plan = reports.daily_traffic(table, day)._jdf.queryExecution().toString()
+    assert "PartitionFilters: [isnotnull(charge_date" in plan
+    maintenance.cdr_ingest(spark.createDataFrame(legs, CDR), scratch_dir)
+    assert maintenance.ingested_legs(spark, scratch_dir).count() == 4
