@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pandas as pd
@@ -151,6 +152,12 @@ class PieceModel:
         return b"".join(map(self.spelled.__getitem__, ids.tolist())).decode("utf-8", "replace").replace(SPACE, " ")[1:]
 
 
+@cache
+def piece_model(model_file: str) -> PieceModel:
+    """The model that all tasks of a worker process share, with the words it has met."""
+    return PieceModel(model_file)
+
+
 def encode_texts(docs: DataFrame, model_file: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Encode every whole text: (id, n_ids, ids, decoded_equal).
 
@@ -159,7 +166,7 @@ def encode_texts(docs: DataFrame, model_file: str, id_col: str = "doc_id", text_
     empty texts have no ids.  Other columns are ignored, whatever their names.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = PieceModel(model_file)
+        model = piece_model(model_file)
         for batch in batches:
             for start in range(0, len(batch), 1000):
                 part = batch.slice(start, 1000)

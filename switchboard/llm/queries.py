@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from switchboard.llm import exact_dedup, language, mixing, packed_ids, pieces, shards, simhash, url_rules, vectors, warc
-from switchboard.llm.word_tokens import WordEncoder
+from switchboard.llm.word_tokens import word_encoder
 from switchboard.session import table_path
 
 SHARDS = 16
@@ -90,7 +90,7 @@ def archive_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def pack_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the token ids of all documents into packed files and list what is read back for each document."""
     path = tokenizer_file(WORD_TOKENIZER)
-    files = packed_ids.write_ids(_read(spark, tables_dir, "documents"), lambda: WordEncoder(path).encode, END_ID)
+    files = packed_ids.write_ids(_read(spark, tables_dir, "documents"), lambda: word_encoder(path).encode, END_ID)
     found = packed_ids.read_ids(files, lambda ids: zlib.crc32(ids.astype("<u4").tobytes()), "long")
     return found.select(F.col("id").alias("doc_id"), "start", F.col("n_ids").alias("n_tokens"), F.col("digest").alias("ids_crc32"))
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import unicodedata
+from functools import cache
 
 import numpy as np
 from tokenizers import Tokenizer
@@ -70,3 +71,9 @@ class WordEncoder:
             self.words, self.older = {}, self.words
         known, learn = self.words.get, self.encode_word
         return np.frombuffer(b"".join([known(w) or learn(w) for w in text.split()]), np.uint32)
+
+
+@cache
+def word_encoder(tokenizer_file: str) -> WordEncoder:
+    """The encoder that all tasks of a worker process share, with the words it has met."""
+    return WordEncoder(tokenizer_file)
