@@ -3,13 +3,12 @@
 from __future__ import annotations
 
 import math
-
-import pytest
 import os
 import re
 import unicodedata
 
 import pandas as pd
+import pytest
 from pyspark.sql import functions as F
 
 from switchboard.functions import fold_name_text
