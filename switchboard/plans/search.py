@@ -30,11 +30,11 @@ def _tickets(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "tickets")
 
 
-def ticket_postings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Build and write the term index (partitioned by term bucket) and the
+def ticket_postings(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
+    """Build and write the term index (sorted by term and ticket) and the
     per-ticket token counts; return the index read back."""
     tickets = _tickets(spark, tables_dir)
-    root = work_path(spark, "ticket_index")
+    root = out or work_path(spark, "ticket_index")
     search.write_index(search.ticket_postings(tickets), search.token_counts(tickets), root)
     return (spark.read.parquet(f"{root}/postings")
             .select("term", "ticket_id", "column_name", "tf",
@@ -48,8 +48,11 @@ FROM occ GROUP BY 1, 2, 3"""
 
 
 def ticket_search(spark: SparkSession, tables_dir: str, query: str = "dropped signal",
-                  k: int = 10) -> DataFrame:
-    """Best k tickets for a word query by tf-idf."""
+                  k: int = 10, index: str | None = None) -> DataFrame:
+    """Best k tickets for a word query by tf-idf, from a written index if its folder is given."""
+    if index:
+        postings, counts = search.read_index(spark, index)
+        return search.ticket_search(counts, query, k, postings)
     return search.ticket_search(_tickets(spark, tables_dir), query, k)
 
 
@@ -66,8 +69,11 @@ SELECT ticket_id, score FROM s WHERE score > 0 ORDER BY score DESC, ticket_id LI
 
 
 def ticket_phrase_search(spark: SparkSession, tables_dir: str,
-                         phrase: str = "no service") -> DataFrame:
+                         phrase: str = "no service", index: str | None = None) -> DataFrame:
     """Tickets containing a phrase as adjacent words, with hit counts."""
+    if index:
+        postings, counts = search.read_index(spark, index)
+        return search.ticket_phrase_search(counts, phrase, postings)
     return search.ticket_phrase_search(_tickets(spark, tables_dir), phrase)
 
 

@@ -132,3 +132,14 @@ def test_estimated_distinct_on_large_groups(spark):
         assert abs(got[g] - n) <= 0.02 * n
         if n <= 50:
             assert got[g] == n
+
+
+def test_searches_read_only_their_terms_of_a_written_index(spark, sf0001, scratch_dir):
+    tickets = read_table(spark, sf0001, "tickets")
+    search.write_index(search.ticket_postings(tickets), search.token_counts(tickets), scratch_dir)
+    postings, counts = search.read_index(spark, scratch_dir)
+    rows = lambda df: sorted(map(tuple, df.collect()))
+    found = search.ticket_search(counts, "dropped signal", 10, postings)
+    assert rows(found) == rows(search.ticket_search(tickets, "dropped signal", 10)) != []
+    assert "PushedFilters: [In(term, [dropped,signal])" in found._jdf.queryExecution().toString()
+    assert rows(search.ticket_phrase_search(counts, "no service no", postings)) == rows(search.ticket_phrase_search(tickets, "no service no"))
