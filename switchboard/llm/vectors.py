@@ -127,6 +127,15 @@ def _nearest_pivots(unit: np.ndarray, pivots: np.ndarray, overlap: int) -> np.nd
     return np.sort(np.argpartition(-likeness, count - 1, axis=1)[:, :count], axis=1)
 
 
+def _apart(unit: np.ndarray, most_alike: float = 0.9) -> np.ndarray:
+    """Leave out pivots that are nearly equal to an earlier one, so that a group of copies has one nearest pivot."""
+    kept: list[int] = []
+    for i, likeness in enumerate(unit):
+        if not kept or (unit[kept] @ likeness).max() < most_alike:
+            kept.append(i)
+    return unit[kept]
+
+
 def _cluster(classes: DataFrame, overlap: int, cluster_rows: int, most_pivots: int) -> DataFrame:
     """Give each vector the numbers of its nearest pivots among those of its label.
 
@@ -138,7 +147,7 @@ def _cluster(classes: DataFrame, overlap: int, cluster_rows: int, most_pivots: i
     total = max(1, classes.count())
     every = max(cluster_rows, total // most_pivots)
     drawn = classes.join(sizes.where(F.col("rows") > every), ["label", "dim"]).where(F.pmod(F.xxhash64("id"), F.lit(every)) == 0)
-    pivots = {key: _unit(group["embedding"]) for key, group in drawn.select("label", "dim", "id", "embedding").orderBy("id").toPandas().groupby(["label", "dim"])}
+    pivots = {key: _apart(_unit(group["embedding"])) for key, group in drawn.select("label", "dim", "id", "embedding").orderBy("id").toPandas().groupby(["label", "dim"])}
     held = classes.sparkSession.sparkContext.broadcast(pivots)
 
     def assign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -211,7 +220,7 @@ def _search_shard(group: pd.DataFrame, least: float) -> pd.DataFrame:
     return pd.DataFrame({"id": ids, "n_links": n_links, "root": ids[root]})
 
 
-def find_links(classes: DataFrame, least: float, overlap: int, cluster_rows: int = 1000, shard_rows: int = 4000, most_pivots: int = 10_000) -> DataFrame:
+def find_links(classes: DataFrame, least: float, overlap: int, cluster_rows: int = 400, shard_rows: int = 2000, most_pivots: int = 10_000) -> DataFrame:
     """For each distinct vector (id, n_links, root): how many others are linked, and one with which it is connected, per shard."""
     shards = materialize(_deal(_cluster(classes, overlap, cluster_rows, most_pivots), shard_rows), "vector-shards")
     graph = (shards.groupBy("shard").applyInPandas(_build_shard, "id long, neighbours array<long>")
