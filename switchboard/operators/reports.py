@@ -20,7 +20,6 @@ from switchboard.operators.records import same_cell_calls, same_cell_sms
 CALLER, CALLEE = "calling_party_number", "called_party_number"
 
 
-
 def _count(name: str):
     return F.count(F.lit(1)).alias(name)
 
@@ -98,16 +97,24 @@ def monthly_usage(cdr: DataFrame, year: int, month: int) -> DataFrame:
 
 def subscriber_activity(cdr: DataFrame) -> DataFrame:
     """Per calling number: legs, legs with a duration, distinct callees,
-    active charge days and voice seconds of originating calls."""
+    active charge days and voice seconds of originating calls.
+
+    Legs are first rolled up per callee and day, so the distinct counts see
+    one row for each instead of every leg.
+    """
     legs = unique_legs(cdr, ["service_type", CALLER, CALLEE, "duration", "date_start_charge"])
     voice = (F.col("kind") == "MOC") & (F.col("dur") > 0)
-    return (legs.where(F.col(CALLER).isNotNull())
-            .groupBy(CALLER)
-            .agg(_count("legs"),
-                 F.count("duration").alias("legs_with_duration"),
+    daily = (legs.where(F.col(CALLER).isNotNull())
+             .groupBy(CALLER, CALLEE, "day")
+             .agg(_count("n"), F.count("duration").alias("n_duration"),
+                  F.sum(F.when(voice, F.col("dur"))).alias("secs")))
+    zero_dec = F.lit(0).cast(sf.cleaning.DURATION_DECIMAL)
+    return (daily.groupBy(CALLER)
+            .agg(F.sum("n").alias("legs"),
+                 F.sum("n_duration").alias("legs_with_duration"),
                  F.count_distinct(CALLEE).alias("distinct_callees"),
                  F.count_distinct("day").alias("active_days"),
-                 _positive_seconds(voice).alias("voice_seconds")))
+                 F.coalesce(F.sum("secs"), zero_dec).cast("double").alias("voice_seconds")))
 
 
 def cell_hour_grid(cells: DataFrame, cdr: DataFrame) -> DataFrame:

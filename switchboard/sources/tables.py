@@ -100,6 +100,12 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(tables_dir, name))
 
 
-def read_path(spark: SparkSession, path: str, name: str) -> DataFrame:
-    """Read files at ``path`` under the declared schema of table ``name``."""
-    return spark.read.schema(SCHEMAS[name]).parquet(path)
+def read_path(spark: SparkSession, path: str, name: str, file_format: str = "parquet",
+              **options: str) -> DataFrame:
+    r"""Read files at ``path`` under the declared schema of table ``name``.
+
+    ``file_format`` and ``options`` are those of Spark's reader, for example
+    ``"csv", header="true", nullValue=r"\N"``.  For CSV, ``nullValue`` keeps
+    quoted empty texts apart from missing ones; without it both are NULL.
+    """
+    return spark.read.schema(SCHEMAS[name]).format(file_format).options(**options).load(path)

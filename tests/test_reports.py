@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from switchboard.functions import fold_name_text
 from switchboard.operators import messaging, reports, search
-from switchboard.sources import read_table
+from switchboard.sources import SCHEMAS, read_path, read_table
 
 
 def test_approx_cell_daily_callers_error_bounds(spark, sf001):
@@ -143,3 +143,13 @@ def test_searches_read_only_their_terms_of_a_written_index(spark, sf0001, scratc
     assert rows(found) == rows(search.ticket_search(tickets, "dropped signal", 10)) != []
     assert "PushedFilters: [In(term, [dropped,signal])" in found._jdf.queryExecution().toString()
     assert rows(search.ticket_phrase_search(counts, "no service no", postings)) == rows(search.ticket_phrase_search(tickets, "no service no"))
+
+
+def test_call_legs_from_csv_files(spark, scratch_dir):
+    # Made up for the test: a leg with a padded type, an empty duration and no cells.
+    with open(os.path.join(scratch_dir, "legs.csv"), "w", encoding="utf-8") as out:
+        out.write(",".join(SCHEMAS["cdr"].names) + "\n")
+        out.write('7, moc,0551,552,"",20260910 ,08,,,20260910,,,,,2026-09-10T08:00:00\n')
+    row = read_path(spark, scratch_dir, "cdr", "csv", header="true", nullValue=r"\N").first()
+    assert (row.id, row.service_type, row.calling_party_number, row.duration) == (7, " moc", "0551", "")
+    assert row.date_start_charge == "20260910 " and row.calling_number_bts is None and row.received_at.hour == 8
