@@ -111,12 +111,14 @@ def learn_profiles(docs: DataFrame, text_col: str, lang_col: str, id_col: str, s
 
     The rows are those with the smallest hashes of their ids, so the choice is
     the same in every run.  Rows without a text or a language teach nothing.
+    The row counts of the languages are broadcast, as they are fewer than the
+    profiles that are returned; so only the drawn texts leave the scan.
     """
     known = docs.select(F.col(text_col).alias("text"), F.col(lang_col).alias("lang"), F.xxhash64(id_col).alias("draw")).where(
         "text IS NOT NULL AND lang IS NOT NULL")
     per_language = known.groupBy("lang").agg(F.count("*").alias("rows"))
     share = F.lit(float(rows_per_language)) / F.col("rows")
-    drawn = known.join(per_language, "lang").where((F.col("draw") / 2.0**64 + 0.5) < share)
+    drawn = known.join(F.broadcast(per_language), "lang").where((F.col("draw") / 2.0**64 + 0.5) < share)
     counts = drawn.select("lang", "text").mapInPandas(_partial_counts, "lang string, gram long, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n"))
     ranked = counts.withColumn("rank", F.row_number().over(W.partitionBy("lang").orderBy(F.desc("n"), "gram"))).where(F.col("rank") <= size)
     profiles: dict[str, list[int]] = {}
