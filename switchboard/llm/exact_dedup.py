@@ -18,6 +18,11 @@ def text_digest(text: Column) -> Column:
     return F.sha2(F.encode(one_spaced, "UTF-8"), 256)
 
 
+def row_key(id_: Column, digest: Column) -> Column:
+    """One string for the id and the text of a row; the id may be null."""
+    return F.concat(digest, F.lit(":"), F.coalesce(id_.cast("string"), F.lit("")))
+
+
 def frequent_items(batches: Iterator[pd.DataFrame], counters: int) -> Iterator[pd.DataFrame]:
     """Misra-Gries summary of one partition: at most ``counters`` values with lower bounds of their counts.
 
@@ -64,7 +69,6 @@ def drop_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
     Rows that repeat the id and text of a row that stays are dropped as well.
     """
-    row_key = lambda id_, digest: F.concat(digest, F.lit(":"), F.coalesce(id_.cast("string"), F.lit("")))
     stay = (duplicate_groups(docs, id_col, text_col).where("kept")
             .select(row_key(F.col("id"), F.col("digest")).alias("row_key")).distinct())
     rows = docs.select(F.struct("*").alias("doc"), row_key(F.col(id_col), text_digest(F.col(text_col))).alias("row_key"))

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from switchboard.llm.components import connected_components
+from switchboard.llm.exact_dedup import row_key, text_digest
 from switchboard.llm.storage import materialize
 
 LOWER_CASE = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"abcdefghijklmnopqrstuvwxyz")
@@ -170,6 +171,16 @@ def _pattern_groups(codes: DataFrame, most_bits: int, largest: int) -> DataFrame
         open_ = materialize(rows.join(large, ["mask", "pattern"]).select("id", "code", "mask"), "large-groups")
 
 
+def _components(prints: DataFrame, most_bits: int, largest: int = 4096) -> DataFrame:
+    """For each distinct fingerprint (code, component): the component is one of the fingerprints linked with it, the same for all of them."""
+    codes = materialize(prints.select("code").distinct(), "distinct-fingerprints")
+    groups = _pattern_groups(codes.withColumn("id", F.col("code")), most_bits, largest)
+    links = (groups.select("mask", "pattern", "code", "id").repartition("mask", "pattern").sortWithinPartitions("mask", "pattern")
+             .mapInPandas(lambda batches: _link_groups(batches, most_bits), "a long, b long"))
+    roots = connected_components(links)
+    return codes.join(roots, codes["code"] == roots["node"], "left").select("code", F.coalesce("root", "code").alias("component"))
+
+
 def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, most_bits: int = 2, id_col: str = "doc_id",
                           text_col: str = "text", largest: int = 4096) -> DataFrame:
     """Group documents whose fingerprints are linked, directly or through others.
@@ -198,9 +209,14 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, most_bits: in
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, most_bits: int = 2, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One document of each group, that with the smallest id, with all its columns.
 
-    Rows without an id stay where no other document is in their group.
+    A row without an id stays only where no row of its group has one.  Of rows
+    that share the smallest id, or have none, that with the smallest digest of
+    its text stays.
     """
-    groups = near_duplicate_groups(docs, shingle_words, most_bits, id_col, text_col)
-    dropped = groups.where("NOT id <=> component_id").select(F.col("id").alias("dropped_id")).distinct()
-    rows = docs.select(F.struct("*").alias("doc"), F.col(id_col).alias("row_id"))
-    return rows.join(dropped, F.expr("row_id <=> dropped_id"), "left_anti").select("doc.*")
+    text = F.col(text_col)
+    prints = materialize(docs.select(F.col(id_col).alias("id"), text_digest(text).alias("digest"), fingerprint(text, shingle_words).alias("code")), "fingerprints")
+    first = F.min(F.struct(F.col("id").isNull().alias("no_id"), "id", "digest")).alias("first")
+    stay = (prints.groupBy("code").agg(first).join(_components(prints, most_bits), "code").groupBy("component").agg(F.min("first").alias("first"))
+            .select(row_key(F.col("first.id"), F.col("first.digest")).alias("row_key")))
+    rows = docs.select(F.struct("*").alias("doc"), row_key(F.col(id_col), text_digest(text)).alias("row_key"))
+    return rows.join(stay, "row_key", "left_semi").dropDuplicates(["row_key"]).select("doc.*")

@@ -76,6 +76,20 @@ def test_near_groups_of_odd_documents(odd_docs, odd_rows, no_docs):
     assert simhash.drop_near_duplicates(odd_docs).columns == odd_docs.columns
 
 
+def test_one_document_of_each_near_group_stays(spark, odd_docs, odd_rows):
+    # Made-up texts: equal and different ones without an id, and different ones that share an id.
+    rows = odd_rows + [(i, t, "en", None, 0, 0, None) for i, t in [
+        (None, odd_rows[4][1]), (None, "clean and alone"), (None, "another lone text"), (None, "another  lone text"),
+        (7, "a text of its own"), (900, odd_rows[5][1]), (900, "shares its id only"), (901, "said twice"), (901, "said twice")]]
+    codes = [plain_simhash(r[1]) for r in rows]
+    groups = defaultdict(list)
+    for i, first in components(codes, range(len(rows)), 2).items():
+        groups[first].append((rows[i][0] is None, rows[i][0] or 0, digest(rows[i][1])))
+    want = Counter((None if no_id else i, d) for no_id, i, d in map(min, groups.values()))
+    got = simhash.drop_near_duplicates(spark.createDataFrame(rows, odd_docs.schema)).collect()
+    assert Counter((r.doc_id, digest(r.text)) for r in got) == want
+
+
 @pytest.mark.parametrize("largest", [4, 64])
 def test_dense_fingerprints_split_into_small_groups_lose_no_link(spark, largest):
     rng = random.Random(3)
