@@ -16,8 +16,13 @@ from switchboard.session import table_path
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents in which no language can be told: null and empty texts and those without a letter."""
+    """Drop documents in which no language can be told: null and empty texts and those without a letter.
+
+    If no document names its language, none can be learned, and the same documents are dropped.
+    """
     profiles = language.learn_profiles(docs, "text", "lang", "doc_id")
+    if not profiles.languages:
+        return docs.where(language.has_letter(F.col("text")))
     judged = docs.select(F.struct("*").alias("doc"), language.predicted_language(profiles, F.col("text")).alias("found"))
     return judged.where(F.col("found.lang") != language.UNKNOWN).select("doc.*")
 

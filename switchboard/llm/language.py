@@ -127,6 +127,15 @@ def learn_profiles(docs: DataFrame, text_col: str, lang_col: str, id_col: str, s
     return RankProfiles(profiles, size)
 
 
+def has_letter(text: Column) -> Column:
+    """Whether a text has a letter; false for null."""
+    @F.pandas_udf("boolean")
+    def find(texts: pd.Series) -> pd.Series:
+        return pd.Series([any(map(str.isalpha, t or "")) for t in texts], dtype=bool)
+
+    return find(text)
+
+
 def predicted_language(profiles: RankProfiles, text: Column) -> Column:
     """A struct (lang, score) for each text.
 

@@ -14,6 +14,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from switchboard.llm import exact_dedup, language, mixing, shards, simhash
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -132,6 +133,14 @@ def test_language_of_odd_documents(odd_docs, no_docs):
     assert nothing.predict("some words") == ("und", 0.0)
 
 
+def test_documents_stay_where_no_language_is_named(spark, odd_docs, odd_rows):
+    want = Counter((r[0], r[1]) for r in odd_rows if re.search("[a-zA-Z]", r[1] or ""))
+    for docs in (odd_docs, odd_docs.withColumn("lang", F.lit(None).cast("string"))):
+        left = corpus_pipeline.keep_known_languages(spark, docs, "")
+        assert left.columns == docs.columns
+        assert Counter((r.doc_id, r.text) for r in left.collect()) == want
+
+
 def test_a_text_counted_in_pieces_has_the_same_grams(monkeypatch):
     text = "one two three\nfour five " * 50
     whole = language.gram_counts(text)
