@@ -81,9 +81,9 @@ def land(chance: np.ndarray, size: np.ndarray) -> np.ndarray:
     return p
 
 
-def _settle(rows: DataFrame, last: bool) -> DataFrame:
+def _settle(rows: DataFrame, last: bool, ties: list[str]) -> DataFrame:
     def run(group: pd.DataFrame) -> pd.DataFrame:
-        group = group.sort_values(["order", "size"], kind="stable")
+        group = group.sort_values(["order", "size", *ties], kind="stable")
         draws = np.random.default_rng([int(group["block"].iloc[0]), len(group), int(group["size"].sum())])
         chance, size = group["chance"].to_numpy(float), group["size"].to_numpy(float)
         chance = flight(chance, size, draws.random)
@@ -109,8 +109,16 @@ def draw_mixture(docs: DataFrame, weights: list[float], total_share: float = 1.5
     texts count as empty and null sources form one source; rows that repeat an
     id are drawn one by one.
     """
-    rows = materialize(docs.select(F.col(id_col).alias("id"), F.col(source_col).cast("string").alias("source"),
-                                   count_words(F.col(text_col)).alias("size")), "mixture-sizes")
+    return _draw(_sizes(docs, F.col(id_col), F.col(text_col), F.col(source_col)), weights, total_share, most, block_rows)
+
+
+def _sizes(docs: DataFrame, id_: Column, text: Column, source: Column, *others: Column) -> DataFrame:
+    return docs.select(id_.alias("id"), source.cast("string").alias("source"), count_words(text).alias("size"), *others)
+
+
+def _draw(sizes: DataFrame, weights: list[float], total_share: float = 1.5, most: int = 2, block_rows: int = 5_000) -> DataFrame:
+    """The draw over (id, source, size); further columns order rows of equal id and size, and are returned last."""
+    rows, others = materialize(sizes, "mixture-sizes"), sizes.columns[3:]
     totals = rows.groupBy("source").agg(F.sum("size").alias("source_size"), F.count("*").alias("source_rows"))
     targets = source_targets(totals.select("source", "source_size"), weights, total_share, most)
     sources = materialize(
@@ -122,12 +130,12 @@ def draw_mixture(docs: DataFrame, weights: list[float], total_share: float = 1.5
     undecided = (rows.join(named, F.expr("source <=> name"))
                  .select("id", "source", "size", "source_size", "target", "whole",
                          F.greatest(F.col("ratio") - F.col("whole"), F.lit(0.0)).alias("chance"), order.alias("order"),
-                         F.pmod(order, F.ceil(F.col("source_rows") / block_rows)).alias("block")))
+                         F.pmod(order, F.ceil(F.col("source_rows") / block_rows)).alias("block"), *others))
     blocks = -(-(sources.agg(F.max("source_rows")).first()[0] or 0) // block_rows)
     decided = None
     while True:
         last = blocks <= 1
-        settled = materialize(_settle(undecided, last), "mixture")
+        settled = materialize(_settle(undecided, last, others), "mixture")
         is_open = F.col("chance").between(SETTLED, 1 - SETTLED)
         done = settled.where(~is_open)
         decided = done if decided is None else decided.unionByName(done)
@@ -135,16 +143,18 @@ def draw_mixture(docs: DataFrame, weights: list[float], total_share: float = 1.5
             break
         blocks = -(-blocks // (block_rows // 2))
         undecided = settled.where(is_open).withColumn("block", F.floor(F.col("block") / (block_rows // 2)))
-    return decided.select("id", "size", "source", "source_size", "target", (F.col("whole") + F.round("chance")).cast("int").alias("copies"))
+    return decided.select("id", "size", "source", "source_size", "target", (F.col("whole") + F.round("chance")).cast("int").alias("copies"), *others)
 
 
-def mix_documents(docs: DataFrame, weights: list[float], id_col: str = "doc_id", **options) -> DataFrame:
+def mix_documents(docs: DataFrame, weights: list[float], id_col: str = "doc_id", text_col: str = "text", source_col: str = "source",
+                  **options) -> DataFrame:
     """The mixture itself: each document as many times as it was drawn, with all its columns.
 
-    Rows that repeat one id all get the largest number of copies drawn for it.
+    Documents are numbered and written before the draw, so those without an id
+    and those that share one each get their own number of copies.
     """
-    drawn = (draw_mixture(docs, weights, id_col=id_col, **options).where("copies > 0")
-             .groupBy(F.col("id").alias("drawn_id")).agg(F.max("copies").alias("copies")))
-    rows = docs.select(F.struct("*").alias("doc"), F.col(id_col).alias("row_id"))
-    return (rows.join(drawn, F.expr("row_id <=> drawn_id"))
-            .select("doc", F.explode(F.sequence(F.lit(1), "copies"))).select("doc.*"))
+    numbered = materialize(docs.select(F.struct("*").alias("doc"), F.monotonically_increasing_id().alias("row")), "mixture-documents")
+    doc = F.col("doc")
+    sizes = _sizes(numbered, doc[id_col], doc[text_col], doc[source_col], F.xxhash64(doc[text_col]).alias("text_hash"), F.col("row"))
+    drawn = _draw(sizes, weights, **options).where("copies > 0").select("row", "copies")
+    return numbered.join(drawn, "row").select("doc", F.explode(F.sequence(F.lit(1), "copies"))).select("doc.*")

@@ -184,6 +184,18 @@ def test_mixture_meets_its_targets(odd_docs, odd_rows, no_docs, block_rows):
     assert mixing.draw_mixture(no_docs, [5, 2, 1]).count() == 0
 
 
+def test_each_document_enters_the_mixture_as_often_as_drawn(spark, odd_docs, odd_rows):
+    # Made-up documents, most without an id or with a shared one.
+    rows = odd_rows + [(None if i % 2 else 5, f"some {'more ' * (i % 9)}words {i}", "en", f"s{i % 3}", 0, 0, None) for i in range(90)]
+    docs = spark.createDataFrame(rows, odd_docs.schema)
+    want = Counter()
+    for r in mixing.draw_mixture(docs, [5, 2, 1]).collect():
+        want[r.id, r.size, r.source] += r.copies
+    mixed = mixing.mix_documents(docs, [5, 2, 1]).collect()
+    assert Counter((r.doc_id, len(WORD.findall(r.text or "")), r.source) for r in mixed) == +want
+    assert Counter(mixed) == Counter(mixing.mix_documents(docs.repartition(5), [5, 2, 1]).collect())
+
+
 def test_flight_keeps_both_totals():
     rng = np.random.default_rng(5)
     chance, size = np.full(500, 0.37), rng.integers(0, 900, 500).astype(float)
