@@ -189,20 +189,16 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, most_bits: in
     Returns (id, fingerprint, component_id) with one row per input row; the
     fingerprint is a long, component_id the smallest id that can be reached.
 
-    Documents with one fingerprint are reduced to their smallest id before any
-    search, so copies cost nothing there.  Null texts count as empty; texts
-    without words have fingerprint 0 and are linked like others.  A null id
-    gets the component of its fingerprint; if no document in it has an id, that
-    is null.  Rows that repeat an id are judged by their own texts.
+    Each distinct fingerprint is searched for once, so copies cost nothing
+    there.  Null texts count as empty; texts without words have fingerprint 0
+    and are linked like others.  Documents without an id link others as well;
+    if no document of a component has an id, its component_id is null.  Rows
+    that repeat an id are judged by their own texts.
     """
     prints = materialize(docs.select(F.col(id_col).alias("id"), fingerprint(F.col(text_col), shingle_words).alias("code")), "fingerprints")
-    codes = materialize(prints.groupBy("code").agg(F.min("id").alias("id")), "distinct-fingerprints")
-    groups = _pattern_groups(codes.where("id IS NOT NULL"), most_bits, largest)
-    links = (groups.select("mask", "pattern", "code", "id").repartition("mask", "pattern").sortWithinPartitions("mask", "pattern")
-             .mapInPandas(lambda batches: _link_groups(batches, most_bits), "a long, b long"))
-    roots = connected_components(links)
-    named = (codes.join(roots, codes["id"] == roots["node"], "left")
-             .select("code", F.coalesce("root", "id").alias("component_id")))
+    members = materialize(prints.groupBy("code").agg(F.min("id").alias("id")).join(_components(prints, most_bits, largest), "code"), "components")
+    smallest = materialize(members.groupBy("component").agg(F.min("id").alias("component_id")), "smallest-ids")
+    named = members.join(smallest, "component").select("code", "component_id")
     return prints.join(named, "code").select("id", F.col("code").alias("fingerprint"), "component_id")
 
 

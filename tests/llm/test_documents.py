@@ -77,6 +77,22 @@ def test_near_groups_of_odd_documents(odd_docs, odd_rows, no_docs):
     assert simhash.drop_near_duplicates(odd_docs).columns == odd_docs.columns
 
 
+def test_documents_without_an_id_link_others(spark):
+    rng = random.Random(11)
+    # Made-up texts, each one word away from the one before; the outer two are linked only through the middle one.
+    while True:
+        words = [f"w{rng.randrange(10**6)}" for _ in range(400)]
+        texts = [" ".join(words[:399 - k]) for k in range(0, 9)]
+        codes = [plain_simhash(t) for t in texts]
+        chains = [c for c in combinations(range(9), 3) if (codes[c[0]] ^ codes[c[2]]).bit_count() > 2
+                  and all(0 < (codes[a] ^ codes[b]).bit_count() <= 2 for a, b in (c[:2], c[1:]))]
+        if chains:
+            break
+    first, middle, last = (texts[i] for i in chains[0])
+    df = spark.createDataFrame([(8, first), (None, middle), (5, last)], "doc_id long, text string")
+    assert {(r.id, r.component_id) for r in simhash.near_duplicate_groups(df).collect()} == {(8, 5), (None, 5), (5, 5)}
+
+
 def test_one_document_of_each_near_group_stays(spark, odd_docs, odd_rows):
     # Made-up texts: equal and different ones without an id, and different ones that share an id.
     rows = odd_rows + [(i, t, "en", None, 0, 0, None) for i, t in [
