@@ -19,6 +19,8 @@ DEGREE, ALPHA = 24, 2.0
 BEAM = 32
 #: Rows compared at a time.
 BLOCK = 512
+#: Links of a vector up to which its group counts as small in the audit.
+FEW_LINKS = 10
 
 
 def _unit(vectors: pd.Series) -> np.ndarray:
@@ -229,12 +231,17 @@ def find_links(classes: DataFrame, least: float, overlap: int, cluster_rows: int
         lambda group: _search_shard(group, least), "id long, n_links long, root long"), "vector-links")
 
 
-def audit_recall(classes: DataFrame, found: DataFrame, least: float, queries: int = 256) -> float:
-    """The share of true links that were found, for about ``queries`` vectors compared with all others of their label."""
+def audit_recall(classes: DataFrame, found: DataFrame, least: float, queries: int = 1024) -> tuple[float, float]:
+    """How much was found for about ``queries`` vectors, compared with all others of their label.
+
+    Returns the recall overall and that of vectors with few links, each the mean
+    over the vectors that have links.  The first is the share of all true links
+    if that is smaller, so that neither large nor small groups hide a loss.
+    """
     every = max(1, classes.count() // queries)
     drawn = classes.where(F.pmod(F.xxhash64("id", F.lit("audit")), F.lit(every)) == 0).limit(4 * queries).toPandas()
     if drawn.empty:
-        return 1.0
+        return 1.0, 1.0
     held = classes.sparkSession.sparkContext.broadcast({k: (g["id"].to_numpy(), _unit(g["embedding"])) for k, g in drawn.groupby(["label", "dim"])})
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -247,19 +254,23 @@ def audit_recall(classes: DataFrame, found: DataFrame, least: float, queries: in
 
     true = classes.mapInPandas(compare, "id long, n long").groupBy("id").agg(F.sum("n").alias("n"))
     links = found.groupBy("id").agg(F.sum("n_links").alias("n_links"))
-    hit, all_ = true.join(links, "id").agg(F.sum(F.least("n", "n_links")), F.sum("n")).first()
-    return 1.0 if not all_ else hit / all_
+    hit = F.least("n", "n_links")
+    by_link, by_vector, small = true.where("n > 0").join(links, "id").agg(
+        F.sum(hit) / F.sum("n"), F.avg(hit / F.col("n")), F.avg(F.when(F.col("n") <= FEW_LINKS, hit / F.col("n")))).first()
+    return (1.0 if by_link is None else min(by_link, by_vector)), (1.0 if small is None else small)
 
 
 def near_duplicate_vectors(vectors: DataFrame, least: float = 0.98, id_col: str = "vec_id", vector_col: str = "embedding",
                            label_col: str = "label", least_recall: float = 0.95) -> DataFrame:
     """Link vectors of one label whose cosine is at least ``least``.
 
-    Returns (id, n_links, component_id, recall) with one row per input row:
-    the number of other vectors linked directly, the smallest id that can be
-    reached by links, and the share of true links found in an audit by brute
-    force.  If the audit finds less than ``least_recall``, the search is
-    repeated with vectors in twice as many cluster shards.
+    Returns (id, n_links, component_id, recall, small_recall) with one row per
+    input row: the number of other vectors linked directly, the smallest id that
+    can be reached by links, and the recall in an audit by brute force, overall
+    and in small groups.  A search stays within a shard, so two vectors that
+    share no cluster are not compared.  If the audit finds less than
+    ``least_recall`` in either, the search is repeated with vectors in twice as
+    many cluster shards, until they are in all of their label.
 
     Vectors that are null, empty or zero, hold null or non-finite components or
     have no label link with nothing; so do vectors of different lengths.  Equal
@@ -271,11 +282,11 @@ def near_duplicate_vectors(vectors: DataFrame, least: float = 0.98, id_col: str
     rows = materialize(rows.withColumn("usable", usable), "vectors")
     classes = materialize(rows.where("usable").groupBy("label", "embedding").agg(F.min("id").alias("id"), F.count("*").alias("copies"))
                           .withColumn("dim", F.size("embedding")), "distinct-vectors")
-    overlap = 2
+    overlap, most_clusters = 2, classes.count()
     while True:
         found = find_links(classes, least, overlap)
-        recall = audit_recall(classes, found, least)
-        if recall >= least_recall or overlap >= 16:
+        recall, small_recall = audit_recall(classes, found, least)
+        if min(recall, small_recall) >= least_recall or overlap >= most_clusters:
             break
         overlap *= 2
     roots = connected_components(found.where("id <> root").select("id", "root"))
@@ -284,4 +295,4 @@ def near_duplicate_vectors(vectors: DataFrame, least: float = 0.98, id_col: str
              .select("label", "embedding", (F.col("n_links") + F.col("copies") - 1).alias("n_links"), F.coalesce("root", "id").alias("component_id")))
     linked = rows.where("usable").join(named, ["label", "embedding"]).select("id", "n_links", "component_id")
     alone = rows.where("NOT usable").select("id", F.lit(0).cast("long").alias("n_links"), F.col("id").alias("component_id"))
-    return linked.unionByName(alone).withColumn("recall", F.lit(recall))
+    return linked.unionByName(alone).withColumns({"recall": F.lit(recall), "small_recall": F.lit(small_recall)})

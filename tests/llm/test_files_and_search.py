@@ -10,6 +10,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from switchboard.llm import packed_ids, pieces, url_rules, vectors, warc
@@ -182,3 +183,22 @@ def test_vector_links_match_brute_force(spark, shard_rows, monkeypatch):
     assert sum(r.n_links for r in got.values()) >= 0.95 * true
     assert all(r.component_id <= r.id for r in got.values()) and got[1000].component_id == got[0].component_id
     assert vectors.near_duplicate_vectors(df.limit(0)).count() == 0
+
+
+def test_a_large_group_does_not_hide_lost_pairs(spark, monkeypatch):
+    rng = np.random.default_rng(8)
+    centres = rng.normal(size=(11, 16))
+    made = [centres[0] + rng.normal(size=16) * 0.01 for _ in range(150)] + [c + rng.normal(size=16) * 0.01 for c in centres[1:] for _ in range(2)]
+    df = spark.createDataFrame([(i, v.tolist(), 0) for i, v in enumerate(made)], "vec_id long, embedding array<double>, label int")
+    find = vectors.find_links
+
+    def lose_pairs(classes, least, overlap):
+        """A search that finds the pairs only when vectors are in 32 clusters."""
+        found = find(classes, least, overlap)
+        lost = (found["id"] >= 150) & (overlap < 32)
+        return found.select("id", F.when(lost, 0).otherwise(found["n_links"]).alias("n_links"), F.when(lost, found["id"]).otherwise(found["root"]).alias("root"))
+
+    monkeypatch.setattr(vectors, "find_links", lose_pairs)
+    got = {r.id: r for r in vectors.near_duplicate_vectors(df).collect()}
+    assert all(got[i].n_links == 1 and got[i].component_id == i - i % 2 for i in range(150, 170))
+    assert got[0].small_recall == 1.0
