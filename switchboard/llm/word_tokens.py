@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import json
+import string
 import unicodedata
+from array import array
 from functools import cache
 
 import numpy as np
@@ -11,7 +13,8 @@ from tokenizers import Tokenizer
 
 #: Characters that ``str.split`` takes for white space and the tokenizer does not.
 SEPARATORS = "\x1c\x1d\x1e\x1f"
-SIDE_MARKS = ".,;:!?"
+#: Marks that never join the letters before them in one token.
+SIDE_MARKS = string.punctuation
 
 
 def _byte_alphabet() -> dict[int, str]:
@@ -25,8 +28,9 @@ class WordEncoder:
     """Encodes texts word by word with a BPE tokenizer whose words never span white space.
 
     The ids equal those of encoding the whole text.  Words that were met are
-    kept; of the rare ones only the last ``most_words`` or so, so memory stays
-    bounded however many words a corpus has.
+    kept, and so are their stems: ``Word``, ``word,`` and ``word`` are
+    tokenised once.  Of the rare ones only the last ``most_words`` or so stay,
+    so memory stays bounded however many words a corpus has.
     """
 
     def __init__(self, tokenizer_file: str, most_words: int = 300_000):
@@ -38,21 +42,26 @@ class WordEncoder:
         self.model, self.alphabet = self.tokenizer.model, _byte_alphabet()
         self.words: dict[str, bytes] = {}
         self.older: dict[str, bytes] = {}
+        self.stems: dict[str, bytes] = {}
 
     def _ids(self, text: str) -> bytes:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, np.uint32).tobytes()
+        return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+
+    def _stem(self, stem: str) -> bytes:
+        """The ids of lower-case letters: one unit of the tokenizer, so its normalisation and splitting can be skipped."""
+        found = self.stems.get(stem)
+        if found is None:
+            units = stem if stem.isascii() else unicodedata.normalize("NFC", stem).encode().decode("latin-1").translate(self.alphabet)
+            self.stems[stem] = found = array("I", [t.id for t in self.model.tokenize(units)]).tobytes()
+        return found
 
     def _learn(self, word: str) -> bytes:
-        # Letters form one unit of the tokenizer, so plain words can skip its normalisation and splitting.
         core = word.rstrip(SIDE_MARKS)
         plain = core.lower()
-        if core and plain.isalpha() and core.isalpha() and max(core) < "Ͱ":
-            units = unicodedata.normalize("NFC", plain) if not plain.isascii() else plain
-            if not units.isascii():
-                units = units.encode().decode("latin-1").translate(self.alphabet)
-            ids = np.array([t.id for t in self.model.tokenize(units)], np.uint32).tobytes()
-            return ids + self.encode_word(word[len(core):]) if len(core) < len(word) else ids
-        return self._ids(word)
+        if not plain.isalpha() or not core.isascii() and max(core) >= "Ͱ":
+            return self._ids(word)
+        stem = self._stem(plain)
+        return stem + self.encode_word(word[len(core):]) if len(core) < len(word) else stem
 
     def encode_word(self, word: str) -> bytes:
         found = self.words.get(word)
@@ -69,6 +78,8 @@ class WordEncoder:
             return np.frombuffer(self._ids(text), np.uint32)
         if len(self.words) > self.most_words:
             self.words, self.older = {}, self.words
+        if len(self.stems) > self.most_words:
+            self.stems = {}
         known, learn = self.words.get, self.encode_word
         return np.frombuffer(b"".join([known(w) or learn(w) for w in text.split()]), np.uint32)
 
