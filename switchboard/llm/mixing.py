@@ -13,6 +13,7 @@ from collections.abc import Callable
 
 import numpy as np
 import pandas as pd
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
@@ -146,15 +147,32 @@ def _draw(sizes: DataFrame, weights: list[float], total_share: float = 1.5, most
     return decided.select("id", "size", "source", "source_size", "target", (F.col("whole") + F.round("chance")).cast("int").alias("copies"), *others)
 
 
+def _with_place(docs: DataFrame) -> DataFrame:
+    """``docs`` as (doc, file, place), where file and place name one row and are the same at every read.
+
+    Rows read from files are named by their place there.  Others, and rows that
+    a join or an array has multiplied, are written once to give them a place.
+    """
+    def placed(rows: DataFrame, doc: Column) -> DataFrame:
+        return rows.select(doc.alias("doc"), F.xxhash64("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("place"))
+
+    try:
+        stored = placed(docs, F.struct("*"))
+        if stored.groupBy("file", "place").count().where("count > 1").isEmpty():
+            return stored
+    except AnalysisException:
+        pass
+    return placed(materialize(docs.select(F.struct("*").alias("doc")), "mixture-documents"), F.col("doc"))
+
+
 def mix_documents(docs: DataFrame, weights: list[float], id_col: str = "doc_id", text_col: str = "text", source_col: str = "source",
                   **options) -> DataFrame:
     """The mixture itself: each document as many times as it was drawn, with all its columns.
 
-    Documents are numbered and written before the draw, so those without an id
-    and those that share one each get their own number of copies.
+    Documents are told apart by their place in their files, so those without an
+    id and those that share one each get their own number of copies.
     """
-    numbered = materialize(docs.select(F.struct("*").alias("doc"), F.monotonically_increasing_id().alias("row")), "mixture-documents")
-    doc = F.col("doc")
-    sizes = _sizes(numbered, doc[id_col], doc[text_col], doc[source_col], F.xxhash64(doc[text_col]).alias("text_hash"), F.col("row"))
-    drawn = _draw(sizes, weights, **options).where("copies > 0").select("row", "copies")
-    return numbered.join(drawn, "row").select("doc", F.explode(F.sequence(F.lit(1), "copies"))).select("doc.*")
+    rows, doc = _with_place(docs), F.col("doc")
+    sizes = _sizes(rows, doc[id_col], doc[text_col], doc[source_col], F.xxhash64(doc[text_col]).alias("text_hash"), F.col("file"), F.col("place"))
+    drawn = _draw(sizes, weights, **options).where("copies > 0").select("file", "place", "copies")
+    return rows.join(drawn, ["file", "place"]).select("doc", F.explode(F.sequence(F.lit(1), "copies"))).select("doc.*")

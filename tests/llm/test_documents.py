@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from switchboard.llm import exact_dedup, language, mixing, shards, simhash
+from switchboard.session import work_path
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -210,6 +211,15 @@ def test_each_document_enters_the_mixture_as_often_as_drawn(spark, odd_docs, odd
     mixed = mixing.mix_documents(docs, [5, 2, 1]).collect()
     assert Counter((r.doc_id, len(WORD.findall(r.text or "")), r.source) for r in mixed) == +want
     assert Counter(mixed) == Counter(mixing.mix_documents(docs.repartition(5), [5, 2, 1]).collect())
+    # Read from files, and with every row multiplied after the read.
+    path = work_path(spark, "mixture-test")
+    docs.repartition(3).write.parquet(path)
+    stored = spark.read.parquet(path)
+    assert Counter(mixed) == Counter(mixing.mix_documents(stored, [5, 2, 1]).collect())
+    twice = stored.crossJoin(spark.range(2).select(F.col("id").alias("copy")))
+    again = mixing.mix_documents(twice, [5, 2, 1])
+    want = sum(r.size * r.copies for r in mixing.draw_mixture(twice, [5, 2, 1]).collect())
+    assert sum(len(WORD.findall(r.text or "")) for r in again.collect()) == want
 
 
 def test_flight_keeps_both_totals():
