@@ -8,7 +8,7 @@ import zlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from switchboard.llm import exact_dedup, language, mixing, packed_ids, pieces, shards, simhash, url_rules, vectors, warc
+from switchboard.llm import exact_dedup, infill, language, mixing, packed_ids, pieces, shards, simhash, url_rules, vectors, warc
 from switchboard.llm.word_tokens import word_encoder
 from switchboard.session import table_path
 
@@ -99,3 +99,11 @@ def encode_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The SentencePiece ids of every document, and whether decoding them gives its text back."""
     encoded = pieces.encode_texts(_read(spark, tables_dir, "documents"), tokenizer_file(PIECE_MODEL))
     return encoded.withColumnRenamed("id", "doc_id")
+
+
+def fill_in_middle(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Turn every document into a fill-in-the-middle example, and check that it gives its text back."""
+    examples = infill.fill_in_middle(_read(spark, tables_dir, "documents"))
+    digest = lambda text: F.sha2(F.encode(text, "UTF-8"), 256)
+    return examples.select(F.col("id").alias("doc_id"), F.col("lines").alias("n"), "form", "prefix_chars", "middle_chars",
+                           digest(F.col("output")).alias("output_sha256"), digest(infill.original_text(F.col("form"), F.col("output"))).alias("restored_sha256"))
