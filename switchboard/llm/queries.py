@@ -8,7 +8,7 @@ import zlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from switchboard.llm import exact_dedup, infill, language, mixing, packed_ids, pieces, shards, simhash, url_rules, vectors, warc
+from switchboard.llm import exact_dedup, infill, language, mixing, packed_ids, pieces, shards, simhash, toxicity, url_rules, vectors, warc
 from switchboard.llm.word_tokens import word_encoder
 from switchboard.session import table_path
 
@@ -18,6 +18,7 @@ SOURCE_WEIGHTS, MIXTURE_SHARE, MOST_COPIES = [5, 2, 1], 1.5, 2
 URL_RULES = [("org", "/", "allow"), ("example.org", "/es/", "block"), ("example.org", "/en/1", "block"),
              ("com", "/fr/", "allow"), ("com", "/de/", "block")]
 NEAR_VECTORS = 0.98
+TOXIC = 0.7
 #: Files in the folder that the environment variable TOKENIZER_DIR names, and the id that ends a document.
 WORD_TOKENIZER, PIECE_MODEL, END_ID = "word_bpe_49k.json", "piece_bpe_32k.model", 1
 
@@ -107,3 +108,13 @@ def fill_in_middle(spark: SparkSession, tables_dir: str) -> DataFrame:
     digest = lambda text: F.sha2(F.encode(text, "UTF-8"), 256)
     return examples.select(F.col("id").alias("doc_id"), F.col("lines").alias("n"), "form", "prefix_chars", "middle_chars",
                            digest(F.col("output")).alias("output_sha256"), digest(infill.original_text(F.col("form"), F.col("output"))).alias("restored_sha256"))
+
+
+def score_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Score the toxicity of every document; the labels of a third of the documents are held out of the training."""
+    docs = _read(spark, tables_dir, "documents")
+    held_out = F.pmod(F.crc32(F.encode(F.col("doc_id").cast("string"), "UTF-8")), F.lit(3)) == 1
+    labels = _read(spark, tables_dir, "labels").where(~held_out).select("doc_id", "toxic")
+    model = toxicity.learn_toxicity(docs.select("doc_id", "text").join(labels, "doc_id"))
+    return (docs.select("doc_id", held_out.alias("held_out"), toxicity.toxicity(model, F.col("text")).alias("score"))
+            .withColumn("predicted", (F.col("score") >= TOXIC).cast("int")))
