@@ -109,12 +109,14 @@ def learn_profiles(docs: DataFrame, text_col: str, lang_col: str, id_col: str, s
                    rows_per_language: int = 5000) -> RankProfiles:
     """Learn the profile of every language from about ``rows_per_language`` of its rows.
 
-    The rows are those with the smallest hashes of their ids, so the choice is
+    The rows are those with the smallest hashes of their ids, or of their texts
+    where they have no id, so the choice is
     the same in every run.  Rows without a text or a language teach nothing.
     The row counts of the languages are broadcast, as they are fewer than the
     profiles that are returned; so only the drawn texts leave the scan.
     """
-    known = docs.select(F.col(text_col).alias("text"), F.col(lang_col).alias("lang"), F.xxhash64(id_col).alias("draw")).where(
+    draw = F.when(F.col(id_col).isNull(), F.xxhash64(text_col)).otherwise(F.xxhash64(id_col))
+    known = docs.select(F.col(text_col).alias("text"), F.col(lang_col).alias("lang"), draw.alias("draw")).where(
         "text IS NOT NULL AND lang IS NOT NULL")
     per_language = known.groupBy("lang").agg(F.count("*").alias("rows"))
     share = F.lit(float(rows_per_language)) / F.col("rows")

@@ -161,6 +161,10 @@ def learn_toxicity(labelled: DataFrame, text_col: str = "text", label_col: str =
     """
     draw = F.xxhash64(id_col, text_col)
     label = F.col(label_col).cast("int")
+    # Rows with a hash too high to be drawn stay out of the ranking, however many there are.
+    rows_of = dict(labelled.where(label.isin(0, 1)).groupBy(label.alias("label")).count().collect())
+    share = [F.when(label == k, F.lit(2.0 * rows_per_label / n)) for k, n in rows_of.items()] or [F.lit(0.0)]
+    labelled = labelled.where(draw / 2.0**64 + 0.5 < F.coalesce(*share))
     place = F.row_number().over(W.partitionBy("label").orderBy("draw"))
     rows = (labelled.where(label.isin(0, 1)).select(label.alias("label"), draw.alias("draw"), F.col(text_col).alias("text"))
             .withColumn("place", place).where(F.col("place") <= rows_per_label))

@@ -150,6 +150,12 @@ def test_language_of_odd_documents(odd_docs, no_docs):
     assert nothing.predict("some words") == ("und", 0.0)
 
 
+def test_documents_without_an_id_teach_their_language(spark):
+    # Made-up texts, more than are drawn.
+    docs = spark.range(3000).select(F.lit(None).cast("long").alias("doc_id"), F.concat(F.lit("the word "), "id").alias("text"), F.lit("en").alias("lang"))
+    assert language.learn_profiles(docs, "text", "lang", "doc_id", rows_per_language=500).predict("the word")[0] == "en"
+
+
 def test_documents_stay_where_no_language_is_named(spark, odd_docs, odd_rows):
     want = Counter((r[0], r[1]) for r in odd_rows if re.search("[a-zA-Z]", r[1] or ""))
     for docs in (odd_docs, odd_docs.withColumn("lang", F.lit(None).cast("string"))):
