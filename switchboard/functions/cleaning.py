@@ -14,12 +14,9 @@ SMS_TYPES = ("SMSMO", "SMSMT")
 KNOWN_TYPES = VOICE_TYPES + SMS_TYPES
 ORIGINATING_TYPES = ("MOC", "SMSMO")
 
-# Durations are summed as exact decimals and turned into doubles once, so a
-# total does not depend on the order in which partial sums are combined.
-DURATION_DECIMAL = "decimal(38,12)"
-# What a number outside that range counts as: one of over 26 digits is this
-# many seconds, so that sums still fit, and a smaller one is the least step.
-LONGEST, SHORTEST = "100000000000000000000", "0.000000000001"
+# Durations below LARGEST_EXACT are summed in this type, so that a total does
+# not depend on the order in which partial sums are combined.
+DURATION_DECIMAL, LARGEST_EXACT = "decimal(38,12)", 1e15
 
 # Leading white space, then an optionally signed run of digits with an
 # optional fraction: the longest leading decimal number of the text.
@@ -41,22 +38,23 @@ def duration_text_number(c: str | Column = "duration") -> Column:
     return F.regexp_extract(_col(c), _LEADING_NUMBER, 1)
 
 
-def duration_decimal(c: str | Column = "duration") -> Column:
-    """Parsed duration as an exact decimal: 0 without a number, NULL for NULL."""
+def duration_seconds(c: str | Column = "duration") -> Column:
+    """Parsed duration as a double: 0 without a number, NULL for NULL."""
     raw = _col(c)
     number = duration_text_number(raw)
-    exact = number.try_cast(DURATION_DECIMAL)
-    signed = lambda text: F.when(number.startswith("-"), F.lit("-" + text)).otherwise(F.lit(text)).cast(DURATION_DECIMAL)
-    return (F.when(raw.isNull(), F.lit(None).cast(DURATION_DECIMAL))
-            .when(number == "", F.lit(0).cast(DURATION_DECIMAL))
-            .when(exact.isNull(), signed(LONGEST))
-            .when((exact == 0) & number.rlike("[1-9]"), signed(SHORTEST))
-            .otherwise(exact))
+    return F.when(raw.isNull(), F.lit(None).cast("double")).when(number == "", F.lit(0.0)).otherwise(number.cast("double"))
 
 
-def duration_seconds(c: str | Column = "duration") -> Column:
-    """Parsed duration as a double: 0 without a number, NULL for NULL."""
-    return duration_decimal(c).cast("double")
+def exact_seconds(seconds: Column) -> Column:
+    """Seconds as the decimal they were read from; NULL where that type cannot hold them."""
+    exact = F.when(F.abs(seconds) < LARGEST_EXACT, seconds.cast(DURATION_DECIMAL))
+    return F.when(exact.cast("double") == seconds, exact)
+
+
+def total_seconds(seconds: Column) -> Column:
+    """Sum of durations as a double, 0 for none: exact where every duration is an ordinary decimal."""
+    exact = exact_seconds(seconds)
+    return F.when(F.count(exact) == F.count(seconds), F.coalesce(F.sum(exact), F.lit(0).cast(DURATION_DECIMAL)).cast("double")).otherwise(F.sum(seconds))
 
 
 def duration_is_decimal(c: str | Column = "duration") -> Column:

@@ -41,8 +41,8 @@ def first_copies(cdr: DataFrame, columns: Iterable[str] = RAW_COLUMNS,
 def unique_legs(cdr: DataFrame, columns: Iterable[str] = RAW_COLUMNS) -> DataFrame:
     """First copies of each id with the typed helper columns added.
 
-    Adds ``kind`` (normalised service type), ``dur`` (parsed duration as an
-    exact decimal), ``day`` (charge date) and ``hour`` when their source
+    Adds ``kind`` (normalised service type), ``dur`` (parsed duration in
+    seconds), ``day`` (charge date) and ``hour`` when their source
     columns are requested.
 
     ``cdr`` may also be the ingested table (:func:`.maintenance.ingested_legs`),
@@ -53,14 +53,14 @@ def unique_legs(cdr: DataFrame, columns: Iterable[str] = RAW_COLUMNS) -> DataFra
     if "charge_date" in cdr.columns:
         return cdr.select(
             "id", "received_at", *(c for c in cols if c in cdr.columns and c != "service_type"), F.col("service_type").alias("kind"),
-            F.col("duration_s").cast(sf.cleaning.DURATION_DECIMAL).alias("dur"), F.col("charge_date").alias("day"), "hour",
+            F.col("duration_s").alias("dur"), F.col("charge_date").alias("day"), "hour",
             F.date_format("charge_date", "yyyyMMdd").alias("date_start_charge"))
     legs = first_copies(cdr, cols)
     extra = {}
     if "service_type" in cols:
         extra["kind"] = sf.service_type("service_type")
     if "duration" in cols:
-        extra["dur"] = sf.duration_decimal("duration")
+        extra["dur"] = sf.duration_seconds("duration")
     if "date_start_charge" in cols:
         extra["day"] = sf.charge_date("date_start_charge")
     if "hour_id" in cols:

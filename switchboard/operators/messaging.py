@@ -201,3 +201,24 @@ def outcome_rates(requests: DataFrame, responses: DataFrame, earliest: float = 2
     return (o.groupBy("uri_path", F.to_date("sent_at").alias("sent_day"))
             .agg(F.count(F.lit(1)).alias("requests"),
                  *[F.count_if(F.col("outcome") == k).alias(k) for k in OUTCOMES]))
+
+
+def device_availability(messages: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
+    """Per client and clock hour: seconds online, sessions and dropped
+    connections, for every hour from its first message to its last.
+
+    Sessions are split at full hours.  The empty hours come from each client's
+    first and last hour alone, so no message is read twice.
+    """
+    found = sessions(messages, gap_seconds)
+    hour, one_hour = lambda c: F.date_trunc("hour", c).cast("timestamp_ntz"), F.expr("INTERVAL '1' HOUR")
+    hours_between = lambda first, last: F.explode(F.sequence(hour(first), hour(last), one_hour)).alias("hour_start")
+    split = found.select("client_id", "session_start", "last_seen", "last_kind", hours_between("session_start", "last_seen"))
+    online = F.timestamp_diff("MICROSECOND", F.greatest("session_start", "hour_start"), F.least(F.col("last_seen"), F.col("hour_start") + one_hour))
+    dropped = ~F.coalesce(F.col("last_kind") == "disconnect", F.lit(False)) & (hour("last_seen") == F.col("hour_start"))
+    no = F.lit(0).cast("long")
+    used = split.select("client_id", "hour_start", online.alias("online"), F.lit(1).alias("session"), F.when(dropped, 1).otherwise(0).alias("dropped"))
+    empty = (found.groupBy("client_id").agg(F.min("session_start").alias("first"), F.max("last_seen").alias("last"))
+             .select("client_id", hours_between("first", "last"), no.alias("online"), F.lit(0).alias("session"), F.lit(0).alias("dropped")))
+    return (used.unionByName(empty).groupBy("client_id", "hour_start")
+            .agg((F.sum("online") / 1_000_000.0).alias("online_s"), F.sum("session").alias("sessions"), F.sum("dropped").alias("dropped")))

@@ -10,14 +10,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from switchboard.functions import SMS_TYPES, VOICE_TYPES
+from switchboard.functions import SMS_TYPES, VOICE_TYPES, total_seconds
 from switchboard.operators.legs import unique_legs
 
 CALLER, CALLEE = "calling_party_number", "called_party_number"
 
 
 def _totals(df: DataFrame, keys: list[str]) -> DataFrame:
-    return df.groupBy(*keys).agg(F.sum("dur").alias("_dur"),
+    return df.groupBy(*keys).agg(total_seconds(F.col("dur")).alias("cnt_duration"),
                                  F.count(F.lit(1)).alias("cnt_call"))
 
 
@@ -28,10 +28,7 @@ def voice_edges(cdr: DataFrame) -> DataFrame:
     legs = unique_legs(cdr, ["service_type", CALLER, CALLEE, "duration"])
     per_type = _totals(legs.where(F.col("kind").isin(*VOICE_TYPES) & (F.col("dur") > 0)),
                        [CALLER, CALLEE, "kind"])
-    return (per_type.select(CALLER, CALLEE,
-                            F.col("_dur").cast("double").alias("cnt_duration"),
-                            "cnt_call")
-            .distinct())
+    return per_type.select(CALLER, CALLEE, "cnt_duration", "cnt_call").distinct()
 
 
 def collapsed_voice_legs(cdr: DataFrame, where: F.Column | None = None) -> DataFrame:
@@ -56,9 +53,7 @@ def collapsed_voice_legs(cdr: DataFrame, where: F.Column | None = None) -> DataF
 def voice_edges_dedup(cdr: DataFrame) -> DataFrame:
     """One row per pair: total duration and number of distinct calls."""
     calls = collapsed_voice_legs(cdr)
-    return (_totals(calls, [CALLER, CALLEE])
-            .select(CALLER, CALLEE, F.col("_dur").cast("double").alias("cnt_duration"),
-                    "cnt_call"))
+    return _totals(calls, [CALLER, CALLEE])
 
 
 def sms_edges(cdr: DataFrame) -> DataFrame:

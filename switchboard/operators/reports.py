@@ -25,8 +25,7 @@ def _count(name: str):
 
 
 def _positive_seconds(condition) -> F.Column:
-    return F.coalesce(F.sum(F.when(condition, F.col("dur"))),
-                      F.lit(0).cast(sf.cleaning.DURATION_DECIMAL)).cast("double")
+    return sf.total_seconds(F.when(condition, F.col("dur")))
 
 
 def missing_cell_counts(cdr: DataFrame) -> DataFrame:
@@ -107,14 +106,13 @@ def subscriber_activity(cdr: DataFrame) -> DataFrame:
     daily = (legs.where(F.col(CALLER).isNotNull())
              .groupBy(CALLER, CALLEE, "day")
              .agg(_count("n"), F.count("duration").alias("n_duration"),
-                  F.sum(F.when(voice, F.col("dur"))).alias("secs")))
-    zero_dec = F.lit(0).cast(sf.cleaning.DURATION_DECIMAL)
+                  _positive_seconds(voice).alias("secs")))
     return (daily.groupBy(CALLER)
             .agg(F.sum("n").alias("legs"),
                  F.sum("n_duration").alias("legs_with_duration"),
                  F.count_distinct(CALLEE).alias("distinct_callees"),
                  F.count_distinct("day").alias("active_days"),
-                 F.coalesce(F.sum("secs"), zero_dec).cast("double").alias("voice_seconds")))
+                 sf.total_seconds(F.col("secs")).alias("voice_seconds")))
 
 
 def cell_hour_grid(cells: DataFrame, cdr: DataFrame) -> DataFrame:
@@ -174,18 +172,17 @@ def ticket_call_context(tickets: DataFrame, cdr: DataFrame, days: int = 7) -> Da
              .groupBy(CALLER, "day")
              .agg(_count("n"),
                   F.count_if(dur.isNull() | (dur <= 0)).alias("n_zero"),
-                  F.sum(F.when(dur > 0, dur)).alias("secs")))
+                  _positive_seconds(dur > 0).alias("secs")))
     t = (tickets.where(F.col("msisdn").isNotNull())
          .select("ticket_id", "msisdn", F.to_date("opened_at").alias("opened_day")))
     cond = ((t["msisdn"] == daily[CALLER])
             & (daily["day"] >= F.date_sub(t["opened_day"], days))
             & (daily["day"] < t["opened_day"]))
-    zero_dec = F.lit(0).cast(sf.cleaning.DURATION_DECIMAL)
     return (t.join(daily, cond, "left")
             .groupBy("ticket_id")
             .agg(F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("moc_legs"),
                  F.coalesce(F.sum("n_zero"), F.lit(0)).cast("long").alias("zero_duration_legs"),
-                 F.coalesce(F.sum("secs"), zero_dec).cast("double").alias("moc_seconds")))
+                 sf.total_seconds(F.col("secs")).alias("moc_seconds")))
 
 
 QUALITY_ISSUES = ("unknown_service_type", "null_number", "unparsed_duration",
@@ -205,7 +202,7 @@ def cdr_quality_report(cdr: DataFrame) -> DataFrame:
         F.count_if(~F.coalesce(kind.isin(*KNOWN_TYPES), F.lit(False))).alias("unknown_service_type"),
         F.count_if(F.col(CALLER).isNull() | F.col(CALLEE).isNull()).alias("null_number"),
         F.count_if(F.col("duration").isNotNull() & ~is_number).alias("unparsed_duration"),
-        F.count_if(is_number & (sf.duration_decimal("duration") < 0)).alias("negative_duration"),
+        F.count_if(is_number & (sf.duration_seconds("duration") < 0)).alias("negative_duration"),
         F.count_if(day.isNull()).alias("bad_charge_date"),
         F.count_if(sf.hour_value("hour_id").isNull()).alias("bad_hour"),
         F.count_if(F.col("hour_id").rlike(r"^0[0-9]$")).alias("padded_hour"),
@@ -378,3 +375,52 @@ def approx_cell_daily_callers(cdr: DataFrame) -> DataFrame:
     keys = ["charge_date", "calling_number_lac_new", "calling_number_ci_new"]
     return (estimated_distinct(base, keys, CALLER, exact_below=50)
             .withColumnRenamed("estimate", "est_callers"))
+
+
+def leg_reconciliation(cdr: DataFrame) -> DataFrame:
+    """Per charge day and channel: calls or messages with both legs, and legs
+    whose other side is missing.
+
+    Legs pair up one to one where numbers, day and hour agree, so the pairs of
+    such a group are the smaller of its two leg counts; no leg is ever joined
+    with another.  A leg with an unknown number, day or hour stays alone.
+    """
+    legs = unique_legs(cdr, ["service_type", CALLER, CALLEE, "date_start_charge", "hour_id"])
+    kind, keys = F.col("kind"), [CALLER, CALLEE, "day", "hour"]
+    groups = (legs.where(kind.isin(*KNOWN_TYPES))
+              .groupBy(F.when(kind.isin(*VOICE_TYPES), "voice").otherwise("sms").alias("channel"), *keys)
+              .agg(F.count_if(kind.isin(*ORIGINATING_TYPES)).alias("sent"), F.count_if(~kind.isin(*ORIGINATING_TYPES)).alias("received")))
+    known = F.lit(True)
+    for key in keys:
+        known = known & F.col(key).isNotNull()
+    groups = groups.withColumn("pairs", F.when(known, F.least("sent", "received")).otherwise(F.lit(0)))
+    return (groups.groupBy(F.col("day").alias("charge_date"), "channel")
+            .agg(F.sum("pairs").alias("paired"), F.sum(F.col("sent") - F.col("pairs")).alias("no_terminating"),
+                 F.sum(F.col("received") - F.col("pairs")).alias("no_originating")))
+
+
+HOME_HOURS, WORK_HOURS = (*range(20, 24), *range(6)), tuple(range(9, 17))
+
+
+def home_work_flows(cdr: DataFrame) -> DataFrame:
+    """How many subscribers have their evening and night cell here and their
+    daytime cell there.
+
+    A leg places the subscriber on its own side in that side's cell.  Legs are
+    counted per subscriber, cell and time of day first; the most used cell is
+    then the least of (negative count, lac, ci), which settles ties and merges
+    before the shuffle like any minimum.
+    """
+    legs = unique_legs(cdr, ["service_type", CALLER, CALLEE, "hour_id", "calling_number_lac_new", "calling_number_ci_new",
+                             "called_number_lac_new", "called_number_ci_new"])
+    own = lambda calling, called: sf.own_side(F.col("kind"), F.col(calling), F.col(called))
+    placed = legs.where(F.col("kind").isin(*KNOWN_TYPES)).select(
+        own(CALLER, CALLEE).alias("number"), own("calling_number_lac_new", "called_number_lac_new").alias("lac"),
+        own("calling_number_ci_new", "called_number_ci_new").alias("ci"),
+        F.when(F.col("hour").isin(*HOME_HOURS), "home").when(F.col("hour").isin(*WORK_HOURS), "work").alias("time")).dropna()
+    cells = placed.groupBy("number", "time", "lac", "ci").agg(F.struct((-F.count("*")).alias("legs"), "lac", "ci").alias("cell"))
+    most_used = lambda time: F.min(F.when(F.col("time") == time, F.col("cell"))).alias(time)
+    return (cells.groupBy("number").agg(most_used("home"), most_used("work")).where("home IS NOT NULL AND work IS NOT NULL")
+            .groupBy(F.col("home.lac").alias("home_lac"), F.col("home.ci").alias("home_ci"),
+                     F.col("work.lac").alias("work_lac"), F.col("work.ci").alias("work_ci"))
+            .agg(_count("subscribers")))

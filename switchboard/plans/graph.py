@@ -11,7 +11,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from switchboard.operators import maintenance, network, records
+from switchboard.operators import circles, maintenance, network, records
 from switchboard.plans.sql_common import CALL_EDGES_CTE, GRAPH_CTE, LEGS_CTE, graph_cte
 from switchboard.session import work_path
 from switchboard.sources import read_table, versioned
@@ -331,3 +331,49 @@ SELECT a AS calling_party_number, one AS cnt_one_hop, two AS cnt_two_hop_any,
        strict AS cnt_two_hop_strict, one + strict AS cnt_hop, mutual AS cnt_double,
        overlap AS cnt_1_2
 FROM measures""")
+
+
+def similar_callers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pairs of numbers that call much the same people."""
+    return circles.similar_callers(_edges(spark, tables_dir))
+
+
+SIMILAR_CALLERS_SQL = """
+WITH pairs AS (SELECT DISTINCT calling_party_number AS a, called_party_number AS b FROM voice_cnt),
+sizes AS (SELECT a, count(*) AS n FROM pairs GROUP BY a),
+shared AS (
+  SELECT p.a AS number_a, q.a AS number_b, count(*) AS shared
+  FROM pairs p JOIN pairs q ON p.b = q.b AND p.a < q.a GROUP BY 1, 2 HAVING count(*) >= 3
+)
+SELECT number_a, number_b, shared::BIGINT AS shared, shared / (x.n + y.n - shared)::DOUBLE AS similarity
+FROM shared JOIN sizes x ON x.a = number_a JOIN sizes y ON y.a = number_b
+WHERE shared / (x.n + y.n - shared)::DOUBLE >= 0.25"""
+
+
+def contact_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How central every number is: called by many numbers that are themselves central."""
+    return circles.contact_rank(_edges(spark, tables_dir))
+
+
+def contact_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Circles of subscribers linked by calls in both directions."""
+    return circles.contact_groups(_edges(spark, tables_dir))
+
+
+def circle_density(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many of each subscriber's contacts are in contact with each other."""
+    return circles.circle_density(_edges(spark, tables_dir))
+
+
+CIRCLE_DENSITY_SQL = """
+WITH links AS (
+  SELECT calling_party_number AS a, called_party_number AS b FROM voice_cnt WHERE a <> b
+  UNION SELECT called_party_number, calling_party_number FROM voice_cnt WHERE calling_party_number <> called_party_number
+),
+degrees AS (SELECT a, count(*) AS n FROM links GROUP BY a),
+triangles AS (
+  SELECT p.a, count(*) AS n FROM links p JOIN links q ON p.a = q.a AND p.b < q.b JOIN links r ON r.a = p.b AND r.b = q.b GROUP BY p.a
+)
+SELECT a AS number, d.n::BIGINT AS contacts, coalesce(t.n, 0)::BIGINT AS linked_pairs,
+       CASE WHEN d.n > 1 THEN coalesce(t.n, 0) / (d.n * (d.n - 1) / 2)::DOUBLE END AS density
+FROM degrees d LEFT JOIN triangles t USING (a)"""

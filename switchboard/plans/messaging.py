@@ -177,3 +177,25 @@ SELECT uri_path, sent_day, count(*)::BIGINT AS requests,
        count(*) FILTER (WHERE outcome = 'reset')::BIGINT AS reset,
        count(*) FILTER (WHERE outcome = 'omitted')::BIGINT AS omitted
 FROM o GROUP BY 1, 2"""
+
+
+def device_availability(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per device and clock hour, how long it was online and how often its connection dropped."""
+    return mg.device_availability(_t(spark, tables_dir, "messages"))
+
+
+DEVICE_AVAILABILITY_SQL = "WITH" + SESSIONS_CTE + """,
+grid AS (
+  SELECT client_id, unnest(generate_series(date_trunc('hour', min(session_start)), date_trunc('hour', max(last_seen)),
+                                           INTERVAL 1 HOUR)) AS hour_start
+  FROM sessions GROUP BY client_id
+)
+SELECT g.client_id, g.hour_start,
+       coalesce(sum(epoch_us(least(last_seen, hour_start + INTERVAL 1 HOUR)) - epoch_us(greatest(session_start, hour_start)))
+                FILTER (WHERE s.client_id IS NOT NULL), 0) / 1000000.0::DOUBLE AS online_s,
+       count(s.client_id)::BIGINT AS sessions,
+       (count(*) FILTER (WHERE s.client_id IS NOT NULL AND last_kind IS DISTINCT FROM 'disconnect'
+                         AND last_seen < hour_start + INTERVAL 1 HOUR))::BIGINT AS dropped
+FROM grid g LEFT JOIN sessions s
+  ON s.client_id = g.client_id AND session_start < hour_start + INTERVAL 1 HOUR AND last_seen >= hour_start
+GROUP BY g.client_id, g.hour_start"""

@@ -29,7 +29,7 @@ def voice_edges(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 VOICE_EDGES_SQL = _with("""
 SELECT DISTINCT calling_party_number, called_party_number,
-       sum(dur)::DOUBLE AS cnt_duration, count(*)::BIGINT AS cnt_call
+       fsum(dur)::DOUBLE AS cnt_duration, count(*)::BIGINT AS cnt_call
 FROM legs WHERE kind IN ('MOC', 'MTC') AND dur > 0
 GROUP BY calling_party_number, called_party_number, kind""")
 
@@ -45,7 +45,7 @@ calls AS (
                   trim(date_start_charge) AS day_text, hour
   FROM legs WHERE kind IN ('MOC', 'MTC')
 )""", """
-SELECT calling_party_number, called_party_number, sum(dur)::DOUBLE AS cnt_duration,
+SELECT calling_party_number, called_party_number, fsum(dur)::DOUBLE AS cnt_duration,
        count(*)::BIGINT AS cnt_call
 FROM calls WHERE dur > 0 GROUP BY 1, 2""")
 

@@ -94,7 +94,7 @@ def monthly_usage(spark: SparkSession, tables_dir: str, year: int = 2026,
 MONTHLY_USAGE_SQL = _with("""
 SELECT calling_party_number,
        count(*) FILTER (WHERE kind = 'MOC' AND dur > 0)::BIGINT AS moc_calls,
-       coalesce(sum(dur) FILTER (WHERE kind = 'MOC' AND dur > 0), 0)::DOUBLE AS moc_seconds,
+       coalesce(fsum(dur) FILTER (WHERE kind = 'MOC' AND dur > 0), 0)::DOUBLE AS moc_seconds,
        count(*) FILTER (WHERE kind = 'SMSMO')::BIGINT AS sms_sent
 FROM legs
 WHERE year(day) = 2026 AND month(day) = 9 AND calling_party_number IS NOT NULL
@@ -112,7 +112,7 @@ SELECT calling_party_number, count(*)::BIGINT AS legs,
        count(duration)::BIGINT AS legs_with_duration,
        count(DISTINCT called_party_number)::BIGINT AS distinct_callees,
        count(DISTINCT day)::BIGINT AS active_days,
-       coalesce(sum(dur) FILTER (WHERE kind = 'MOC' AND dur > 0), 0)::DOUBLE AS voice_seconds
+       coalesce(fsum(dur) FILTER (WHERE kind = 'MOC' AND dur > 0), 0)::DOUBLE AS voice_seconds
 FROM legs WHERE calling_party_number IS NOT NULL GROUP BY 1""")
 
 
@@ -173,7 +173,7 @@ def ticket_call_context(spark: SparkSession, tables_dir: str) -> DataFrame:
 TICKET_CALL_CONTEXT_SQL = _with("""
 SELECT t.ticket_id, count(l.id)::BIGINT AS moc_legs,
        count(l.id) FILTER (WHERE l.dur IS NULL OR l.dur <= 0)::BIGINT AS zero_duration_legs,
-       coalesce(sum(l.dur) FILTER (WHERE l.dur > 0), 0)::DOUBLE AS moc_seconds
+       coalesce(fsum(l.dur) FILTER (WHERE l.dur > 0), 0)::DOUBLE AS moc_seconds
 FROM tickets t
 LEFT JOIN legs l ON l.kind = 'MOC' AND l.calling_party_number = t.msisdn
   AND l.day >= CAST(t.opened_at AS DATE) - 7 AND l.day < CAST(t.opened_at AS DATE)
@@ -340,3 +340,51 @@ def approx_cell_daily_callers(spark: SparkSession, tables_dir: str) -> DataFrame
 def approx_two_hop_reach(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Estimated number of distinct numbers each caller reaches in two calls."""
     return network.approx_two_hop_reach(_t(spark, tables_dir, "voice_cnt"))
+
+
+def leg_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per charge day and channel, calls and messages with both legs and with one missing."""
+    return reports.leg_reconciliation(_t(spark, tables_dir, "cdr"))
+
+
+LEG_RECONCILIATION_SQL = "WITH" + LEGS_CTE + """,
+numbered AS (
+  SELECT day, kind LIKE 'SMS%' AS sms, kind IN ('MOC', 'SMSMO') AS sent, calling_party_number AS a, called_party_number AS b, hour,
+         row_number() OVER (PARTITION BY kind, a, b, day, hour) AS n
+  FROM legs WHERE kind IN ('MOC', 'MTC', 'SMSMO', 'SMSMT')
+),
+matched AS (
+  SELECT *, EXISTS (SELECT 1 FROM numbered o WHERE o.sms = l.sms AND o.sent <> l.sent AND o.a = l.a AND o.b = l.b
+                    AND o.day = l.day AND o.hour = l.hour AND o.n = l.n) AS paired
+  FROM numbered l
+)
+SELECT day AS charge_date, CASE WHEN sms THEN 'sms' ELSE 'voice' END AS channel,
+       count(*) FILTER (WHERE sent AND paired)::BIGINT AS paired,
+       count(*) FILTER (WHERE sent AND NOT paired)::BIGINT AS no_terminating,
+       count(*) FILTER (WHERE NOT sent AND NOT paired)::BIGINT AS no_originating
+FROM matched GROUP BY 1, 2"""
+
+
+def home_work_flows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Subscribers per pair of evening cell and daytime cell."""
+    return reports.home_work_flows(_t(spark, tables_dir, "cdr"))
+
+
+HOME_WORK_FLOWS_SQL = "WITH" + LEGS_CTE + """,
+placed AS (
+  SELECT calling_party_number AS number, calling_number_lac_new AS lac, calling_number_ci_new AS ci, hour
+  FROM legs WHERE kind IN ('MOC', 'SMSMO')
+  UNION ALL
+  SELECT called_party_number, called_number_lac_new, called_number_ci_new, hour FROM legs WHERE kind IN ('MTC', 'SMSMT')
+),
+ranked AS (
+  SELECT number, lac, ci, hour BETWEEN 9 AND 16 AS work,
+         row_number() OVER (PARTITION BY number, hour BETWEEN 9 AND 16 ORDER BY count(*) DESC, lac, ci) AS place
+  FROM placed
+  WHERE number IS NOT NULL AND lac IS NOT NULL AND ci IS NOT NULL AND (hour BETWEEN 9 AND 16 OR hour >= 20 OR hour <= 5)
+  GROUP BY number, lac, ci, work
+)
+SELECT h.lac AS home_lac, h.ci AS home_ci, w.lac AS work_lac, w.ci AS work_ci, count(*)::BIGINT AS subscribers
+FROM ranked h JOIN ranked w USING (number)
+WHERE h.place = 1 AND w.place = 1 AND NOT h.work AND w.work
+GROUP BY 1, 2, 3, 4"""

@@ -6,19 +6,14 @@ none of the job's execution tricks, and the tests compare the two.
 """
 
 # First received copy of each call-record id, with the typed columns:
-# kind (normalised service type), dur (parsed duration as a decimal),
+# kind (normalised service type), dur (parsed duration in seconds),
 # day (charge date), hour (hour value 0-23).
 LEGS_CTE = r"""
 legs AS (
   SELECT * EXCLUDE (rn, number),
          upper(trim(service_type)) AS kind,
          CASE WHEN duration IS NULL THEN NULL
-              WHEN number = '' THEN 0::DECIMAL(38,12)
-              WHEN TRY_CAST(number AS DECIMAL(38,12)) IS NULL
-                THEN CASE WHEN number LIKE '-%' THEN -1 ELSE 1 END * 100000000000000000000::DECIMAL(38,12)
-              WHEN TRY_CAST(number AS DECIMAL(38,12)) = 0 AND regexp_matches(number, '[1-9]')
-                THEN CASE WHEN number LIKE '-%' THEN -1 ELSE 1 END * 0.000000000001::DECIMAL(38,12)
-              ELSE CAST(number AS DECIMAL(38,12)) END AS dur,
+              WHEN number = '' THEN 0 ELSE CAST(number AS DOUBLE) END AS dur,
          CASE WHEN regexp_full_match(trim(date_start_charge), '[0-9]{8}')
               THEN TRY_CAST(try_strptime(trim(date_start_charge), '%Y%m%d') AS DATE) END AS day,
          CASE WHEN regexp_full_match(hour_id, '[0-9]{1,2}') AND TRY_CAST(hour_id AS INT) <= 23

@@ -10,6 +10,7 @@ import re
 
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from switchboard import functions as sf
 from switchboard.operators import records, reports
@@ -181,12 +182,15 @@ def test_plans_stay_on_the_jvm(spark, sf001):
 
 def test_raw_text_rules(spark):
     number = "1" * 33
-    rows = [("0.0000004",), (number,), ("-" + number,), ("0.0",), ("n/a",), (None,), ("555\n",)]
-    df = spark.createDataFrame(rows, "duration string").select("duration", sf.duration_decimal("duration").alias("dur"), sf.numeric_key("duration").alias("key"))
+    tiny = "0.0000000000000004"
+    rows = [(tiny,), (number,), ("-" + number,), ("0.0",), ("n/a",), (None,), ("555\n",)]
+    df = spark.createDataFrame(rows, "duration string").select("duration", sf.duration_seconds("duration").alias("dur"), sf.numeric_key("duration").alias("key"))
     got = {r.duration: r for r in df.collect()}
-    assert got["0.0000004"].dur > 0 and got[number].dur > 0 > got["-" + number].dur
+    assert got[tiny].dur == float(tiny) and got[number].dur == float(number) == -got["-" + number].dur
     assert got["0.0"].dur == got["n/a"].dur == 0 and got[None].dur is None
     assert got["555\n"].key is None
+    total = lambda *found: df.where(F.col("duration").isin(*found)).agg(sf.total_seconds(F.col("dur"))).first()[0]
+    assert total(number, "0.0") == float(number) and total(tiny) == float(tiny) and total("none") == 0
     words = spark.createDataFrame([("\u0130stanbul ABC-d1",)], "t string").select(sf.tokens("t").alias("w")).first().w
     assert words == ["i\u0307stanbul", "abc", "d1"]
 
