@@ -3,20 +3,10 @@
 from __future__ import annotations
 
 from pyarrow import fs
-from pyspark.sql import DataFrame
 
-from switchboard.session import work_path
+from switchboard.session import materialize
 
-
-def materialize(df: DataFrame, label: str) -> DataFrame:
-    """Write ``df`` as Parquet to a fresh shared folder and read it back.
-
-    Later steps then start from files every executor can read, so a lost
-    executor never forces the steps before this one to run again.
-    """
-    path = work_path(df.sparkSession, label)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+__all__ = ["materialize", "shared_files"]
 
 
 def shared_files(uri: str) -> tuple[fs.FileSystem, str]:
