@@ -45,16 +45,14 @@ def unique_legs(cdr: DataFrame, columns: Iterable[str] = RAW_COLUMNS) -> DataFra
     seconds), ``day`` (charge date) and ``hour`` when their source
     columns are requested.
 
-    ``cdr`` may also be the ingested table (:func:`.maintenance.ingested_legs`),
-    which has unique ids and typed columns already; a filter on ``day`` then
-    reads only the folders of those days.  It holds known service types only.
+    ``cdr`` may also be the stored table (:func:`.leg_table.stored_legs`), which
+    has unique ids and typed columns already, or its typed columns alone; a filter on ``day`` then reads
+    only the folders of those days.  It holds known service types only.
     """
     cols = list(columns)
     if "charge_date" in cdr.columns:
-        return cdr.select(
-            "id", "received_at", *(c for c in cols if c in cdr.columns and c != "service_type"), F.col("service_type").alias("kind"),
-            F.col("duration_s").alias("dur"), F.col("charge_date").alias("day"), "hour",
-            F.date_format("charge_date", "yyyyMMdd").alias("date_start_charge"))
+        return cdr.select("id", "received_at", *(c for c in cols if c in cdr.columns and c != "service_type"), F.col("service_type").alias("kind"),
+                          F.col("duration_s").alias("dur"), F.col("charge_date").alias("day"), "hour")
     legs = first_copies(cdr, cols)
     extra = {}
     if "service_type" in cols:

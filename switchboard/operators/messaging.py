@@ -95,15 +95,21 @@ def sessions(messages: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> Dat
 
 
 def heartbeat_sessions(messages: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
-    return sessions(messages, gap_seconds).select("client_id", "session_start", "last_seen",
-                                                  "messages")
+    return online_periods(sessions(messages, gap_seconds))
+
+
+def online_periods(found: DataFrame) -> DataFrame:
+    return found.select("client_id", "session_start", "last_seen", "messages")
 
 
 def abnormal_disconnects(messages: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
     """Sessions whose last message is not a disconnect, as a will message
     would announce them."""
-    return (sessions(messages, gap_seconds)
-            .where(~F.coalesce(F.col("last_kind") == "disconnect", F.lit(False)))
+    return lost_connections(sessions(messages, gap_seconds))
+
+
+def lost_connections(found: DataFrame) -> DataFrame:
+    return (found.where(~F.coalesce(F.col("last_kind") == "disconnect", F.lit(False)))
             .select("client_id", "session_start", "last_seen", "last_kind"))
 
 
@@ -196,9 +202,11 @@ def outcome_rates(requests: DataFrame, responses: DataFrame, earliest: float = 2
     The counts are plain conditional counts, combined map-side before the
     shuffle, so a busy path never gathers its requests in one task.
     """
-    o = response_outcomes(requests, responses, earliest, latest, horizon,
-                          keep=("uri_path", "sent_at"))
-    return (o.groupBy("uri_path", F.to_date("sent_at").alias("sent_day"))
+    return rates_of(response_outcomes(requests, responses, earliest, latest, horizon, keep=("uri_path", "sent_at")))
+
+
+def rates_of(outcomes: DataFrame) -> DataFrame:
+    return (outcomes.groupBy("uri_path", F.to_date("sent_at").alias("sent_day"))
             .agg(F.count(F.lit(1)).alias("requests"),
                  *[F.count_if(F.col("outcome") == k).alias(k) for k in OUTCOMES]))
 

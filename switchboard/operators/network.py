@@ -192,14 +192,14 @@ def _positive(c: str):
 
 def network_profile(edges: DataFrame, walk_budget: int = WALK_BUDGET) -> DataFrame:
     """Every caller with all five measures; absent quantities are 0."""
-    m = contact_measures(edges, walk_budget=walk_budget).where(_positive("one"))
-    return m.select(A,
-                    F.col("one").alias("cnt_one_hop"),
-                    F.col("two").alias("cnt_two_hop_any"),
-                    F.col("strict").alias("cnt_two_hop_strict"),
-                    (F.col("one") + F.col("strict")).alias("cnt_hop"),
-                    F.col("mutual").alias("cnt_double"),
-                    F.col("overlap").alias("cnt_1_2"))
+    return profile_columns(contact_measures(edges, walk_budget=walk_budget))
+
+
+def profile_columns(measures: DataFrame) -> DataFrame:
+    """The measures of :func:`contact_measures` under the names of the profile, for callers only."""
+    return measures.where(_positive("one")).select(
+        A, F.col("one").alias("cnt_one_hop"), F.col("two").alias("cnt_two_hop_any"), F.col("strict").alias("cnt_two_hop_strict"),
+        (F.col("one") + F.col("strict")).alias("cnt_hop"), F.col("mutual").alias("cnt_double"), F.col("overlap").alias("cnt_1_2"))
 
 
 def profile_inner(edges: DataFrame) -> DataFrame:

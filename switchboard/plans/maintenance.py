@@ -13,8 +13,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from switchboard.operators import leg_table, records
 from switchboard.operators import maintenance as mt
-from switchboard.operators import records
 from switchboard.plans.sql_common import LEGS_CTE
 from switchboard.session import work_path
 from switchboard.sources import read_table, versioned
@@ -28,7 +28,7 @@ def cdr_ingest(spark: SparkSession, tables_dir: str, out: str | None = None) ->
     """Raw call legs to a typed table partitioned by charge day, one row per
     id, unknown service types quarantined."""
     root = out or work_path(spark, "cdr_ingest")
-    return mt.cdr_ingest(_t(spark, tables_dir, "cdr"), root)
+    return leg_table.cdr_ingest(_t(spark, tables_dir, "cdr"), root)
 
 
 CDR_INGEST_SQL = "WITH" + LEGS_CTE + """

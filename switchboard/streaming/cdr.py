@@ -1,9 +1,9 @@
 """Streaming ingest of call legs and the results kept current from them.
 
-Raw legs arrive as files and every micro-batch is added to an append-only store
-(:mod:`switchboard.operators.arrivals`).  The readers below state the results
-over all legs so far: a leg that comes days late joins its day and its partner
-leg, and a re-delivered copy is recognised whatever else has changed in it.
+Raw legs arrive as files.  Every micro-batch updates the stored legs, the daily
+call totals and, if wanted, the contact profiles (:mod:`switchboard.operators.daily`):
+a leg that comes days late changes its day only, and a re-delivered copy is
+recognised whatever else has changed in it.
 """
 
 from __future__ import annotations
@@ -11,10 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from switchboard.operators import records
-from switchboard.operators.arrivals import add_batch, arrived, store_stream
-from switchboard.operators.legs import RAW_COLUMNS, first_copies
-from switchboard.operators.maintenance import INGEST_COLUMNS, typed_legs
+from switchboard.operators import daily, records
+from switchboard.operators.arrivals import store_stream
+from switchboard.operators.leg_table import stored_legs
 from switchboard.sources.tables import CDR
 
 
@@ -27,28 +26,16 @@ def leg_stream(spark: SparkSession, source_dir: str, files_per_batch: int | None
 
 
 def stream_legs(spark: SparkSession, source_dir: str, root: str, checkpoint: str,
-                available_now: bool = True) -> StreamingQuery:
-    """Keep the leg store under ``root`` current; all readers below share it."""
-    return store_stream(leg_stream(spark, source_dir), lambda batch: add_batch(spark, root, batch),
-                        checkpoint, available_now)
+                available_now: bool = True, with_profiles: bool = False) -> StreamingQuery:
+    """Keep the tables under ``root`` current; :mod:`.leg_table` and :mod:`.daily` read them."""
+    def update(batch: DataFrame) -> None:
+        daily.upsert_batch(spark, root, batch)
+        if with_profiles:
+            daily.refresh_profiles(spark, root)
 
-
-def read_ingested(spark: SparkSession, root: str) -> DataFrame:
-    """Typed legs of known service types, one row per id; equals the batch load."""
-    accepted, _ = typed_legs(first_copies(arrived(spark, root, CDR), RAW_COLUMNS))
-    return accepted.select(*INGEST_COLUMNS)
-
-
-def read_quarantine(spark: SparkSession, root: str) -> DataFrame:
-    """Raw legs of unknown service types with the reason; equals the batch quarantine."""
-    return typed_legs(first_copies(arrived(spark, root, CDR), RAW_COLUMNS))[1]
-
-
-def voice_edge_totals(spark: SparkSession, root: str) -> DataFrame:
-    """Call totals of each pair over all legs so far."""
-    return records.voice_edges_dedup(arrived(spark, root, CDR))
+    return store_stream(leg_stream(spark, source_dir), update, checkpoint, available_now)
 
 
 def same_cell_totals(spark: SparkSession, root: str) -> DataFrame:
     """Current same-cell call counts per calling cell."""
-    return records.same_cell_calls(arrived(spark, root, CDR))
+    return records.same_cell_calls(stored_legs(spark, root))

@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+from collections import Counter
 
 from pyspark.sql import functions as F
 
-from switchboard.operators import daily, maintenance, messaging, records, reports
-from switchboard.sources import read_table
+from switchboard.operators import daily, leg_table, messaging, network, records, reports
+from switchboard.sources import read_table, versioned
 from switchboard.sources.tables import CDR, REQUESTS, RESPONSES
 from switchboard.streaming import cdr as cdr_stream
 from switchboard.streaming import messages as msg_stream
@@ -57,11 +58,11 @@ def test_call_leg_streams_equal_batch(spark, scratch_dir):
 
     run_drops(spark, landing, start, DROPS)
     batch_path = os.path.join(scratch_dir, "batch")
-    expected = maintenance.cdr_ingest(all_rows, batch_path)
-    got = cdr_stream.read_ingested(spark, root)
+    expected = leg_table.cdr_ingest(all_rows, batch_path)
+    got = leg_table.ingested_legs(spark, root)
     assert rows_of(got) == rows_of(expected)
-    assert sorted(r.id for r in cdr_stream.read_quarantine(spark, root).collect()) == [3, 7]
-    assert rows_of(cdr_stream.voice_edge_totals(spark, root)) == \
+    assert sorted(r.id for r in leg_table.quarantined_legs(spark, root).collect()) == [3, 7]
+    assert rows_of(daily.edge_totals(spark, root)) == \
         rows_of(records.voice_edges_dedup(all_rows)) == [("a", "b", 30.0, 1), ("a", "d", 12.0, 1)]
     assert rows_of(cdr_stream.same_cell_totals(spark, root)) == \
         rows_of(records.same_cell_calls(all_rows)) == [("L", "x", 2)]
@@ -89,11 +90,13 @@ def test_message_streams_equal_batch(spark, sf001, scratch_dir):
     for part in parts:
         part.write.mode("append").parquet(landing)
         msg_stream.stream_messages(spark, landing, root, f"{scratch_dir}/ck").awaitTermination()
-    stored = msg_stream.arrived_messages(spark, root)
-    for job in (messaging.dedup_messages, messaging.heartbeat_sessions, messaging.abnormal_disconnects,
-                messaging.latest_per_topic, messaging.topic_minute_counts):
-        assert rows_of(job(stored)) == rows_of(job(messages)), job.__name__
-    assert rows_of(messaging.topic_fanout(stored, subs)) == rows_of(messaging.topic_fanout(messages, subs))
+    log, found = msg_stream.message_log(spark, root), msg_stream.sessions(spark, root)
+    for got, job in ((log, messaging.dedup_messages), (messaging.online_periods(found), messaging.heartbeat_sessions),
+                     (messaging.lost_connections(found), messaging.abnormal_disconnects),
+                     (msg_stream.retained_messages(spark, root), messaging.latest_per_topic),
+                     (msg_stream.minute_counts(spark, root), messaging.topic_minute_counts)):
+        assert rows_of(got) == rows_of(job(messages)), job.__name__
+    assert rows_of(messaging.topic_fanout(log, subs)) == rows_of(messaging.topic_fanout(messages, subs))
 
 
 # Made-up copies whose charge day, type or cell day changed on the way, each row in a batch of its own.
@@ -111,13 +114,13 @@ def test_rows_arriving_one_by_one_equal_the_batch_jobs(spark, scratch_dir):
     for row in CHANGED_COPIES:
         daily.upsert_batch(spark, root, spark.createDataFrame([row], CDR))
     # A batch that was written but not published, as when a job dies in between, does not count.
-    spark.createDataFrame([leg(9, "MOC", "x", "y")], CDR).write.parquet(f"{root}/batch-unpublished")
+    spark.createDataFrame([leg(9, "MOC", "x", "y")], CDR).write.parquet(f"{root}/legs/version=unpublished")
     together = spark.createDataFrame(CHANGED_COPIES, CDR)
     path = f"{scratch_dir}/batch"
-    assert rows_of(cdr_stream.read_ingested(spark, root).selectExpr("id", "service_type", "string(charge_date) d").fillna("")) == \
-        rows_of(maintenance.cdr_ingest(together, path).selectExpr("id", "service_type", "string(charge_date) d").fillna(""))
-    assert [r.id for r in cdr_stream.read_quarantine(spark, root).collect()] == [r.id for r in maintenance.quarantined_legs(spark, path).collect()] == [4]
-    assert rows_of(cdr_stream.voice_edge_totals(spark, root)) == rows_of(records.voice_edges_dedup(together))
+    assert rows_of(leg_table.ingested_legs(spark, root).selectExpr("id", "service_type", "string(charge_date) d").fillna("")) == \
+        rows_of(leg_table.cdr_ingest(together, path).selectExpr("id", "service_type", "string(charge_date) d").fillna(""))
+    assert [r.id for r in leg_table.quarantined_legs(spark, root).collect()] == [r.id for r in leg_table.quarantined_legs(spark, path).collect()] == [4]
+    assert rows_of(daily.edge_totals(spark, root)) == rows_of(records.voice_edges_dedup(together))
     assert rows_of(cdr_stream.same_cell_totals(spark, root)) == rows_of(records.same_cell_calls(together))
 
 
@@ -173,15 +176,55 @@ def test_response_outcome_stream_equals_batch(spark, scratch_dir):
 def test_reloading_a_day_leaves_the_others(spark, scratch_dir):
     day, other = dt.date(2026, 9, 10), dt.date(2026, 9, 4)
     legs = [leg(1, "MOC", "a", "b"), leg(2, "MTC", "a", "b"), leg(3, "MOC", "a", "b", day="20260904"), leg(4, "MOC", "a", "b", day=None)]
-    maintenance.cdr_ingest(spark.createDataFrame(legs, CDR), scratch_dir)
+    leg_table.cdr_ingest(spark.createDataFrame(legs, CDR), scratch_dir)
     corrected = spark.createDataFrame([leg(1, "MOC", "a", "z", dur="5"), leg(3, "MOC", "wrong", "day", day="20260904")], CDR)
     for _ in range(2):
-        table = maintenance.reload_day(corrected, scratch_dir, day)
+        table = leg_table.reload_day(corrected, scratch_dir, day)
         assert sorted((r.id, r.called_party_number, r.charge_date) for r in table.collect() if r.charge_date) == [(1, "z", day), (3, "b", other)]
         assert [r.id for r in table.collect() if r.charge_date is None] == [4]
     usage = reports.monthly_usage(table, 2026, 9)
     assert [tuple(r) for r in usage.collect()] == [("a", 2, 35.0, 0)]
     plan = reports.daily_traffic(table, day)._jdf.queryExecution().toString()
     assert "PartitionFilters: [isnotnull(charge_date" in plan
-    maintenance.cdr_ingest(spark.createDataFrame(legs, CDR), scratch_dir)
-    assert maintenance.ingested_legs(spark, scratch_dir).count() == 4
+    leg_table.cdr_ingest(spark.createDataFrame(legs, CDR), scratch_dir)
+    assert leg_table.ingested_legs(spark, scratch_dir).count() == 4
+
+
+def test_a_leg_that_a_reload_moves_leaves_its_old_day(spark, scratch_dir):
+    day, other = dt.date(2026, 9, 10), dt.date(2026, 9, 4)
+    legs = [leg(1, "MOC", "a", "b", day="20260904"), leg(2, "MOC", "a", "c", day="20260904"), leg(3, "GPRS", "a", "b"),
+            leg(5, "MOC", "a", "d", day="20260905"), leg(6, "MOC", "a", "b", day=None)]
+    leg_table.cdr_ingest(spark.createDataFrame(legs, CDR), scratch_dir)
+    moved = [leg(1, "MOC", "a", "b"), leg(4, "USSD", "a", "b"), leg(6, "MTC", "a", "b")]
+    table = leg_table.reload_day(spark.createDataFrame(moved, CDR), scratch_dir, day)
+    assert sorted((r.id, r.charge_date) for r in table.collect()) == [(1, day), (2, other), (5, dt.date(2026, 9, 5)), (6, day)]
+    assert [r.id for r in leg_table.quarantined_legs(spark, scratch_dir).collect()] == [4]
+    assert leg_table.leg_table(spark, scratch_dir).days_since(1) == {day, other, None}
+
+
+def test_a_batch_leaves_the_files_of_other_days_and_other_callers_alone(spark, scratch_dir):
+    batches = [[leg(1, "MOC", "a", "b"), leg(2, "MOC", "b", "c", day="20260904"), leg(3, "MOC", "x", "y", day="20260905"),
+                leg(4, "MOC", "y", "x", day="20260905"), leg(5, "MOC", "z", "a", day="20260904")],
+               [leg(6, "MOC", "b", "d", day="20260904"), leg(7, "MTC", "a", "b")]]
+    files, legs = [], []
+    for rows in batches:
+        daily.upsert_batch(spark, scratch_dir, spark.createDataFrame(rows, CDR))
+        daily.refresh_profiles(spark, scratch_dir)
+        legs += rows
+        everything = spark.createDataFrame(legs, CDR)
+        assert rows_of(daily.profiles(spark, scratch_dir)) == rows_of(network.network_profile(records.voice_edges_dedup(everything)))
+        files.append({f.split("charge_date=")[1].split("/")[0]: f for f in leg_table.leg_table(spark, scratch_dir).read().inputFiles()})
+    assert {day for day in files[0] if files[0][day] == files[1][day]} == {"2026-09-05"}
+    # b got a new contact, which a sees through it; z only sees what a itself calls.
+    newest = spark.read.parquet(versioned.versions(spark, f"{scratch_dir}/profiles")[-1])
+    assert {r.calling_party_number for r in newest.collect()} == {"a", "b"}
+
+
+def test_reports_read_the_stored_legs_like_raw_ones(spark, sf0001, scratch_dir):
+    raw = read_table(spark, sf0001, "cdr").where(F.upper(F.trim("service_type")).isin("MOC", "MTC", "SMSMO", "SMSMT"))
+    leg_table.cdr_ingest(raw, scratch_dir)
+    stored = leg_table.stored_legs(spark, scratch_dir)
+    for job in (records.voice_edges, records.voice_edges_dedup, records.sms_edges, records.same_cell_calls, records.cell_reach,
+                reports.subscriber_activity, reports.missing_cell_counts, reports.station_cell_mismatch, reports.contact_union,
+                reports.leg_reconciliation, reports.home_work_flows):
+        assert Counter(job(stored).collect()) == Counter(job(raw).collect()), job.__name__
