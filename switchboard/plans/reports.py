@@ -12,8 +12,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from switchboard.operators import network, reports
-from switchboard.plans.sql_common import LEGS_CTE
+from switchboard.operators import monthly, network, reports
+from switchboard.plans.sql_common import CALL_EDGES_CTE, LEGS_CTE, graph_cte
 from switchboard.session import work_path
 from switchboard.sources import read_table
 
@@ -388,3 +388,26 @@ SELECT h.lac AS home_lac, h.ci AS home_ci, w.lac AS work_lac, w.ci AS work_ci, c
 FROM ranked h JOIN ranked w USING (number)
 WHERE h.place = 1 AND w.place = 1 AND NOT h.work AND w.work
 GROUP BY 1, 2, 3, 4"""
+
+
+def monthly_subscriber_report(spark: SparkSession, tables_dir: str, year: int = 2026, month: int = 9,
+                              out: str | None = None) -> DataFrame:
+    """Month-end report: per subscriber number, balance, usage, contact network and complaints."""
+    root = out or work_path(spark, "monthly_subscriber_report")
+    monthly.write_month(_t(spark, tables_dir, "cdr"), root, year, month)
+    return monthly.monthly_subscriber_report(spark, root, _t(spark, tables_dir, "accounts"), _t(spark, tables_dir, "tickets"), year, month)
+
+
+MONTHLY_SUBSCRIBER_REPORT_SQL = ("WITH" + LEGS_CTE + "," + CALL_EDGES_CTE.replace("__DAYS__", "day BETWEEN '2026-09-01' AND '2026-09-30'")
+                                 + "," + graph_cte("call_edges") + """,
+usage AS (
+  SELECT calling_party_number AS msisdn, count(*) FILTER (WHERE kind = 'MOC' AND dur > 0) AS calls,
+         fsum(dur) FILTER (WHERE kind = 'MOC' AND dur > 0) AS seconds, count(*) FILTER (WHERE kind = 'SMSMO') AS sms
+  FROM legs WHERE day BETWEEN '2026-09-01' AND '2026-09-30' GROUP BY 1
+),
+holders AS (SELECT msisdn, count(*) AS n, sum(balance) AS balance FROM accounts WHERE msisdn IS NOT NULL GROUP BY 1)
+SELECT h.msisdn, h.n::BIGINT AS accounts, h.balance::DECIMAL(22,2) AS balance, coalesce(calls, 0)::BIGINT AS moc_calls,
+       coalesce(seconds, 0)::DOUBLE AS moc_seconds, coalesce(sms, 0)::BIGINT AS sms_sent, coalesce(one, 0)::BIGINT AS cnt_one_hop,
+       coalesce(strict, 0)::BIGINT AS cnt_two_hop_strict, coalesce(mutual, 0)::BIGINT AS cnt_double,
+       (SELECT count(*) FROM tickets t WHERE t.msisdn = h.msisdn AND opened_at >= '2026-09-01' AND opened_at < '2026-10-01')::BIGINT AS tickets
+FROM holders h LEFT JOIN usage u USING (msisdn) LEFT JOIN measures m ON m.a = h.msisdn""")

@@ -1,5 +1,5 @@
 """Input tables: declared schemas and readers."""
 
-from switchboard.sources.tables import SCHEMAS, read_path, read_table
+from switchboard.sources.tables import EXACT_CSV, SCHEMAS, read_path, read_table
 
-__all__ = ["SCHEMAS", "read_path", "read_table"]
+__all__ = ["EXACT_CSV", "SCHEMAS", "read_path", "read_table"]

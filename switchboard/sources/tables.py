@@ -95,17 +95,27 @@ SCHEMAS: dict[str, T.StructType] = {
 }
 
 
+#: Options with which Spark's CSV writer and reader give every value back: missing and empty texts stay apart, and
+#: white space, quotes, commas, backslashes and line breaks stay as they are.
+EXACT_CSV = {"header": "true", "quoteAll": "true", "escape": '"', "multiLine": "true", "nullValue": "\x00", "emptyValue": "",
+             "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
+
+
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read one input table from ``tables_dir`` under its declared schema."""
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(tables_dir, name))
 
 
 def read_path(spark: SparkSession, path: str, name: str, file_format: str = "parquet",
-              **options: str) -> DataFrame:
+              columns: list[str] | None = None, **options: str) -> DataFrame:
     r"""Read files at ``path`` under the declared schema of table ``name``.
 
-    ``file_format`` and ``options`` are those of Spark's reader, for example
-    ``"csv", header="true", nullValue=r"\N"``.  For CSV, ``nullValue`` keeps
-    quoted empty texts apart from missing ones; without it both are NULL.
+    ``file_format`` and ``options`` are those of Spark's reader.  For CSV written
+    with :data:`EXACT_CSV`, the same options read it back unchanged; other CSV
+    needs a ``nullValue`` to keep empty texts apart from missing ones.  Formats
+    that give columns by place need ``columns`` if their order is another one.
     """
-    return spark.read.schema(SCHEMAS[name]).format(file_format).options(**options).load(path)
+    schema = SCHEMAS[name]
+    if columns:
+        schema = T.StructType([schema[c] for c in columns])
+    return spark.read.schema(schema).format(file_format).options(**options).load(path)
