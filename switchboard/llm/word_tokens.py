@@ -78,7 +78,7 @@ class WordEncoder:
             return np.frombuffer(self._ids(text), np.uint32)
         if len(self.words) > self.most_words:
             self.words, self.older = {}, self.words
-        if len(self.stems) > self.most_words:
+        if len(self.stems) > 2 * self.most_words:
             self.stems = {}
         known, learn = self.words.get, self.encode_word
         return np.frombuffer(b"".join([known(w) or learn(w) for w in text.split()]), np.uint32)
