@@ -114,7 +114,6 @@ def score_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Score the toxicity of every document; the labels of a third of the documents are held out of the training."""
     docs = _read(spark, tables_dir, "documents")
     held_out = F.pmod(F.crc32(F.encode(F.col("doc_id").cast("string"), "UTF-8")), F.lit(3)) == 1
-    labels = _read(spark, tables_dir, "labels").where(~held_out).select("doc_id", "toxic")
-    model = toxicity.learn_toxicity(docs.select("doc_id", "text").join(labels, "doc_id"))
+    model = toxicity.learn_toxicity(docs, _read(spark, tables_dir, "labels").where(~held_out))
     return (docs.select("doc_id", held_out.alias("held_out"), toxicity.toxicity(model, F.col("text")).alias("score"))
             .withColumn("predicted", (F.col("score") >= TOXIC).cast("int")))

@@ -150,24 +150,26 @@ def train_model(texts: list[str | None], toxic: list[int], rounds: int = 3, step
     return model
 
 
-def learn_toxicity(labelled: DataFrame, text_col: str = "text", label_col: str = "toxic", id_col: str = "doc_id",
+def learn_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic",
                    rows_per_label: int = 1_000, most_chars: int = 50_000_000) -> ToxicityModel:
-    """Train on documents labelled 0 or 1; rows with another or no label are left out.
+    """Train on the documents whose ids ``labels`` marks as toxic (1) or not (0); other labels and null ids are left out.
 
-    The training set is bounded: ``rows_per_label`` rows of each label, drawn by
-    a hash of id and text, and of these as many as have ``most_chars``
-    characters together.  Texts are used whole.  Without documents of both
-    labels nothing is learned, and every text scores 0.
+    The training set is bounded: ids are drawn by their hash, then at most
+    ``rows_per_label`` documents of each label are taken, and of these as many as
+    have ``most_chars`` characters together.  Texts are used whole.  Without
+    documents of both labels nothing is learned, and every text scores 0.
+
+    The drawn ids, about twice ``rows_per_label`` for each label, are broadcast,
+    so no other text leaves the scan.
     """
-    draw = F.xxhash64(id_col, text_col)
     label = F.col(label_col).cast("int")
-    # Rows with a hash too high to be drawn stay out of the ranking, however many there are.
-    rows_of = dict(labelled.where(label.isin(0, 1)).groupBy(label.alias("label")).count().collect())
-    share = [F.when(label == k, F.lit(2.0 * rows_per_label / n)) for k, n in rows_of.items()] or [F.lit(0.0)]
-    labelled = labelled.where(draw / 2.0**64 + 0.5 < F.coalesce(*share))
+    known = labels.where(label.isin(0, 1) & F.col(id_col).isNotNull()).select(F.col(id_col).alias("id"), label.alias("label")).distinct()
+    rows_of = dict(known.groupBy("label").count().collect())
+    share = [F.when(F.col("label") == k, F.lit(2.0 * rows_per_label / n)) for k, n in rows_of.items()] or [F.lit(0.0)]
+    drawn = known.where(F.xxhash64("id") / 2.0**64 + 0.5 < F.coalesce(*share))
     place = F.row_number().over(W.partitionBy("label").orderBy("draw"))
-    rows = (labelled.where(label.isin(0, 1)).select(label.alias("label"), draw.alias("draw"), F.col(text_col).alias("text"))
-            .withColumn("place", place).where(F.col("place") <= rows_per_label))
+    rows = (docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).join(F.broadcast(drawn), "id")
+            .select("label", F.xxhash64("id", "text").alias("draw"), "text").withColumn("place", place).where(F.col("place") <= rows_per_label))
     so_far = F.sum(F.length(F.coalesce("text", F.lit("")))).over(W.orderBy("place", "label"))
     sample = rows.withColumn("so_far", so_far).where(F.col("so_far") <= most_chars).select("text", "label").collect()
     return train_model([r.text for r in sample], [r.label for r in sample])

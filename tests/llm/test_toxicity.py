@@ -49,7 +49,7 @@ def labelled(spark):
 
 
 def test_held_out_documents_are_told_apart(spark, labelled):
-    model = toxicity.learn_toxicity(labelled)
+    model = toxicity.learn_toxicity(labelled, labelled)
     texts = list(built_texts(random.Random(7), 400)) + [(None, 0), ("", 0), (" \n", 0), (made_up_text(random.Random(8), 30_000), 0),
                                                         (made_up_text(random.Random(9), 30_000) + " zwurghdom", 1)]
     rows = spark.createDataFrame([(i, t, y, -1.0, "x") for i, (t, y) in enumerate(texts)], SCHEMA)
@@ -61,7 +61,7 @@ def test_held_out_documents_are_told_apart(spark, labelled):
 
 def test_nothing_is_toxic_without_labels_of_both_kinds(spark, labelled):
     for some in (labelled.limit(0), labelled.where("toxic = 0")):
-        model = toxicity.learn_toxicity(some)
+        model = toxicity.learn_toxicity(labelled, some)
         assert {r.s for r in labelled.select(toxicity.toxicity(model, F.col("text")).alias("s")).collect()} == {0.0}
 
 
