@@ -9,9 +9,9 @@ import os
 import pytest
 
 from oracle import assert_matches
-from switchboard.plans import graph, maintenance, messaging, records, reports, search
+from switchboard.plans import graph, maintenance, messaging, records, reports, search, subscribers
 
-MODULES = (records, graph, reports, maintenance, messaging, search)
+MODULES = (records, graph, reports, maintenance, messaging, search, subscribers)
 
 
 def _cases():
@@ -40,7 +40,7 @@ ODD = ["voice_edges", "voice_edges_dedup", "sms_edges", "same_cell_calls", "netw
        "profile_staged", "seed_coverage", "cdr_quality_report", "constraint_check",
        "subscriber_activity", "heartbeat_sessions", "ticket_postings", "response_outcomes",
        "sms_network_profile", "cell_reach_profile", "insert_rows",
-       "outcome_rates"]
+       "outcome_rates", "cloned_sim_alerts", "subscriber_erasure"]
 
 
 @pytest.mark.parametrize("module,job,sql", [c for c in CASES if c.values[1] in ODD])
