@@ -88,8 +88,27 @@ def read_archive(stream) -> Iterator[bytes]:
         yield b"".join(parts)
 
 
+def _unchunked(body: bytes) -> bytes:
+    """The content of a body sent in chunks."""
+    parts, at = [], 0
+    while True:
+        size, line_end, _ = body[at:at + 1_000].partition(b"\r\n")
+        length = int(size.split(b";")[0], 16) if line_end else 0
+        if not length:
+            return b"".join(parts)
+        at += len(size) + 2
+        parts.append(body[at:at + length])
+        at += length + 2
+
+
 def parse_record(whole: bytes) -> dict:
-    """Check a record's form, lengths and digest and return what it holds."""
+    """Check a record's form, lengths and digest and return what it holds.
+
+    Any record type is read.  The payload is the content of an HTTP message,
+    joined if it was sent in chunks, and the whole block of other records.  A
+    length or digest is checked where the record states one, and worked out
+    where it does not.  Ids of pages are bare numbers, others are kept whole.
+    """
     head, gap, rest = whole.partition(b"\r\n\r\n")
     version, *lines = head.decode("utf-8").split("\r\n")
     fields = {k.strip().lower(): v.strip() for k, _, v in (line.partition(":") for line in lines)}
@@ -100,14 +119,23 @@ def parse_record(whole: bytes) -> dict:
     length = int(fields["content-length"])
     if len(rest) != length + 4 or rest[length:] != b"\r\n\r\n":
         raise ValueError(f"{fields['warc-record-id']}: the block has not the {length} bytes announced")
-    http, _, payload = rest[:length].partition(b"\r\n\r\n")
-    announced = int(re.search(rb"(?im)^content-length:\s*(\d+)", http)[1])
-    digest = fields["warc-payload-digest"].removeprefix("sha1:")
-    if fields["warc-type"] == "response" and (len(payload) != announced or payload_digest(payload) != digest):
+    kind, http, payload = fields["warc-type"], b"", rest[:length]
+    if payload.startswith(b"HTTP/") and kind in ("response", "revisit"):
+        http, _, payload = payload.partition(b"\r\n\r\n")
+    stated = re.search(rb"(?im)^content-length:\s*(\d+)", http)
+    digests = {payload_digest(payload)} if kind != "revisit" else set()
+    if kind == "response" and re.search(rb"(?im)^transfer-encoding:.*chunked", http):
+        payload, stated = _unchunked(payload), None
+        digests.add(payload_digest(payload))
+    size = int(stated[1]) if stated else len(payload)
+    digest = fields.get("warc-payload-digest", "")
+    digest = digest.removeprefix("sha1:") if digest.startswith("sha1:") else None
+    if kind == "response" and (len(payload) != size or digest and digest not in digests):
         raise ValueError(f"{fields['warc-record-id']}: the payload does not match its length or digest")
-    number = lambda name: re.fullmatch(r"<urn:page:(.*)>", fields.get(name, "<urn:page:None>"))[1]
-    return {"id": number("warc-record-id"), "url": fields.get("warc-target-uri"), "payload_bytes": announced, "payload_digest": digest,
-            "record_type": fields["warc-type"], "refers_to": number("warc-refers-to"), "payload": payload if fields["warc-type"] == "response" else None}
+    page = lambda name: re.sub(r"^<(?:urn:page:)?(.*)>$", r"\1", fields.get(name, "<urn:page:None>"))
+    return {"id": page("warc-record-id"), "url": fields.get("warc-target-uri"), "payload_bytes": size,
+            "payload_digest": digest or (payload_digest(payload) if kind != "revisit" else None),
+            "record_type": kind, "refers_to": page("warc-refers-to"), "payload": payload if kind != "revisit" else None}
 
 
 def write_archives(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", payload_col: str = "html", smallest: int = 0) -> DataFrame:

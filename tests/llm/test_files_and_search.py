@@ -52,6 +52,27 @@ def test_damaged_archives_are_refused():
         warc.parse_record(warc.record(1, "u", b"abc") + b"x")
 
 
+def test_records_made_by_other_archivers():
+    """Records made up in the forms that other tools write."""
+    def made(kind, block, *fields):
+        head = "".join(f"{line}\r\n" for line in ("WARC/1.0", f"WARC-Type: {kind}", "WARC-Record-ID: <urn:uuid:12-ab>", "WARC-Date: 2026-01-01T00:00:00Z",
+                                                 f"Content-Length: {len(block)}", *fields))
+        return warc.parse_record(head.encode() + b"\r\n" + block + b"\r\n\r\n")
+
+    info = made("warcinfo", b"software: x\r\n\r\nformat: WARC")
+    assert (info["id"], info["record_type"], info["payload"]) == ("urn:uuid:12-ab", "warcinfo", b"software: x\r\n\r\nformat: WARC")
+    bare = made("response", b"HTTP/1.1 200 OK\r\n\r\nabc")
+    assert (bare["payload"], bare["payload_bytes"], bare["payload_digest"]) == (b"abc", 3, warc.payload_digest(b"abc"))
+    chunks = b"4\r\nab\r\n\r\n3;x=1\r\ncde\r\n0\r\n\r\n"
+    for digest in (chunks, b"ab\r\ncde"):
+        sent = made("response", b"HTTP/1.1 200 OK\r\nTransfer-Encoding: chunked\r\n\r\n" + chunks, f"WARC-Payload-Digest: sha1:{warc.payload_digest(digest)}")
+        assert (sent["payload"], sent["payload_bytes"]) == (b"ab\r\ncde", 7)
+    with pytest.raises(ValueError):
+        made("response", b"HTTP/1.1 200 OK\r\nContent-Length: 4\r\n\r\nabc")
+    again = made("revisit", b"", "WARC-Refers-To: <urn:uuid:9>")
+    assert (again["refers_to"], again["payload"], again["payload_digest"]) == ("urn:uuid:9", None, None)
+
+
 @pytest.mark.parametrize("top", [2, 1000, 2**16, 2**31, 2**63])
 def test_packed_blocks_round_trip(top):
     rng = np.random.default_rng(top % 97)
