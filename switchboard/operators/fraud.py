@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from switchboard import functions as sf
@@ -19,22 +21,31 @@ EARTH_RADIUS_KM = 6371.0
 def cell_positions(cells: DataFrame) -> DataFrame:
     """One position per (lac, ci): that of the row opened last, then of the largest id.
 
-    Positions are points (x, y, z) on a sphere of radius 1, where the straight
+    Positions are points [x, y, z] on a sphere of radius 1, where the straight
     line between two points grows with the way along the surface.
     """
     newest = cells.groupBy("lac", "ci").agg(F.max(F.struct("opened_on", "cell_id", "lat", "lon")).alias("c"))
     lat, lon = F.radians("c.lat"), F.radians("c.lon")
-    return newest.select("lac", "ci", F.struct((F.cos(lat) * F.cos(lon)).alias("x"), (F.cos(lat) * F.sin(lon)).alias("y"),
-                                               F.sin(lat).alias("z")).alias("at"))
+    return newest.select("lac", "ci", F.array(F.cos(lat) * F.cos(lon), F.cos(lat) * F.sin(lon), F.sin(lat)).alias("at"))
 
 
-def _line(p: Column, q: Column) -> Column:
-    return F.sqrt(sum(((p[axis] - q[axis]) * (p[axis] - q[axis]) for axis in "xyz"), F.lit(0.0)))
+def _longest_line(points: np.ndarray) -> float:
+    """The greatest distance between two of the points.
+
+    With a line of length d between two points, and every point within r of its
+    middle, no point nearer to the middle than d - r can belong to a longer
+    line, so only the others are compared with each other.
+    """
+    lengths = lambda start: np.sqrt(((points - start) ** 2).sum(axis=1))
+    one = points[lengths(points[0]).argmax()]
+    from_one = lengths(one)
+    from_middle = lengths((one + points[from_one.argmax()]) / 2)
+    points = points[from_middle >= from_one.max() - from_middle.max() - 1e-9]
+    return max(float(lengths(point).max()) for point in points)
 
 
-def _farthest(points: str, start: Column) -> Column:
-    """The point of an array farthest from ``start``, with its distance ``d``."""
-    return F.array_max(F.transform(points, lambda p: F.struct(_line(p, start).alias("d"), p["x"].alias("x"), p["y"].alias("y"), p["z"].alias("z"))))
+def _longest_lines(lists: pd.Series) -> pd.Series:
+    return lists.map(lambda points: _longest_line(np.stack(points)))
 
 
 def cloned_sim_alerts(cdr: DataFrame, cells: DataFrame, min_km: float = 150.0) -> DataFrame:
@@ -45,10 +56,6 @@ def cloned_sim_alerts(cdr: DataFrame, cells: DataFrame, min_km: float = 150.0) -
     place nobody.  Legs shrink to distinct (number, hour, cell) rows before
     anything is gathered, so the list of an hour never holds more than the
     cell inventory, however busy the number is.
-
-    Long lists are thinned before their cells are compared: with a line of
-    length d between two cells, and every cell within r of its middle, no cell
-    nearer to the middle than d - r can belong to a longer line.
     """
     columns = [CALLER, CALLEE, "calling_number_lac_new", "calling_number_ci_new", "called_number_lac_new", "called_number_ci_new"]
     legs = unique_legs(cdr, ["service_type", "date_start_charge", "hour_id", *columns])
@@ -60,14 +67,10 @@ def cloned_sim_alerts(cdr: DataFrame, cells: DataFrame, min_km: float = 150.0) -
               .dropna().distinct())
     seen = (placed.join(cell_positions(cells), ["lac", "ci"]).groupBy("number", "charge_date", "hour")
             .agg(F.count("*").alias("cells"), F.collect_list("at").alias("points")).where("cells > 1"))
-    lines = (seen.withColumn("a", _farthest("points", F.col("points")[0]))
-             .withColumn("b", _farthest("points", F.col("a")))
-             .withColumn("middle", F.struct(*[((F.col("a")[axis] + F.col("b")[axis]) / 2).alias(axis) for axis in "xyz"]))
-             .withColumn("inner", F.col("b.d") - _farthest("points", F.col("middle"))["d"] - 1e-9)
-             .withColumn("outer", F.filter("points", lambda p: _line(p, F.col("middle")) >= F.col("inner"))))
-    longest = F.array_max(F.transform("outer", lambda p: F.array_max(F.transform("outer", lambda q: _line(p, q)))))
-    return (lines.select("number", "charge_date", "hour", "cells",
-                         (2 * EARTH_RADIUS_KM * F.asin(F.least(longest / 2, F.lit(1.0)))).alias("max_km"))
+    # Called non-deterministic, so that the filter below does not make Spark work every line out twice.
+    longest = F.pandas_udf(_longest_lines, "double").asNondeterministic()("points")
+    return (seen.select("number", "charge_date", "hour", "cells",
+                        (2 * EARTH_RADIUS_KM * F.asin(F.least(longest / 2, F.lit(1.0)))).alias("max_km"))
             .where(F.col("max_km") >= min_km))
 
 
