@@ -6,7 +6,6 @@ import datetime as dt
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -55,6 +54,9 @@ def churn_scores(cdr: DataFrame, first_day: dt.date) -> DataFrame:
     signs = VectorAssembler(inputCols=list(SIGNS), outputCol="signs")
     learned = LogisticRegression(featuresCol="signs", labelCol="label", regParam=1e-4).fit(
         signs.transform(past.withColumn("label", F.col("silent").cast("double"))))
-    # With a single outcome to learn from, the model knows of no second class.
-    p_silent = vector_to_array("probability")[1] if learned.numClasses > 1 else F.lit(0.0)
-    return learned.transform(signs.transform(current)).select(CALLER, "silent", p_silent.alias("p_silent"))
+    # Worked out from the coefficients: the model itself carries the session it was learned in, which cannot always be sent to tasks.
+    # With a single outcome to learn from, the intercept is infinite.
+    odds = F.lit(float(learned.intercept))
+    for sign, weight in zip(SIGNS, learned.coefficients.toArray()):
+        odds += F.col(sign) * float(weight)
+    return current.select(CALLER, "silent", (1 / (1 + F.exp(-odds))).alias("p_silent"))

@@ -12,6 +12,7 @@ import random
 from collections import defaultdict
 
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from switchboard.operators import churn, erasure, fraud
@@ -181,3 +182,10 @@ def test_churn_scores_with_little_to_learn_from(spark):
     assert churn.churn_scores(legs.limit(0), dt.date(2026, 9, 24)).count() == 0
     alike = made_up_legs(spark, [("a", "b", 10, 1, 1), ("a", "b", 20, 1, 1), ("c", "b", 11, 1, 1), ("c", "b", 21, 1, 1)])
     assert all(r.p_silent < 0.01 for r in churn.churn_scores(alike, dt.date(2026, 9, 24)).collect())
+
+
+def test_churn_scores_in_a_session_that_has_observed_metrics(spark):
+    spark.range(1).observe(Observation(), F.count("*").alias("rows")).collect()
+    legs = made_up_legs(spark, [("a", "b", 10, 1, 1), ("a", "b", 18, 1, 1), ("c", "b", 11, 1, 1), ("c", "b", 12, 1, 1), ("d", "b", 23, 1, 1)])
+    scores = {r[0]: r.p_silent for r in churn.churn_scores(legs, dt.date(2026, 9, 24)).collect()}
+    assert scores.keys() == {"a", "c", "d"} and all(0 < p < 1 for p in scores.values())
