@@ -115,6 +115,16 @@ def test_random_multigraphs(spark, edges):
     assert profile(spark, edges) == model(edges)
 
 
+def test_tasks_grow_with_the_walks(spark, monkeypatch):
+    """Each number of a ring calls the next three, so ten times the numbers have ten times the walks."""
+    monkeypatch.setattr(network, "WALKS_PER_TASK", 100)
+    for size, tasks in ((40, 7), (400, 61)):
+        measures = network.contact_measures(edge_frame(spark, [(f"{i:03}", f"{(i + k) % size:03}") for i in range(size) for k in (1, 2, 3)]))
+        plan = measures._jdf.queryExecution().toString()
+        assert "hashpartitioning(x#" in plan and f", {tasks}), REPARTITION_BY_NUM" in plan
+        assert {tuple(r)[1:] for r in measures.collect()} == {(3, 5, 3, 0, 2)}
+
+
 def test_seed_reach_levels(spark):
     edges = [("1", "2"), ("2", "3"), ("3", "4"), ("4", "5"), ("01", "9"), ("9", "1"), ("2", "1")]
     seeds = spark.createDataFrame([(1,), (7,)], "number bigint")
