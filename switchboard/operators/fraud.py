@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from switchboard import functions as sf
 from switchboard.functions import KNOWN_TYPES, SMS_TYPES, VOICE_TYPES
 from switchboard.operators.legs import unique_legs
-from switchboard.session import materialize
+from switchboard.session import held_by, materialize
 
 CALLER, CALLEE = "calling_party_number", "called_party_number"
 EARTH_RADIUS_KM = 6371.0
@@ -98,7 +98,8 @@ def scam_spread(cdr: DataFrame, seeds: DataFrame) -> DataFrame:
     takes the numbers whose earliest hour has just improved and offers it to
     their later contacts; it ends when nothing improves.  A chain of k contacts
     is settled after k rounds, whatever the time it spans.  Only the earliest
-    offer per number is kept, and it is found before the shuffle.
+    offer per number is kept, and it is found before the shuffle; the contacts
+    stay where they are from round to round.
 
     Without contacts or seeds among them the result is empty.
     """
@@ -107,14 +108,15 @@ def scam_spread(cdr: DataFrame, seeds: DataFrame) -> DataFrame:
     starts = (numbers.withColumn("key", sf.numeric_key("number"))
               .join(seeds.select(F.col("number").alias("key")).distinct(), "key", "left_semi"))
     reached = materialize(starts.select("number", F.lit(FROM_THE_OUTSET).alias("at"), F.lit(True).alias("improved")), "reached")
-    while not reached.where("improved").isEmpty():
-        sources = reached.where("improved").select(F.col("number").alias("source"), F.col("at").alias("since"))
-        offers = (contacts.join(sources, "source").where("at > since").groupBy(F.col("target").alias("number"))
-                  .agg(F.min("at").alias("offer")))
-        known = reached.select("number", "at", F.lit(None).cast("long").alias("offer"))
-        both = known.unionByName(offers.withColumn("at", F.lit(None).cast("long"))).groupBy("number").agg(F.min("at").alias("at"), F.min("offer").alias("offer"))
-        reached = materialize(both.select("number", F.least("at", "offer").alias("at"),
-                                          F.coalesce(F.col("offer") < F.coalesce("at", F.lit(2 ** 62)), F.lit(False)).alias("improved")), "reached")
+    with held_by(contacts, "source") as held:
+        while not reached.where("improved").isEmpty():
+            sources = reached.where("improved").select(F.col("number").alias("source"), F.col("at").alias("since"))
+            offers = (held.join(sources, "source").where("at > since").groupBy(F.col("target").alias("number"))
+                      .agg(F.min("at").alias("offer")))
+            known = reached.select("number", "at", F.lit(None).cast("long").alias("offer"))
+            both = known.unionByName(offers.withColumn("at", F.lit(None).cast("long"))).groupBy("number").agg(F.min("at").alias("at"), F.min("offer").alias("offer"))
+            reached = materialize(both.select("number", F.least("at", "offer").alias("at"),
+                                              F.coalesce(F.col("offer") < F.coalesce("at", F.lit(2 ** 62)), F.lit(False)).alias("improved")), "reached")
     got = reached.where(F.col("at") > FROM_THE_OUTSET).select(F.col("number").alias("target"), "at")
     passed = (contacts.join(got, ["target", "at"])
               .join(reached.select(F.col("number").alias("source"), F.col("at").alias("since")), "source").where("at > since"))

@@ -9,6 +9,7 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
 from switchboard.operators import network
+from switchboard.session import held_by
 
 A, B = "calling_party_number", "called_party_number"
 EDGE_SCHEMA = "calling_party_number string, called_party_number string, cnt_duration decimal(10,2), cnt_call int, row_number bigint"
@@ -125,6 +126,14 @@ def test_tasks_grow_with_the_walks(spark, monkeypatch):
         assert {tuple(r)[1:] for r in measures.collect()} == {(3, 5, 3, 0, 2)}
 
 
+def test_held_rows_stay_where_they_are(spark):
+    rows = spark.range(1000).selectExpr("id % 10 AS key", "id AS value")
+    with held_by(rows, "key", rows_per_task=100) as held:
+        joined = held.join(spark.range(10).withColumnRenamed("id", "key").hint("merge"), "key")
+        assert joined._jdf.queryExecution().executedPlan().toString().count("ENSURE_REQUIREMENTS") == 1
+        assert joined.count() == 1000
+
+
 def test_seed_reach_levels(spark):
     edges = [("1", "2"), ("2", "3"), ("3", "4"), ("4", "5"), ("01", "9"), ("9", "1"), ("2", "1")]
     seeds = spark.createDataFrame([(1,), (7,)], "number bigint")
