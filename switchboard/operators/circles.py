@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from switchboard.operators.components import connected_components
 from switchboard.operators.network import WALK_BUDGET, A, B, two_step_walks
-from switchboard.session import materialize
+from switchboard.session import held_by, materialize
 
 
 def contacts(edges: DataFrame) -> DataFrame:
@@ -86,7 +86,8 @@ def contact_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-
     Changes shrink by ``damping`` or faster, so what is missing then is at most
     damping / (1 - damping) times as much: 0.6% with the defaults.  Ranks are
     written after every round, so the plan does not grow.  A number called by
-    many is summed up before the shuffle.
+    many is summed up before the shuffle.  To move little in each round, short ids
+    stand for the numbers, and the contacts stay where they are.
     """
     pairs = materialize(contacts(edges), "contacts")
     ends = pairs.select(F.explode(F.array(F.struct(F.col("caller").alias("number"), F.lit(1).alias("calls")),
@@ -97,18 +98,23 @@ def contact_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-
         seen = Observation()
         silent = F.coalesce(F.sum(F.when(F.col("contacts") == 0, F.col("rank"))), F.lit(0.0))
         observed = ranks.observe(seen, F.count("*").alias("numbers"), silent.alias("silent"), F.max("change").alias("change"))
-        return materialize(observed, "ranks"), seen.get
-
-    ranks, state = written(ends.groupBy("end.number").agg(F.sum("end.calls").alias("contacts"))
-                           .select("number", "contacts", F.lit(1.0).alias("rank"), F.lit(1.0).alias("change")))
-    for _ in range(most_rounds):
-        if not state["numbers"] or state["change"] <= tolerance:
-            return ranks.select("number", "rank")
-        handed = (pairs.join(ranks.select(F.col("number").alias("caller"), F.try_divide("rank", "contacts").alias("part")), "caller")
-                  .groupBy(F.col("callee").alias("number")).agg(F.sum("part").alias("received")))
-        rank = 1 - damping + damping * (F.coalesce("received", F.lit(0.0)) + state["silent"] / state["numbers"])
-        ranks, state = written(ranks.join(handed, "number", "left").select(
-            "number", "contacts", rank.alias("rank"), (F.abs(rank - F.col("rank")) / F.col("rank")).alias("change")))
+        return materialize(observed.drop("change"), "ranks"), seen.get
+
+    numbers = materialize(ends.groupBy("end.number").agg(F.sum("end.calls").alias("contacts"))
+                          .withColumn("id", F.monotonically_increasing_id()), "numbers")
+    id_of = lambda name: numbers.select(F.col("number").alias(name), F.col("id").alias(f"{name}_id"))
+    links = materialize(pairs.join(id_of("caller"), "caller").join(id_of("callee"), "callee").select("caller_id", "callee_id"), "links")
+    ranks, state = written(numbers.select("id", "contacts", F.lit(1.0).alias("rank"), F.lit(1.0).alias("change")))
+    with held_by(links, "caller_id") as held:
+        for _ in range(most_rounds):
+            if not state["numbers"] or state["change"] <= tolerance:
+                return numbers.select("id", "number").join(ranks, "id").select("number", "rank")
+            parts = ranks.where("contacts > 0").select(F.col("id").alias("caller_id"), (F.col("rank") / F.col("contacts")).alias("part"))
+            handed = (held.join(parts, "caller_id")
+                      .groupBy(F.col("callee_id").alias("id")).agg(F.sum("part").alias("received")))
+            rank = 1 - damping + damping * (F.coalesce("received", F.lit(0.0)) + state["silent"] / state["numbers"])
+            ranks, state = written(ranks.join(handed, "id", "left").select(
+                "id", "contacts", rank.alias("rank"), (F.abs(rank - F.col("rank")) / F.col("rank")).alias("change")))
     raise RuntimeError(f"ranks still change after {most_rounds} rounds")
 
 
