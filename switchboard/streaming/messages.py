@@ -36,7 +36,7 @@ def add_messages(batch: DataFrame, root: str) -> None:
     spark = batch.sparkSession
     day = lambda moment: F.to_date(moment).alias("sent_day")
     log = _table(spark, root, "log")
-    add_first_copies(mg.unique_messages(batch).select("*", day("sent_at")), log, f"{root}/ids", "msg_id")
+    add_first_copies(batch, log, "msg_id", F.to_date("sent_at"), lambda rows: mg.unique_messages(rows).select("*", day("sent_at")))
     refresh_days(_table(spark, root, "minutes"), log, lambda rows: mg.topic_minute_counts(rows).select("*", day("window_start")))
     refresh_days(_table(spark, root, "retained"), log, lambda rows: mg.latest_per_topic(rows).select("*", day("sent_at")))
     refresh_days(_table(spark, root, "segments"), log,

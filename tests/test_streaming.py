@@ -9,7 +9,7 @@ from collections import Counter
 from pyspark.sql import functions as F
 
 from switchboard.operators import daily, leg_table, messaging, network, records, reports
-from switchboard.sources import read_table, versioned
+from switchboard.sources import days, read_table, versioned
 from switchboard.sources.tables import CDR, REQUESTS, RESPONSES
 from switchboard.streaming import cdr as cdr_stream
 from switchboard.streaming import messages as msg_stream
@@ -220,6 +220,28 @@ def test_a_batch_leaves_the_files_of_other_days_and_other_callers_alone(spark, s
     assert {r.calling_party_number for r in newest.collect()} == {"a", "b"}
 
 
+def test_rows_are_added_to_large_days_without_writing_them_anew(spark, scratch_dir, monkeypatch):
+    monkeypatch.setattr(days, "PART_BYTES", 1)
+    table, legs, files = leg_table.leg_table(spark, scratch_dir), [], []
+    later = T0 + dt.timedelta(hours=1)
+    batches = [[leg(1, "MOC", "a", "b", received=later), leg(2, "MOC", "b", "c", day="20260904")],
+               [leg(3, "MTC", "a", "b"), leg(2, "MOC", "b", "x", day="20260910", received=later)],
+               [leg(1, "MOC", "a", "z", day="20260904")]]
+    for rows in batches:
+        daily.upsert_batch(spark, scratch_dir, spark.createDataFrame(rows, CDR))
+        legs += rows
+        everything = spark.createDataFrame(legs, CDR)
+        assert rows_of(daily.edge_totals(spark, scratch_dir)) == rows_of(records.voice_edges_dedup(everything))
+        files.append(set(table.read().inputFiles()))
+    assert files[0] < files[1] and len(files[1]) == 3
+    # An earlier copy takes a leg from one large day, which is written anew, to another, which is added to.
+    assert {f.split("charge_date=")[1].split("/")[0] for f in files[1] & files[2]} == {"2026-09-04"}
+    assert table.days_since(1) == {dt.date(2026, 9, 10), dt.date(2026, 9, 4)}
+    monkeypatch.undo()
+    daily.upsert_batch(spark, scratch_dir, spark.createDataFrame([leg(4, "MOC", "a", "b", day="20260904")], CDR))
+    assert len(table.read([dt.date(2026, 9, 4)]).inputFiles()) == 1
+
+
 def test_reports_read_the_stored_legs_like_raw_ones(spark, sf0001, scratch_dir):
     raw = read_table(spark, sf0001, "cdr").where(F.upper(F.trim("service_type")).isin("MOC", "MTC", "SMSMO", "SMSMT"))
     leg_table.cdr_ingest(raw, scratch_dir)
