@@ -242,6 +242,16 @@ def test_rows_are_added_to_large_days_without_writing_them_anew(spark, scratch_d
     assert len(table.read([dt.date(2026, 9, 4)]).inputFiles()) == 1
 
 
+def test_one_pass_finds_the_pairs_that_came_or_went(spark, scratch_dir):
+    later = T0 + dt.timedelta(hours=1)
+    for rows in ([leg(1, "MOC", "a", "b", received=later), leg(2, "MOC", "b", "c", day="20260904"), leg(3, "MOC", "c", "d")],
+                 [leg(1, "MOC", "a", "z"), leg(4, "MOC", "b", "c"), leg(5, "MOC", None, "c")]):
+        daily.upsert_batch(spark, scratch_dir, spark.createDataFrame(rows, CDR))
+    pairs = daily.pairs_since(daily.edge_table(spark, scratch_dir), 1, 2)
+    assert rows_of(pairs) == [("a", "b", True, False), ("a", "z", False, True), ("b", "c", True, True), ("c", "d", True, True)]
+    assert pairs._jdf.queryExecution().optimizedPlan().toString().count("Aggregate ") == 1
+
+
 def test_reports_read_the_stored_legs_like_raw_ones(spark, sf0001, scratch_dir):
     raw = read_table(spark, sf0001, "cdr").where(F.upper(F.trim("service_type")).isin("MOC", "MTC", "SMSMO", "SMSMT"))
     leg_table.cdr_ingest(raw, scratch_dir)
