@@ -126,6 +126,15 @@ def test_tasks_grow_with_the_walks(spark, monkeypatch):
         assert {tuple(r)[1:] for r in measures.collect()} == {(3, 5, 3, 0, 2)}
 
 
+def test_rows_move_once_before_walks_are_joined(spark):
+    """Every task knows the busy middle numbers, so rows are neither moved nor sorted to look them up."""
+    rows = [(i, i % 10) for i in range(100)]
+    walks = network.two_step_walks(spark.createDataFrame(rows, "a long, mid long"), spark.createDataFrame(rows, "c long, mid long"), 16, tasks=3)
+    plan = walks._jdf.queryExecution().sparkPlan().toString()
+    assert plan.count("BroadcastHashJoin") == 2 and plan.count("SortMergeJoin") == 1
+    assert walks.count() == 1000
+
+
 def test_held_rows_stay_where_they_are(spark):
     rows = spark.range(1000).selectExpr("id % 10 AS key", "id AS value")
     with held_by(rows, "key", rows_per_task=100) as held:
