@@ -80,6 +80,16 @@ def test_same_cell_matches_once_and_never_on_nulls(spark):
     assert got == [("L", "x", 1), ("L", "y", 1)]
 
 
+def test_same_cell_legs_meet_in_one_pass(spark):
+    rows = [leg(1, "MOC", "a", "b", lac_a="L", ci_a="x"), leg(2, "MOC", "a", "b", lac_a="L", ci_a="x"), leg(3, "MOC", "a", "c", lac_a="L", ci_a="x"),
+            *(leg(i, "MTC", "a", "b", lac_b="L", ci_b="x") for i in (4, 5, 6)), leg(7, "MTC", "a", "c", lac_b="L", ci_b="y"),
+            leg(8, "SMSMT", "a", "c", lac_b="L", ci_b="x")]
+    counts = records.same_cell_calls(frame(spark, rows))
+    assert [tuple(r) for r in counts.collect()] == [("L", "x", 2)]
+    plan = counts._jdf.queryExecution().optimizedPlan().toString()
+    assert "Join" not in plan and plan.count("LogicalRDD") == 1
+
+
 def test_sms_edges_keep_both_types_when_counts_differ(spark):
     rows = [leg(1, "SMSMO", "a", "b", dur="0"), leg(2, "SMSMO", "a", "b", dur="0"),
             leg(3, "smsmt ", "a", "b", dur="0"), leg(4, "SMSMO", "c", None, dur="0"),
